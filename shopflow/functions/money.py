@@ -36,13 +36,13 @@ def money_text(x: Column | str) -> Column:
     return _col(x).cast("decimal(38,2)").cast("string")
 
 
-def in_ten_thousands(amount: Column | str) -> Column:
+def in_ten_thousands(amount: Column | str, dtype: str = MONEY_SUM) -> Column:
     """``amount / 10000`` rounded half up to two places, on the exact decimal.
 
     10050.00 gives 1.01 and 4999.99 gives 0.50.
     """
     a = _col(amount)
-    return F.round(a / F.lit(10000), 2).cast(MONEY_SUM)
+    return F.round(a / F.lit(10000), 2).cast(dtype)
 
 
 def line_total(price: Column | str, num: Column | str) -> Column:
