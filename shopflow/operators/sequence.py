@@ -159,16 +159,22 @@ def count_blocks(df: DataFrame, key: str, order: list[Column | str], position: C
 
 def late_flags(df: DataFrame, order: list[Column | str], position: Column,
                window_end_ms: Column, delay_ms: int, strict_ties: bool = False,
-               event_col: str = "event_ms", **kw) -> DataFrame:
+               event_col: str = "event_ms", prior_seen_ms: int | None = None,
+               **kw) -> DataFrame:
     """Flag rows a tumbling event-time window with ``delay_ms`` of allowed
     disorder would discard: ``is_late`` when the row's window ends at or
     before the largest event time of earlier rows minus the delay.
 
-    The first row is never late. This is the per-row watermark rule of a
-    record-at-a-time stream processor, evaluated exactly in batch.
+    The first row is never late unless ``prior_seen_ms`` (the largest event
+    time of rows before ``df``, as carried between micro-batches) says so.
+    This is the per-row watermark rule of a record-at-a-time stream
+    processor, evaluated exactly.
     """
     scanned = prefix_scan(df, [], order, position, [Scan("_seen_max", "max", event_col)],
                           inclusive=False, strict_ties=strict_ties, **kw)
+    if prior_seen_ms is not None:
+        scanned = scanned.withColumn("_seen_max", F.greatest(F.col("_seen_max"),
+                                                             F.lit(prior_seen_ms).cast("long")))
     return scanned.withColumn(
         "is_late", F.coalesce(window_end_ms <= F.col("_seen_max") - F.lit(delay_ms), F.lit(False))
     ).drop("_seen_max")
