@@ -19,7 +19,7 @@ from ..operators import metrics
 from ..operators.metrics import counted
 from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
-from ..sources import messages, tables
+from ..sources import files, messages, tables
 from ..streaming.blocks import CountBlocks
 from ..streaming.sources import table_stream
 from ..streaming.windows import (TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, AppendWindows,
@@ -240,3 +240,30 @@ def count_windows_per_gender_stream(spark: SparkSession, data_dir: str, root: st
     run_available(stream, handler, f"{root}/checkpoint")
     return handler.read(spark).select("gender", "block_no", "first_arrival", "last_arrival",
                                       "units", "amount")
+
+
+def _line_order_of_one_file(batch: DataFrame) -> DataFrame:
+    return files.line_order(batch)
+
+
+def replay_export_totals(spark: SparkSession, files_dir: str, root: str | None = None,
+                         **kw) -> DataFrame:
+    """Replay JSON-lines export files as a stream, one file per micro-batch,
+    into cumulative (dimension, key) totals of closed one-minute windows.
+
+    Invalid lines are skipped. Files are taken in modification-time order
+    (Spark's file source order), lines in file order; a line is late when
+    its window ends at or before the largest earlier event time minus 3 s.
+    """
+    root = root or new_work_dir(spark, "file-replay")
+    stream = files.stream_order_lines(spark, files_dir, files_per_trigger=1)
+    dec = messages.decode_orders(stream, "value", keep=("file_name", "block_start"))
+    valid = messages.metric_columns(messages.valid_orders(dec))
+    totals = AccumulatedTotals(root, ["dimension", "key"], ["units", "amount"], casts=TOTAL_CASTS)
+    handler = EventTimeWindows(root, ["dimension", "key"], "1 minute", "3 seconds",
+                               ["block_start", "line_seq"], lambda: F.col("block_start"),
+                               UNITS_AMOUNT, totals, explode=_dimension_rows,
+                               prepare=_line_order_of_one_file, **kw)
+    run_available(valid, handler, f"{root}/checkpoint")
+    handler.finish(spark)
+    return totals.read(spark).select("dimension", "key", "units", "amount")

@@ -46,6 +46,7 @@ class EventTimeWindows:
     per dashboard dimension). ``order`` and ``position`` give arrival order
     (see :func:`shopflow.operators.sequence.prefix_scan`); with
     ``strict_ties`` rows arriving at the same instant do not see each other.
+    ``prepare`` runs first on each batch (for example to number lines).
     """
 
     def __init__(self, root: str, keys: list[str], size: str | int, delay: str | int,
@@ -53,7 +54,8 @@ class EventTimeWindows:
                  measures: dict[str, str], emit: Emitter,
                  explode: Callable[[DataFrame], DataFrame] | None = None,
                  event_col: str = "event_ms", strict_ties: bool = False,
-                 rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET):
+                 rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.root = root
         self.keys = keys
         self.size_ms = clock.duration_ms(size)
@@ -66,6 +68,7 @@ class EventTimeWindows:
         self.event_col = event_col
         self.strict_ties = strict_ties
         self.rows_per_bucket = rows_per_bucket
+        self.prepare = prepare
         self.last_batch_id: int = -1
         self._schema: T.StructType | None = None
 
@@ -88,6 +91,8 @@ class EventTimeWindows:
     # -- one micro-batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.prepare is not None:
+            batch = self.prepare(batch)
         prev = batch_id - 1
         prior = self._seen(spark, prev)
         end = clock.window_end_ms(self.event_col, self.size_ms)
