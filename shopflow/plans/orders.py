@@ -14,6 +14,7 @@ from ..functions import clock
 from ..functions.money import MONEY_SUM, in_ten_thousands, line_total, money, money_text
 from ..operators import metrics, reports
 from ..operators.metrics import counted
+from ..operators.store import slot_documents as slot_docs
 from ..operators.store import to_metric_rows
 from ..sources import tables
 
@@ -200,6 +201,20 @@ UNION ALL SELECT brand, 'amount', CAST(CAST(amount AS DECIMAL(38,2)) AS VARCHAR)
 """
 
 
+def slot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One compact JSON document per slot mapping gender to units sold."""
+    o = _orders(spark, data_dir).where(F.col("gender").isNotNull())
+    return slot_docs(metrics.slot_units(o, "gender"))
+
+
+SLOT_DOCUMENTS_SQL = f"""
+WITH u AS (SELECT {_SLOT} AS slot, gender, CAST(SUM(num) AS BIGINT) AS units
+           {_COUNTED} AND gender IS NOT NULL GROUP BY 1, 2)
+SELECT slot, '{{' || string_agg(to_json(gender) || ':' || CAST(units AS VARCHAR), ',' ORDER BY gender) || '}}' AS doc
+FROM u GROUP BY slot
+"""
+
+
 def sql_order_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the orders as a SQL view and select the thirteen business columns."""
     tables.shop_orders(spark, data_dir).createOrReplaceTempView("shop_orders_stream")
