@@ -47,7 +47,10 @@ def _bucketed(df: DataFrame, position: Column, rows_per_bucket: int,
                        F.count(F.lit(1)).alias("n")).first()
         if stats is None or stats["n"] == 0 or stats["lo"] is None:
             return df.withColumn("_bucket", F.lit(0).cast("long"))
-        buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+        # At least one bucket per default task slot, so small inputs still
+        # spread over the cluster; otherwise about rows_per_bucket rows each.
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(min_buckets, math.ceil(stats["n"] / rows_per_bucket))
         span = stats["hi"] - stats["lo"] + 1
         bucket_width = max(1, math.ceil(span / buckets))
         lo = stats["lo"]
