@@ -59,17 +59,20 @@ def accumulate(state: DataFrame, delta: DataFrame, keys: list[str],
                value: str = "value") -> DataFrame:
     """Additive upsert: sum ``value`` per ``keys`` over state and delta.
 
-    A key on one side keeps its value; a null value counts as absent, so an
-    unreadable stored value leaves the delta alone.
+    A key on one side keeps its value. A null value counts as absent: an
+    unreadable stored value leaves the delta alone, and with no delta the
+    key has no row.
     """
-    both = state.select(*keys, value).unionByName(delta.select(*keys, value))
+    both = state.select(*keys, value).where(F.col(value).isNotNull()) \
+        .unionByName(delta.select(*keys, value).where(F.col(value).isNotNull()))
     return both.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def replace_latest(state: DataFrame, delta: DataFrame, keys: list[str],
                    value: str = "value") -> DataFrame:
-    """Last write wins per key: the delta's value where it has one, else the state's."""
-    both = (state.select(*keys, value, F.lit(0).alias("_w"))
+    """Last write wins per key: the delta's value where it has one, else the
+    state's. Null (unreadable) stored values count as absent."""
+    both = (state.where(F.col(value).isNotNull()).select(*keys, value, F.lit(0).alias("_w"))
             .unionByName(delta.select(*keys, value, F.lit(1).alias("_w"))))
     return both.groupBy(*keys).agg(F.max_by(value, "_w").alias(value))
 

@@ -352,6 +352,14 @@ def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
                     clock.parse_order_time("order_time").alias("parsed"))
 
 
+PARSE_ORDER_TIMES_SQL = r"""
+SELECT arrival_ts, order_time,
+       CASE WHEN regexp_full_match(order_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+            THEN try_strptime(order_time, '%Y-%m-%d %H:%M:%S') END AS parsed
+FROM shop_orders
+"""
+
+
 def format_event_millis(spark: SparkSession, data_dir: str, tz: str = "UTC",
                         local_tz: str = "+08:00") -> DataFrame:
     """Event times as dashed and slashed text in UTC, and dashed in local time."""

@@ -331,3 +331,65 @@ def merge_into_store(store: DataFrame, orders: DataFrame) -> DataFrame:
 def store_merge_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """New order totals folded into the existing result store."""
     return merge_into_store(_store(spark, data_dir), _orders(spark, data_dir))
+
+
+# ---- reference SQL for the merges (DuckDB) -----------------------------------------------
+
+_ORDERS_CTE = """o AS (SELECT *, CAST(CAST(total_price AS VARCHAR) AS DECIMAL(18,2)) AS amt FROM shop_orders
+  WHERE order_time_series IS NOT NULL AND num IS NOT NULL AND total_price IS NOT NULL)"""
+
+ACCUMULATE_SCALAR_TOTALS_SQL = f"""
+WITH {_ORDERS_CTE},
+d AS (SELECT 'total_units' AS store_key, CAST(COALESCE(SUM(num), 0) AS DECIMAL(38,2)) AS v FROM o
+      UNION ALL SELECT 'total_amount', CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,2)) FROM o),
+s AS (SELECT store_key, {_NUM} AS v FROM result_store
+      WHERE store_key IN ('total_units', 'total_amount') AND field IS NULL)
+SELECT store_key, CAST(SUM(v) AS DECIMAL(38,2)) AS value
+FROM (SELECT * FROM d UNION ALL SELECT * FROM s WHERE v IS NOT NULL) GROUP BY store_key
+"""
+
+ACCUMULATE_KEYED_TOTALS_SQL = f"""
+WITH {_ORDERS_CTE},
+b AS (SELECT brand, SUM(num) AS u, SUM(amt) AS a FROM o WHERE brand IS NOT NULL GROUP BY brand),
+d AS (SELECT 'brand_units' AS store_key, brand AS field, CAST(u AS DECIMAL(38,2)) AS v FROM b
+      UNION ALL SELECT 'brand_amount', brand, CAST(a AS DECIMAL(38,2)) FROM b),
+s AS (SELECT store_key, field, {_NUM} AS v FROM result_store
+      WHERE store_key IN ('brand_units', 'brand_amount'))
+SELECT store_key, field, CAST(SUM(v) AS DECIMAL(38,2)) AS value
+FROM (SELECT * FROM d UNION ALL SELECT * FROM s WHERE v IS NOT NULL) GROUP BY store_key, field
+"""
+
+ACCUMULATE_SLOT_MAPS_SQL = f"""
+WITH {_ORDERS_CTE},
+d AS (SELECT format('{{}}.{{}}h', (order_time_series // 3600000) % 24,
+                    (order_time_series % 3600000) // 600000 + 1) AS slot, gender, SUM(num) AS units
+      FROM o WHERE gender IS NOT NULL GROUP BY 1, 2),
+docs AS (SELECT field AS slot, value AS doc FROM result_store
+         WHERE store_key = 'slot_gender_units' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+s AS (SELECT slot, k AS gender,
+        CAST(trunc(TRY_CAST(json_extract_string(doc, '$."' || k || '"') AS DECIMAL(38,6))) AS BIGINT) AS units
+      FROM docs, unnest(json_keys(doc)) AS t(k))
+SELECT slot, gender, CAST(SUM(units) AS BIGINT) AS units
+FROM (SELECT * FROM d UNION ALL SELECT * FROM s WHERE units IS NOT NULL) GROUP BY slot, gender
+"""
+
+REPLACE_KEYED_LATEST_SQL = f"""
+WITH {_ORDERS_CTE},
+n AS (SELECT gender, COUNT(*) AS c FROM o WHERE gender IS NOT NULL GROUP BY gender),
+s AS (SELECT field AS gender, CAST(trunc({_NUM}) AS BIGINT) AS c FROM result_store
+      WHERE store_key = 'gender_order_count' AND {_NUM} IS NOT NULL)
+SELECT COALESCE(n.gender, s.gender) AS gender, COALESCE(n.c, s.c) AS order_count
+FROM n FULL OUTER JOIN s ON n.gender = s.gender
+"""
+
+_INT = "CASE WHEN TRY_CAST(trim({x}) AS DECIMAL(38,6)) = trunc(TRY_CAST(trim({x}) AS DECIMAL(38,6))) " \
+       "THEN TRY_CAST(TRY_CAST(trim({x}) AS DECIMAL(38,6)) AS BIGINT) END"
+
+UNPACK_MINUTE_POINTS_SQL = f"""
+WITH p AS (SELECT store_key, trim(value) AS v, contains(trim(value), ':') AS has_sep FROM result_store
+           WHERE store_key IN ('latest_minute', 'legacy_minute'))
+SELECT store_key,
+  CASE WHEN has_sep THEN {_INT.format(x="split_part(v, ':', 1)")} ELSE {DEFAULT_TIME_MS} END AS time_ms,
+  CASE WHEN has_sep THEN {_INT.format(x="substr(v, strpos(v, ':') + 1)")} ELSE {_INT.format(x="v")} END AS units
+FROM p
+"""

@@ -34,6 +34,7 @@ CASES = [
     (orders.recent_minute_series, orders.RECENT_MINUTE_SERIES_SQL),
     (orders.slot_labels, orders.SLOT_LABELS_SQL),
     (orders.format_event_millis, orders.FORMAT_EVENT_MILLIS_SQL),
+    (orders.parse_order_times, orders.PARSE_ORDER_TIMES_SQL),
     (orders.money_rounding, orders.MONEY_ROUNDING_SQL),
     (orders.amount_in_ten_thousands, orders.AMOUNT_IN_TEN_THOUSANDS_SQL),
     (orders.recomputed_line_totals, orders.RECOMPUTED_LINE_TOTALS_SQL),

@@ -27,12 +27,19 @@ CASES = [
     (store.endpoint_category_ranking, store.ENDPOINT_CATEGORY_RANKING_SQL),
     (store.endpoint_user_ranking, store.ENDPOINT_USER_RANKING_SQL),
     (store.slot_doc_entries, store.SLOT_DOC_ENTRIES_SQL),
+    (store.accumulate_scalar_totals, store.ACCUMULATE_SCALAR_TOTALS_SQL),
+    (store.accumulate_keyed_totals, store.ACCUMULATE_KEYED_TOTALS_SQL),
+    (store.accumulate_slot_maps, store.ACCUMULATE_SLOT_MAPS_SQL),
+    (store.replace_keyed_latest, store.REPLACE_KEYED_LATEST_SQL),
+    (store.unpack_minute_points, store.UNPACK_MINUTE_POINTS_SQL),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_endpoint_matches_sql(spark, mid_dir, query, sql):
-    assert assert_same(query(spark, mid_dir), sql, mid_dir) > 0
+def test_matches_sql(spark, data_root, folder, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert assert_same(query(spark, data_dir), sql, data_dir) > 0
 
 
 def test_minute_points(spark, mid_dir):
