@@ -195,3 +195,13 @@ def pivot_slots(slots: DataFrame, male: str = MALE, female: str = FEMALE,
                  F.coalesce(F.sum(F.when(g == female, F.col(value))), F.lit(0)).cast("bigint").alias("female"))
             .select("slot", clock.label_hour("slot").alias("hour"),
                     clock.label_slot_no("slot").alias("slot_no"), "male", "female"))
+
+
+def sql_orders(df: DataFrame, query: str, view: str = "orders") -> DataFrame:
+    """Run Spark SQL over ``df`` registered as the temporary view ``view``.
+
+    Works for batch and streaming DataFrames alike; Catalyst plans the SQL
+    exactly as the equivalent DataFrame calls.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)

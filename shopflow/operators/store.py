@@ -83,6 +83,43 @@ def newest(points: DataFrame, time_col: str = "time_ms", priority: str = "_w") -
     return points.agg(best.alias("_p")).select("_p.*")
 
 
+def accumulate_scalar(state: DataFrame, delta: DataFrame, value: str = "value") -> DataFrame:
+    """Add a delta to one stored total; a missing total starts from the delta."""
+    return accumulate(state.withColumn("_one", F.lit(1)), delta.withColumn("_one", F.lit(1)),
+                      ["_one"], value).drop("_one")
+
+
+def accumulate_keyed(state: DataFrame, delta: DataFrame, keys: list[str],
+                     value: str = "value") -> DataFrame:
+    """Additive upsert per key (see :func:`accumulate`)."""
+    return accumulate(state, delta, keys, value)
+
+
+def accumulate_maps(state: DataFrame, delta: DataFrame, key: str, map_col: str) -> DataFrame:
+    """Merge map values per key: shared entries add, one-sided entries stay.
+
+    Maps are exploded to ``(key, entry, value)`` rows, summed as an additive
+    upsert, and collected back into one map per key.
+    """
+    def entries(df: DataFrame) -> DataFrame:
+        return df.select(key, F.explode(map_col).alias("_entry", "_value"))
+    summed = accumulate(entries(state), entries(delta), [key, "_entry"], "_value")
+    return summed.groupBy(key).agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct("_entry", "_value")))).alias(map_col))
+
+
+def replace_scalar(state: DataFrame, delta: DataFrame, order_by: str) -> DataFrame:
+    """Keep only the newest value (largest ``order_by``; a tie goes to the delta)."""
+    both = state.withColumn("_w", F.lit(0)).unionByName(delta.withColumn("_w", F.lit(1)))
+    return newest(both, order_by, "_w").drop("_w")
+
+
+def replace_keyed(state: DataFrame, delta: DataFrame, keys: list[str],
+                  value: str = "value") -> DataFrame:
+    """Upsert where the last write per key wins (see :func:`replace_latest`)."""
+    return replace_latest(state, delta, keys, value)
+
+
 def stored_slot_entries(store: DataFrame) -> DataFrame:
     """``(slot, gender, units)`` entries of the stored slot documents.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import clock
 from ..functions.money import MONEY_SUM
 from ..operators import metrics, reports, sequence
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources import messages, tables
 
 FEED_ORDER = ["broker_ts", "feed_offset"]
@@ -114,8 +114,16 @@ def feed_late_flags(valid: DataFrame, size: str = "1 minute", delay: str = "3 se
 
 
 def late_row_audit_by_minute(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    """Per one-minute window: valid topic orders and units discarded as late."""
-    flagged = feed_late_flags(valid_feed(spark, data_dir), **kw)
+    """Per one-minute window: valid topic orders and units discarded as late.
+
+    The topic is decoded once and the four columns the scan needs are
+    checkpointed to the shared folder; the ordered scan then reads them
+    several times without decoding JSON again.
+    """
+    shared_dir(spark)
+    valid = valid_feed(spark, data_dir).select("broker_ts", "feed_offset", "event_ms", "num") \
+        .checkpoint()
+    flagged = feed_late_flags(valid, **kw)
     late = flagged.where("is_late")
     agg = late.groupBy(clock.window_start_ms("event_ms", "1 minute").alias("_start")).agg(
         F.count(F.lit(1)).alias("late_orders"), F.sum("num").cast("bigint").alias("late_units"))

@@ -21,6 +21,7 @@ from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
 from ..sources import files, messages, tables
 from ..streaming.blocks import CountBlocks
+from ..streaming.operators import _dimension_rows
 from ..streaming.sources import table_stream
 from ..streaming.windows import (TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, AppendWindows,
                                  EventTimeWindows, run_available, window_columns)
@@ -71,14 +72,6 @@ def feed_stream_dashboard_totals(spark: SparkSession, data_dir: str, root: str |
     return totals.read(spark).select("dimension", "key", "units", "amount")
 
 
-def _dimension_rows(kept: DataFrame) -> DataFrame:
-    """One row per dashboard dimension; the user dimension keeps high-value
-    orders only and carries no units."""
-    rows = metrics.project_dimensions(kept, keep=("event_ms", "num", "amount", "high_value"))
-    rows = rows.where((F.col("dimension") != "user") | F.col("high_value"))
-    return rows.withColumn("num", F.when(F.col("dimension") != "user", F.col("num")))
-
-
 def _gender_rows(kept: DataFrame) -> DataFrame:
     return kept.select("gender", "event_ms", "num")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .messages import encode_orders
+from .messages import decode_orders, encode_orders, valid_orders
 
 
 def write_order_lines(orders: DataFrame, path: str) -> None:
@@ -21,6 +21,13 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
+def read_order_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read export files as typed orders; any line that is not a valid order
+    fails the job."""
+    return valid_orders(decode_orders(read_order_lines(spark, path), "value", keep=("file_name",)),
+                        on_error="fail")
+
+
 def stream_order_lines(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Replay export files as a stream, at most ``files_per_trigger`` per batch.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,13 @@ class CountBlocks:
         return counts, partial
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         counts_schema, partial_schema = self._schemas(batch.schema[self.key].dataType)
         prev_counts = state.read_batch(spark, self.root, "counts", batch_id - 1, counts_schema)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,9 +91,17 @@ class EventTimeWindows:
 
     # -- one micro-batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds the lateness scan, the window sums and the
+        # watermark; keep it once rather than re-reading and re-decoding it.
+        batch = (self.prepare(batch) if self.prepare is not None else batch) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self.prepare is not None:
-            batch = self.prepare(batch)
         prev = batch_id - 1
         prior = self._seen(spark, prev)
         end = clock.window_end_ms(self.event_col, self.size_ms)
