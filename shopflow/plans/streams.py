@@ -20,6 +20,8 @@ from ..operators.metrics import counted
 from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
 from ..sources import files, messages, tables
+from ..operators.store import replace_latest
+from ..streaming import state
 from ..streaming.blocks import CountBlocks
 from ..streaming.operators import _dimension_rows
 from ..streaming.sources import table_stream
@@ -133,8 +135,10 @@ class ConsoleWindows(AppendWindows):
     def __call__(self, closed, batch_id, prev_id) -> None:
         super().__call__(closed, batch_id, prev_id)
         printable = closed.select(*window_columns(60_000), "units", "amount").orderBy("window_start")
-        print(f"-- batch {batch_id}: closed windows")
-        printable.show(1000, truncate=False)
+        n = printable.count()
+        print(f"-- batch {batch_id}: {n} closed windows")
+        if n:
+            printable.show(n, truncate=False)
 
 
 def console_result_print(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -203,8 +207,6 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
     tracker: dict[str, int] = {}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        from ..operators.store import replace_latest
-        from ..streaming import state
         cols = ["units", "amount", "order_count"]
         packed = batch.select("dimension", "key", F.struct(*cols).alias("v"))
         if batch_id > 0:
@@ -216,7 +218,6 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    from ..streaming import state
     snap = spark.read.parquet(state.batch_path(root, "snapshot", tracker["last"]))
     return snap.select("dimension", "key", "v.units", "v.amount", "v.order_count")
 
