@@ -525,3 +525,41 @@ SELECT epoch_ms(epoch_us(arrival_ts) // 5000000 * 5000) AS window_start,
        CAST(SUM(num) AS BIGINT) AS units, CAST(SUM({_AMOUNT}) AS DECIMAL(28,2)) AS amount
 {_COUNTED} GROUP BY epoch_us(arrival_ts) // 5000000
 """
+
+
+CONTENT_COLUMNS = ["order_id", "user_name", "gender", "goods", "goods_type", "brand", "order_time",
+                   "order_time_series", "price", "num", "total_price", "status", "address", "phone"]
+
+
+def redelivery_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the dashboard over-counts from repeated messages.
+
+    The metrics count every landed row, so an exact copy (same arrival time)
+    or a redelivery (same order content under a later arrival time) adds its
+    units and revenue again. Orders are grouped by their full content; in a
+    group of ``n`` rows with ``d`` distinct arrival times, ``n - d`` rows are
+    exact copies and ``d - 1`` are redeliveries. One row per kind.
+    """
+    o = _orders(spark, data_dir)
+    groups = o.groupBy(*CONTENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("arrival_ts").alias("d"),
+        F.first("amount").alias("amount"))
+    kinds = F.array(F.struct(F.lit("exact_copy").alias("kind"), (F.col("n") - F.col("d")).alias("extra")),
+                    F.struct(F.lit("redelivery").alias("kind"), (F.col("d") - 1).alias("extra")))
+    rows = groups.select("num", "amount", F.inline(kinds))
+    return rows.groupBy("kind").agg(
+        F.sum("extra").cast("bigint").alias("extra_orders"),
+        F.sum(F.col("extra") * F.col("num")).cast("bigint").alias("extra_units"),
+        F.sum(F.col("extra") * F.col("amount")).cast(MONEY_SUM).alias("extra_amount"))
+
+
+REDELIVERY_OVERCOUNT_AUDIT_SQL = f"""
+WITH g AS (SELECT num, {_AMOUNT} AS amount, COUNT(*) AS n, COUNT(DISTINCT arrival_ts) AS d
+           {_COUNTED}
+           GROUP BY order_id, user_name, gender, goods, goods_type, brand, order_time,
+                    order_time_series, price, num, total_price, status, address, phone),
+k AS (SELECT 'exact_copy' AS kind, n - d AS extra, num, amount FROM g
+      UNION ALL SELECT 'redelivery', d - 1, num, amount FROM g)
+SELECT kind, CAST(SUM(extra) AS BIGINT) AS extra_orders, CAST(SUM(extra * num) AS BIGINT) AS extra_units,
+       CAST(SUM(extra * amount) AS DECIMAL(28,2)) AS extra_amount FROM k GROUP BY kind
+"""

@@ -42,6 +42,7 @@ CASES = [
     (orders.brand_category_conformance, orders.BRAND_CATEGORY_CONFORMANCE_SQL),
     (orders.arrival_window_sums, orders.ARRIVAL_WINDOW_SUMS_SQL),
     (orders.arrival_window_totals, orders.ARRIVAL_WINDOW_TOTALS_SQL),
+    (orders.redelivery_overcount_audit, orders.REDELIVERY_OVERCOUNT_AUDIT_SQL),
 ]
 
 
