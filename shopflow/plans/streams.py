@@ -205,6 +205,7 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
         F.sum("num").cast("bigint").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
         F.count(F.lit(1)).alias("order_count"))
     tracker: dict[str, int] = {}
+    retention = state.Retention(2)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cols = ["units", "amount", "order_count"]
@@ -212,8 +213,9 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
         if batch_id > 0:
             prev = state.read_batch(batch.sparkSession, root, "snapshot", batch_id - 1, packed.schema)
             packed = replace_latest(prev, packed, ["dimension", "key"], "v")
-        state.write_batch(packed, root, "snapshot", batch_id)
+        retention.record(batch_id, state.write_batch(packed, root, "snapshot", batch_id))
         tracker["last"] = batch_id
+        retention.done(batch.sparkSession, batch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

@@ -27,7 +27,9 @@ class CountBlocks:
 
     def __init__(self, root: str, key: str, size: int, order: list[str],
                  position: Callable[[], Column], arrival_col: str = "arrival_ts",
-                 rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET):
+                 rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
+                 keep_state_batches: int | None = 2):
+        self.retention = state.Retention(keep_state_batches)
         self.root = root
         self.key = key
         self.size = size
@@ -77,15 +79,17 @@ class CountBlocks:
             F.max("last_arrival").alias("last_arrival"),
             F.sum("units").cast("bigint").alias("units"),
             F.sum("amount").cast(MONEY_SUM).alias("amount"))
-        state.write_batch(merged, self.root, "merged", batch_id)
+        self.retention.record(batch_id, state.write_batch(merged, self.root, "merged", batch_id))
         written = state.read_batch(spark, self.root, "merged", batch_id, merged.schema)
         state.write_batch(written.where(F.col("n") == self.size).drop("n"), self.root, "closed",
                           batch_id)
-        state.write_batch(written.where(F.col("n") < self.size), self.root, "partial", batch_id)
+        self.retention.record(batch_id, state.write_batch(
+            written.where(F.col("n") < self.size), self.root, "partial", batch_id))
         batch_counts = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("seen"))
         counts = batch_counts.unionByName(prev_counts).groupBy(self.key) \
             .agg(F.sum("seen").cast("long").alias("seen"))
-        state.write_batch(counts, self.root, "counts", batch_id)
+        self.retention.record(batch_id, state.write_batch(counts, self.root, "counts", batch_id))
+        self.retention.done(spark, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/closed/*")

@@ -31,6 +31,38 @@ def read_batch(spark: SparkSession, root: str, name: str, batch_id: int | str,
     return spark.read.schema(schema).parquet(batch_path(root, name, batch_id))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder through Hadoop's file system (any storage Spark reads)."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(sc._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class Retention:
+    """Forget per-batch state that no retry can need any more.
+
+    Only folders recorded here -- written by this job in this process --
+    are ever removed. After batch ``n`` completes, state of batches before
+    ``n - keep + 1`` goes; with ``keep=2`` batch ``n - 1`` stays for a retry of
+    ``n``. ``keep=None`` keeps everything.
+    """
+
+    def __init__(self, keep: int | None = 2):
+        self.keep = keep
+        self._paths: dict[int, list[str]] = {}
+
+    def record(self, batch_id: int | str, path: str) -> None:
+        if isinstance(batch_id, int):
+            self._paths.setdefault(batch_id, []).append(path)
+
+    def done(self, spark: SparkSession, batch_id: int) -> None:
+        if self.keep is None:
+            return
+        for old in [b for b in self._paths if b <= batch_id - self.keep]:
+            for path in self._paths.pop(old):
+                remove(spark, path)
+
+
 def read_all(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Every batch's rows of table ``name`` (for append-only outputs)."""
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/*")

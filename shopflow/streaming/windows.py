@@ -56,7 +56,8 @@ class EventTimeWindows:
                  explode: Callable[[DataFrame], DataFrame] | None = None,
                  event_col: str = "event_ms", strict_ties: bool = False,
                  rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None):
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 keep_state_batches: int | None = 2):
         self.root = root
         self.keys = keys
         self.size_ms = clock.duration_ms(size)
@@ -70,6 +71,7 @@ class EventTimeWindows:
         self.strict_ties = strict_ties
         self.rows_per_bucket = rows_per_bucket
         self.prepare = prepare
+        self.retention = state.Retention(keep_state_batches)
         self.last_batch_id: int = -1
         self._schema: T.StructType | None = None
 
@@ -119,7 +121,7 @@ class EventTimeWindows:
         merged = new.unionByName(self._open(spark, prev, schema)) \
             .groupBy(*self.keys, "_start").agg(*[F.sum(o).cast(kinds[o]).alias(o)
                                                    for o in self.measures])
-        state.write_batch(merged, self.root, "merged", batch_id)
+        self.retention.record(batch_id, state.write_batch(merged, self.root, "merged", batch_id))
         batch_max = batch.agg(F.max(self.event_col)).first()[0]
         seen = batch_max if prior is None else (prior if batch_max is None else max(prior, batch_max))
         written = state.read_batch(spark, self.root, "merged", batch_id, merged.schema)
@@ -128,10 +130,11 @@ class EventTimeWindows:
         else:
             closed = written.where(F.col("_start") + F.lit(self.size_ms) <= F.lit(seen - self.delay_ms))
         self.emit(closed, batch_id, prev if prev >= 0 else None)
-        state.write_batch(spark.createDataFrame([(seen,)], PROGRESS_SCHEMA), self.root, "progress",
-                          batch_id)
+        self.retention.record(batch_id, state.write_batch(
+            spark.createDataFrame([(seen,)], PROGRESS_SCHEMA), self.root, "progress", batch_id))
         self.last_batch_id = batch_id
         self._schema = merged.schema
+        self.retention.done(spark, batch_id)
 
     def finish(self, spark: SparkSession) -> None:
         """End of input: close every window still open (as a final event would)."""
@@ -180,12 +183,13 @@ class AccumulatedTotals:
 
     def __init__(self, root: str, keys: list[str], measures: list[str],
                  group: Callable[[DataFrame], DataFrame] | None = None,
-                 casts: dict[str, str] | None = None):
+                 casts: dict[str, str] | None = None, keep_snapshots: int | None = 2):
         self.root = root
         self.keys = keys
         self.measures = measures
         self.group = group
         self.casts = casts or {}
+        self.retention = state.Retention(keep_snapshots)
         self.last_tag: int | str | None = None
 
     def _typed(self, df: DataFrame) -> DataFrame:
@@ -202,10 +206,19 @@ class AccumulatedTotals:
             both = delta.unionByName(
                 state.read_batch(spark, self.root, "totals", prev_id, delta.schema))
         snap = self._typed(both.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]))
-        state.write_batch(snap, self.root, "totals", batch_id)
+        self.retention.record(batch_id, state.write_batch(snap, self.root, "totals", batch_id))
         self.last_tag = batch_id
+        if isinstance(batch_id, int):
+            self.retention.done(spark, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The newest snapshot; empty (string keys) when no batch has run."""
+        if self.last_tag is None:
+            schema = T.StructType(
+                [T.StructField(k, T.StringType()) for k in self.keys]
+                + [T.StructField(m, T.DataType.fromDDL(self.casts.get(m, "decimal(38,2)")))
+                   for m in self.measures])
+            return spark.createDataFrame([], schema)
         return spark.read.parquet(state.batch_path(self.root, "totals", self.last_tag))
 
 

@@ -186,3 +186,45 @@ def test_release_and_event_time_rows(spark, small_dir):
     stamped = streams.stream_event_time_rows(spark, small_dir)
     assert stamped.count() == counted(src).count()
     assert stamped.where(F.unix_millis("event_time").isNull()).count() == 0
+
+
+def test_feed_totals_resume_after_stop(spark, small_dir, tmp_path):
+    parts = split_table(spark, small_dir, "order_feed", ["broker_ts", "feed_offset"], 4,
+                        str(tmp_path / "all"))
+    src = tmp_path / "src"
+    folder = src / "order_feed.parquet"
+    os.makedirs(folder)
+    files = sorted(os.listdir(os.path.join(parts, "order_feed.parquet")))
+    root = str(tmp_path / "state")
+    for f in files[:2]:
+        shutil.copy2(os.path.join(parts, "order_feed.parquet", f), folder / f)
+    streams.feed_stream_dashboard_totals(spark, str(src), root=root, processing_time=None,
+                                         files_per_trigger=1)
+    for f in files[2:]:
+        shutil.copy2(os.path.join(parts, "order_feed.parquet", f), folder / f)
+    got = streams.feed_stream_dashboard_totals(spark, str(src), root=root, processing_time=None,
+                                               files_per_trigger=1)
+    got = {(r.dimension, r.key): (r.units, r.amount) for r in got.collect()}
+    assert got == expected_feed_totals(spark, small_dir)
+
+
+def test_retried_batch_changes_nothing(spark, small_dir, tmp_path):
+    from shopflow.streaming.windows import AppendWindows, EventTimeWindows, UNITS_AMOUNT
+    rows = counted(tables.shop_orders(spark, small_dir))
+    ordered = sorted(r.arrival_ts for r in rows.select("arrival_ts").collect())
+    mid = ordered[len(ordered) // 2]
+    batches = [rows.where(F.col("arrival_ts") < F.lit(mid)), rows.where(F.col("arrival_ts") >= F.lit(mid))]
+
+    def run(sequence, root):
+        out = AppendWindows(root)
+        h = EventTimeWindows(root, [], "1 minute", "3 seconds", ["arrival_ts"],
+                             lambda: F.unix_micros("arrival_ts"), UNITS_AMOUNT, out, strict_ties=True)
+        for batch_id, df in sequence:
+            h(df, batch_id)
+        h.finish(spark)
+        return _minute_result(out.read(spark).select(
+            F.timestamp_millis("_start").alias("window_start"), "units", "amount"))
+
+    once = run([(0, batches[0]), (1, batches[1])], str(tmp_path / "a"))
+    retried = run([(0, batches[0]), (1, batches[1]), (1, batches[1])], str(tmp_path / "b"))
+    assert once == retried == expected_minute_windows(spark, small_dir)
