@@ -50,7 +50,8 @@ def file_positions(lines: DataFrame) -> DataFrame:
     """
     names = lines.select("file_name").distinct()
     ranked = names.withColumn("_file_rank", F.dense_rank().over(Window.orderBy("file_name")))
-    with_rank = lines.join(ranked, "file_name")
+    # One row per export file (one file per day of orders): small by construction.
+    with_rank = lines.join(F.broadcast(ranked), "file_name")
     return with_rank.withColumn(
         "_line_pos", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("line_no").cast("long"))
 
@@ -68,23 +69,25 @@ def file_batch_slot_units_by_count(spark: SparkSession, data_dir: str, size: int
 
 def slot_units_by_count(df: DataFrame, position: str, order: list[str], size: int = 100,
                         **kw) -> DataFrame:
-    """Slot units from complete count blocks per gender (order-time text slots)."""
+    """Slot units from complete count blocks per gender (order-time text slots).
+
+    A block is complete when the gender has at least ``block_no * size``
+    rows, so the filter needs only each gender's row count: a one-row-per-
+    gender aggregate with partial sums, broadcast to the numbered rows (the
+    gender domain is a handful of values). The ordered scan runs once.
+    """
     blocks = sequence.count_blocks(df, "gender", order, F.col(position), size, **kw)
-    full = blocks.groupBy("gender", "block_no").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") == size).drop("_n")
-    kept = _join_full(blocks, full)
+    per_gender = df.groupBy(F.col("gender").alias("_g")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    full = (F.col("block_no") * F.lit(size)) <= F.col("_rows")
+    kept = blocks.join(F.broadcast(per_gender), blocks["gender"].eqNullSafe(F.col("_g")), "inner") \
+        .where(full)
     label = clock.order_time_slot("order_time")
     return (kept.where(label.isNotNull())
             .groupBy(label.alias("slot"), F.col("gender"))
             .agg(F.sum("num").cast("bigint").alias("units")))
 
 
-def _join_full(blocks: DataFrame, full: DataFrame) -> DataFrame:
-    f = full.select(F.col("gender").alias("_g"), F.col("block_no").alias("_b"))
-    cond = blocks["gender"].eqNullSafe(f["_g"]) & (blocks["block_no"] == f["_b"])
-    return blocks.join(f, cond, "left_semi")
-
-
 def file_running_store_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final stored values of the replayed running totals, as store text.
 

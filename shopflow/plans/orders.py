@@ -541,9 +541,10 @@ def redelivery_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     exact copies and ``d - 1`` are redeliveries. One row per kind.
     """
     o = _orders(spark, data_dir)
-    groups = o.groupBy(*CONTENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("arrival_ts").alias("d"),
-        F.first("amount").alias("amount"))
+    per_arrival = o.groupBy(*CONTENT_COLUMNS, "arrival_ts").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("amount").alias("amount"))
+    groups = per_arrival.groupBy(*CONTENT_COLUMNS).agg(
+        F.sum("copies").alias("n"), F.count(F.lit(1)).alias("d"), F.first("amount").alias("amount"))
     kinds = F.array(F.struct(F.lit("exact_copy").alias("kind"), (F.col("n") - F.col("d")).alias("extra")),
                     F.struct(F.lit("redelivery").alias("kind"), (F.col("d") - 1).alias("extra")))
     rows = groups.select("num", "amount", F.inline(kinds))
