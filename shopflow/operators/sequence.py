@@ -28,6 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# The per-bucket offset table is broadcast only below this many rows
+# (keys x buckets, a few longs each: tens of megabytes at most).
+MAX_BROADCAST_OFFSET_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,32 +41,47 @@ class Scan:
     col: str | None = None
 
 
-def _bucketed(df: DataFrame, position: Column, rows_per_bucket: int,
-              bucket_width: int | None) -> DataFrame:
-    """Add ``_pos`` (a long that never falls in scan order) and ``_bucket``."""
-    df = df.withColumn("_pos", position.cast("long"))
-    if bucket_width is None:
-        stats = df.agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-        if stats is None or stats["n"] == 0 or stats["lo"] is None:
-            return df.withColumn("_bucket", F.lit(0).cast("long"))
-        # At least one bucket per default task slot, so small inputs still
-        # spread over the cluster; otherwise about rows_per_bucket rows each.
-        min_buckets = df.sparkSession.sparkContext.defaultParallelism
-        buckets = max(min_buckets, math.ceil(stats["n"] / rows_per_bucket))
-        span = stats["hi"] - stats["lo"] + 1
-        bucket_width = max(1, math.ceil(span / buckets))
-        lo = stats["lo"]
-    else:
-        lo = 0
-    return df.withColumn("_bucket", F.floor((F.col("_pos") - F.lit(lo)) / F.lit(bucket_width))
-                         .cast("long"))
+@dataclass(frozen=True)
+class _Layout:
+    lo: int
+    width: int
+    offset_rows: int
+
+
+def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
+            bucket_width: int | None, max_broadcast_rows: int) -> _Layout:
+    """Bucket origin and width from one small aggregate (min, max, count and
+    the number of distinct keys) of the ordering position.
+
+    Buckets hold about ``rows_per_bucket`` rows, at least one per default
+    task slot; when that would make the offset table (keys x buckets) too
+    big to broadcast, buckets widen to keep it under the bound, as long as
+    each key still gets at least one bucket per task slot.
+    """
+    aggs = [F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.count(F.lit(1)).alias("n")]
+    aggs.append(F.count_distinct(F.struct(*keys)).alias("k") if keys else F.lit(1).alias("k"))
+    stats = df.agg(*aggs).first()
+    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+        return _Layout(0, 1, 0)
+    n_keys = max(1, stats["k"])
+    if bucket_width is not None:
+        width = bucket_width
+        buckets = math.ceil((stats["hi"] - stats["lo"] + 1) / width)
+        return _Layout(0, width, n_keys * buckets)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(slots, math.ceil(stats["n"] / rows_per_bucket))
+    if n_keys * buckets > max_broadcast_rows:
+        buckets = max(slots, max_broadcast_rows // n_keys)
+    span = stats["hi"] - stats["lo"] + 1
+    width = max(1, math.ceil(span / buckets))
+    return _Layout(stats["lo"], width, n_keys * math.ceil(span / width))
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], position: Column,
                 scans: list[Scan], inclusive: bool = True, strict_ties: bool = False,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                bucket_width: int | None = None) -> DataFrame:
+                bucket_width: int | None = None,
+                max_broadcast_rows: int = MAX_BROADCAST_OFFSET_ROWS) -> DataFrame:
     """Running aggregates per ``keys`` in ``order``, distributed in two levels.
 
     ``position`` is a long that never decreases along ``order`` (such as the
@@ -73,15 +91,27 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     position as the current one do not count either, which needs ``order``
     to be the position alone. Sums and counts of no rows are 0, a max of no
     rows is null.
+
+    Rows are partitioned by ``(key struct, bucket)``: a struct of the keys
+    compares null fields as equal, so null keys form their own group and the
+    join back to the offsets is a plain equi-join on the same columns. The
+    offset table is broadcast when its size bound (distinct keys x buckets)
+    is under ``max_broadcast_rows``; otherwise it is joined on the rows'
+    existing partitioning, so the rows are not shuffled a second time.
     """
-    b = _bucketed(df, position, rows_per_bucket, bucket_width)
+    b = df.withColumn("_pos", position.cast("long"))
+    layout = _layout(b, keys, rows_per_bucket, bucket_width, max_broadcast_rows)
+    b = b.withColumns({
+        "_bucket": F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(layout.width)).cast("long"),
+        "_k": F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0),
+    })
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    part = ["_k", "_bucket"]
+    local = Window.partitionBy(*part).orderBy(*order_cols)
     if inclusive:
         local = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elif strict_ties:
-        local = Window.partitionBy(*keys, "_bucket").orderBy("_pos") \
-            .rangeBetween(Window.unboundedPreceding, -1)
+        local = Window.partitionBy(*part).orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
     else:
         local = local.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -103,22 +133,18 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
             return F.count(F.lit(1))
         return F.max(s.col)
 
-    summary = b.groupBy(*keys, "_bucket").agg(*[bucket_expr(s).alias(f"_t_{s.out}") for s in scans])
-    before = Window.partitionBy(*keys).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*part).agg(*[bucket_expr(s).alias(f"_t_{s.out}") for s in scans])
+    before = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
 
     def offset_expr(s: Scan) -> Column:
         if s.kind == "max":
             return F.max(f"_t_{s.out}").over(before)
         return F.sum(f"_t_{s.out}").over(before)
 
-    offsets = summary.select(*[F.col(k).alias(f"_o_key_{i}") for i, k in enumerate(keys)],
-                             F.col("_bucket").alias("_o_bucket"),
-                             *[offset_expr(s).alias(f"_o_{s.out}") for s in scans])
-    cond = rows["_bucket"] == offsets["_o_bucket"]
-    for i, k in enumerate(keys):
-        cond = cond & rows[k].eqNullSafe(offsets[f"_o_key_{i}"])
-    joined = rows.join(offsets, cond, "left")
+    offsets = summary.select(*part, *[offset_expr(s).alias(f"_o_{s.out}") for s in scans])
+    if layout.offset_rows <= max_broadcast_rows:
+        offsets = F.broadcast(offsets)
+    joined = rows.join(offsets, part, "left")
 
     def combine(s: Scan) -> Column:
         lo, off = F.col(f"_l_{s.out}"), F.col(f"_o_{s.out}")
@@ -127,8 +153,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
         return F.coalesce(off, F.lit(0)) + F.coalesce(lo, F.lit(0))
 
     out = joined.withColumns({s.out: combine(s) for s in scans})
-    drop = ["_pos", "_bucket", "_o_bucket"] + [f"_o_key_{i}" for i in range(len(keys))]
-    drop += [f"_l_{s.out}" for s in scans] + [f"_o_{s.out}" for s in scans]
+    drop = ["_pos", "_bucket", "_k"] + [f"_l_{s.out}" for s in scans] + [f"_o_{s.out}" for s in scans]
     return out.drop(*drop)
 
 
