@@ -59,11 +59,14 @@ def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
     each key still gets at least one bucket per task slot.
     """
     aggs = [F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.count(F.lit(1)).alias("n")]
-    aggs.append(F.count_distinct(F.struct(*keys)).alias("k") if keys else F.lit(1).alias("k"))
+    # Distinct keys by HyperLogLog (1% relative error, no extra shuffle),
+    # padded by five standard errors to serve as an upper bound.
+    aggs.append(F.approx_count_distinct(F.struct(*keys), 0.01).alias("k") if keys
+                else F.lit(1).alias("k"))
     stats = df.agg(*aggs).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return _Layout(0, 1, 0)
-    n_keys = max(1, stats["k"])
+    n_keys = max(1, math.ceil(stats["k"] * 1.05) + 1)
     if bucket_width is not None:
         width = bucket_width
         buckets = math.ceil((stats["hi"] - stats["lo"] + 1) / width)
