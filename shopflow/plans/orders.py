@@ -188,6 +188,14 @@ def project_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                        clock.to_timestamp_ms("event_ms").alias("event_time"))
 
 
+PROJECT_DIMENSION_ROWS_SQL = f"""
+WITH c AS (SELECT *, {_AMOUNT} AS amount {_COUNTED})
+SELECT arrival_ts, d.dimension, d.key, num, amount, epoch_ms(order_time_series) AS event_time
+FROM c, LATERAL (VALUES ('default', 'default'), ('gender', c.gender), ('goods_type', c.goods_type),
+                        ('brand', c.brand), ('user', c.user_name)) AS d(dimension, key)
+"""
+
+
 def metric_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-brand totals split into one text feed per measure, as stored."""
     totals = metrics.key_totals(_orders(spark, data_dir), "brand", order_count=False)

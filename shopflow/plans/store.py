@@ -393,3 +393,65 @@ SELECT store_key,
   CASE WHEN has_sep THEN {_INT.format(x="substr(v, strpos(v, ':') + 1)")} ELSE {_INT.format(x="v")} END AS units
 FROM p
 """
+
+PUBLISH_STORE_SNAPSHOT_SQL = f"""
+WITH {_ORDERS_CTE}
+SELECT 'total_units' AS store_key, CAST(NULL AS VARCHAR) AS field, CAST(CAST(COALESCE(SUM(num), 0) AS BIGINT) AS VARCHAR) AS value FROM o
+UNION ALL SELECT 'total_amount', NULL, CAST(CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,2)) AS VARCHAR) FROM o
+UNION ALL SELECT 'gender_units', gender, CAST(CAST(SUM(num) AS BIGINT) AS VARCHAR) FROM o WHERE gender IS NOT NULL GROUP BY gender
+UNION ALL SELECT 'gender_amount', gender, CAST(CAST(SUM(amt) AS DECIMAL(38,2)) AS VARCHAR) FROM o WHERE gender IS NOT NULL GROUP BY gender
+UNION ALL SELECT 'category_units', goods_type, CAST(CAST(SUM(num) AS BIGINT) AS VARCHAR) FROM o WHERE goods_type IS NOT NULL GROUP BY goods_type
+UNION ALL SELECT 'category_amount', goods_type, CAST(CAST(SUM(amt) AS DECIMAL(38,2)) AS VARCHAR) FROM o WHERE goods_type IS NOT NULL GROUP BY goods_type
+UNION ALL SELECT 'brand_units', brand, CAST(CAST(SUM(num) AS BIGINT) AS VARCHAR) FROM o WHERE brand IS NOT NULL GROUP BY brand
+UNION ALL SELECT 'brand_amount', brand, CAST(CAST(SUM(amt) AS DECIMAL(38,2)) AS VARCHAR) FROM o WHERE brand IS NOT NULL GROUP BY brand
+UNION ALL SELECT 'user_high_value_amount', user_name, CAST(CAST(SUM(amt) AS DECIMAL(38,2)) AS VARCHAR) FROM o
+  WHERE user_name IS NOT NULL AND total_price > 3000 GROUP BY user_name
+"""
+
+STORE_MERGE_WINDOW_RESULTS_SQL = f"""
+WITH {_ORDERS_CTE},
+delta AS (
+  SELECT 'total_units' AS store_key, CAST(NULL AS VARCHAR) AS field, CAST(COALESCE(SUM(num), 0) AS DECIMAL(38,2)) AS v FROM o
+  UNION ALL SELECT 'total_amount', NULL, CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,2)) FROM o
+  UNION ALL SELECT 'gender_units', gender, SUM(num) FROM o WHERE gender IS NOT NULL GROUP BY gender
+  UNION ALL SELECT 'gender_amount', gender, SUM(amt) FROM o WHERE gender IS NOT NULL GROUP BY gender
+  UNION ALL SELECT 'category_units', goods_type, SUM(num) FROM o WHERE goods_type IS NOT NULL GROUP BY goods_type
+  UNION ALL SELECT 'category_amount', goods_type, SUM(amt) FROM o WHERE goods_type IS NOT NULL GROUP BY goods_type
+  UNION ALL SELECT 'brand_units', brand, SUM(num) FROM o WHERE brand IS NOT NULL GROUP BY brand
+  UNION ALL SELECT 'brand_amount', brand, SUM(amt) FROM o WHERE brand IS NOT NULL GROUP BY brand
+  UNION ALL SELECT 'user_high_value_amount', user_name, SUM(amt) FROM o
+    WHERE user_name IS NOT NULL AND total_price > 3000 GROUP BY user_name),
+state AS (SELECT store_key, field, {_NUM} AS v FROM result_store
+  WHERE store_key IN ('total_units', 'total_amount', 'gender_units', 'gender_amount', 'category_units',
+                      'category_amount', 'brand_units', 'brand_amount', 'user_high_value_amount')),
+nums AS (SELECT store_key, field, SUM(v) AS v FROM
+           (SELECT * FROM state WHERE v IS NOT NULL UNION ALL SELECT * FROM delta) GROUP BY store_key, field),
+slot_delta AS (SELECT format('{{}}.{{}}h', (order_time_series // 3600000) % 24,
+                    (order_time_series % 3600000) // 600000 + 1) AS slot, gender, SUM(num) AS units
+               FROM o WHERE gender IS NOT NULL GROUP BY 1, 2),
+docs AS (SELECT field AS slot, value AS doc FROM result_store
+         WHERE store_key = 'slot_gender_units' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+slot_state AS (SELECT slot, k AS gender,
+        CAST(trunc(TRY_CAST(json_extract_string(doc, '$."' || k || '"') AS DECIMAL(38,6))) AS BIGINT) AS units
+      FROM docs, unnest(json_keys(doc)) AS t(k)),
+entries AS (SELECT slot, gender, SUM(units) AS units FROM
+              (SELECT * FROM slot_state WHERE units IS NOT NULL UNION ALL SELECT * FROM slot_delta)
+            GROUP BY slot, gender),
+slots AS (SELECT field AS slot FROM result_store WHERE store_key = 'slot_gender_units'
+          UNION SELECT slot FROM entries)
+SELECT store_key, field,
+       CASE WHEN store_key IN ('total_units', 'gender_units', 'category_units', 'brand_units')
+            THEN CAST(CAST(trunc(v) AS BIGINT) AS VARCHAR) ELSE CAST(CAST(v AS DECIMAL(38,2)) AS VARCHAR) END AS value
+FROM nums
+UNION ALL
+SELECT 'slot_gender_units', s.slot,
+       '{{' || COALESCE((SELECT string_agg(to_json(e.gender) || ':' || CAST(CAST(e.units AS BIGINT) AS VARCHAR), ','
+                                          ORDER BY e.gender)
+                         FROM entries e WHERE e.slot = s.slot), '') || '}}'
+FROM slots s
+UNION ALL
+SELECT store_key, field, value FROM result_store
+WHERE store_key NOT IN ('total_units', 'total_amount', 'gender_units', 'gender_amount', 'category_units',
+                        'category_amount', 'brand_units', 'brand_amount', 'user_high_value_amount',
+                        'slot_gender_units')
+"""

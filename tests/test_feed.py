@@ -112,3 +112,19 @@ def test_brand_report_equals_plain_totals(spark, mid_dir):
     v = feed.valid_feed(spark, mid_dir).groupBy("brand").agg(F.sum("num"), F.sum("total_price"))
     plain = {r[0]: (r[1], r[2]) for r in v.collect()}
     assert rep == plain
+
+
+def test_arrival_windows_match_brute_force(spark, mid_dir):
+    rows = feed.valid_feed(spark, mid_dir).select(
+        F.unix_micros("broker_ts").alias("us"), "gender", "goods_type", "brand", "user_name", "num",
+        "total_price").collect()
+    expect = {}
+    for r in rows:
+        start = r.us // 5_000_000 * 5000
+        for dim, key in (("default", "default"), ("gender", r.gender), ("goods_type", r.goods_type),
+                         ("brand", r.brand), ("user", r.user_name)):
+            u, a = expect.get((dim, key, start), (0, Decimal(0)))
+            expect[(dim, key, start)] = (u + r.num, a + r.total_price)
+    got = feed.feed_arrival_window_sums(spark, mid_dir).select(
+        "dimension", "key", F.unix_millis("window_start").alias("s"), "units", "amount").collect()
+    assert {(r.dimension, r.key, r.s): (r.units, r.amount) for r in got} == expect

@@ -23,6 +23,7 @@ CASES = [
     (orders.all_dimension_window_metrics, orders.ALL_DIMENSION_WINDOW_METRICS_SQL),
     (orders.high_value_orders, orders.HIGH_VALUE_ORDERS_SQL),
     (orders.metric_feed_rows, orders.METRIC_FEED_ROWS_SQL),
+    (orders.project_dimension_rows, orders.PROJECT_DIMENSION_ROWS_SQL),
     (orders.slot_documents, orders.SLOT_DOCUMENTS_SQL),
     (orders.sql_order_projection, orders.SQL_ORDER_PROJECTION_SQL),
     (orders.brand_sales_report, orders.BRAND_SALES_REPORT_SQL),

@@ -32,6 +32,8 @@ CASES = [
     (store.accumulate_slot_maps, store.ACCUMULATE_SLOT_MAPS_SQL),
     (store.replace_keyed_latest, store.REPLACE_KEYED_LATEST_SQL),
     (store.unpack_minute_points, store.UNPACK_MINUTE_POINTS_SQL),
+    (store.publish_store_snapshot, store.PUBLISH_STORE_SNAPSHOT_SQL),
+    (store.store_merge_window_results, store.STORE_MERGE_WINDOW_RESULTS_SQL),
 ]
 
 
