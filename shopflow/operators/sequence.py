@@ -14,9 +14,11 @@ two levels:
    joined back and combined with the local value.
 
 The bucket width adapts to the data: the number of buckets is the row count
-divided by ``rows_per_bucket``, so the summary table stays small (thousands
-of rows for billions of orders) and adaptive execution broadcasts it after
-measuring it.
+divided by ``rows_per_bucket`` (at least one per task slot), so the summary
+table stays small -- thousands of rows for billions of orders. It is
+broadcast only when its size bound (distinct keys times buckets) is under
+``MAX_BROADCAST_OFFSET_ROWS``; otherwise it is joined on the rows' own
+partitioning.
 """
 
 from __future__ import annotations

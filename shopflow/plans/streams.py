@@ -118,7 +118,8 @@ def stream_minute_windows(spark: SparkSession, data_dir: str, root: str | None =
     """Streamed units and revenue per one-minute window, each emitted once
     when it closes (3 s disorder allowance, exact per-order lateness)."""
     root = root or new_work_dir(spark, "minute-windows")
-    out = AppendWindows(root) if not show else ConsoleWindows(root)
+    measures = {"units": "bigint", "amount": "decimal(38,2)"}
+    out = AppendWindows(root, [], measures) if not show else ConsoleWindows(root, [], measures)
     handler = EventTimeWindows(root, [], "1 minute", "3 seconds", ARRIVAL_ORDER,
                                _arrival_position, UNITS_AMOUNT, out, strict_ties=True, **kw)
     run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
@@ -150,7 +151,7 @@ def stream_slot_windows(spark: SparkSession, data_dir: str, root: str | None = N
                         files_per_trigger: int | None = None, **kw) -> DataFrame:
     """Streamed units per gender in five-minute windows (5 s allowance)."""
     root = root or new_work_dir(spark, "slot-windows")
-    out = AppendWindows(root)
+    out = AppendWindows(root, ["gender"], {"units": "bigint"})
     handler = EventTimeWindows(root, ["gender"], "5 minutes", "5 seconds", ARRIVAL_ORDER,
                                _arrival_position, {"units": "num"}, out, strict_ties=True, **kw)
     run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
@@ -220,6 +221,9 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    if "last" not in tracker:
+        return spark.createDataFrame([], "dimension string, key string, units bigint, "
+                                         "amount decimal(28,2), order_count bigint")
     snap = spark.read.parquet(state.batch_path(root, "snapshot", tracker["last"]))
     return snap.select("dimension", "key", "v.units", "v.amount", "v.order_count")
 

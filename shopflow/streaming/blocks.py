@@ -30,6 +30,7 @@ class CountBlocks:
                  rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
                  keep_state_batches: int | None = 2):
         self.retention = state.Retention(keep_state_batches)
+        self._ran = False
         self.root = root
         self.key = key
         self.size = size
@@ -90,6 +91,10 @@ class CountBlocks:
             .agg(F.sum("seen").cast("long").alias("seen"))
         self.retention.record(batch_id, state.write_batch(counts, self.root, "counts", batch_id))
         self.retention.done(spark, batch_id)
+        self._ran = True
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Every complete block; empty when no batch has run."""
+        if not self.retention._paths and not self._ran:
+            return spark.createDataFrame([], self._schemas(T.StringType())[1]).drop("n")
         return spark.read.parquet(f"{self.root}/closed/*")

@@ -162,13 +162,25 @@ def window_columns(size_ms: int) -> list[Column]:
 class AppendWindows:
     """Emitter: append each batch's closed windows to ``<root>/closed/<batch>``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keys: list[str] | None = None,
+                 measures: dict[str, str] | None = None):
         self.root = root
+        self.keys = keys or []
+        self.measures = measures or {}
+        self.written = False
 
     def __call__(self, closed: DataFrame, batch_id, prev_id) -> None:
         state.write_batch(closed, self.root, "closed", batch_id)
+        self.written = True
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Every emitted window; empty (string keys) when no batch has run."""
+        if not self.written:
+            schema = T.StructType(
+                [T.StructField(k, T.StringType()) for k in self.keys]
+                + [T.StructField("_start", T.LongType())]
+                + [T.StructField(m, T.DataType.fromDDL(t)) for m, t in self.measures.items()])
+            return spark.createDataFrame([], schema)
         return spark.read.parquet(f"{self.root}/closed/*")
 
 
