@@ -48,10 +48,16 @@ class _Layout:
     lo: int
     width: int
     offset_rows: int
+    spread: int = 1
+
+
+# Largest factor positions are widened by to make room for tie-breaking bits.
+MAX_TIE_SPREAD = 1 << 22
+_LONG_MAX = (1 << 63) - 1
 
 
 def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
-            bucket_width: int | None, max_broadcast_rows: int) -> _Layout:
+            bucket_width: int | None, max_broadcast_rows: int, spread_ties: bool = False) -> _Layout:
     """Bucket origin and width from one small aggregate (min, max, count and
     the number of distinct keys) of the ordering position.
 
@@ -69,24 +75,31 @@ def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return _Layout(0, 1, 0)
     n_keys = max(1, math.ceil(stats["k"] * 1.05) + 1)
+    span = stats["hi"] - stats["lo"] + 1
+    spread = 1
+    if spread_ties:
+        # Widen positions by a power of two that keeps them inside a long;
+        # the low bits then hold a hashed tie-breaker.
+        while spread < MAX_TIE_SPREAD and span * spread * 2 < _LONG_MAX // 2:
+            spread *= 2
     if bucket_width is not None:
         width = bucket_width
-        buckets = math.ceil((stats["hi"] - stats["lo"] + 1) / width)
-        return _Layout(0, width, n_keys * buckets)
+        buckets = math.ceil(span * spread / width)
+        return _Layout(stats["lo"], width, n_keys * buckets, spread)
     slots = df.sparkSession.sparkContext.defaultParallelism
     buckets = max(slots, math.ceil(stats["n"] / rows_per_bucket))
     if n_keys * buckets > max_broadcast_rows:
         buckets = max(slots, max_broadcast_rows // n_keys)
-    span = stats["hi"] - stats["lo"] + 1
-    width = max(1, math.ceil(span / buckets))
-    return _Layout(stats["lo"], width, n_keys * math.ceil(span / width))
+    width = max(1, math.ceil(span * spread / buckets))
+    return _Layout(stats["lo"], width, n_keys * math.ceil(span * spread / width), spread)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], position: Column,
                 scans: list[Scan], inclusive: bool = True, strict_ties: bool = False,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 bucket_width: int | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_OFFSET_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_OFFSET_ROWS,
+                tiebreak: Column | None = None) -> DataFrame:
     """Running aggregates per ``keys`` in ``order``, distributed in two levels.
 
     ``position`` is a long that never decreases along ``order`` (such as the
@@ -103,11 +116,27 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     offset table is broadcast when its size bound (distinct keys x buckets)
     is under ``max_broadcast_rows``; otherwise it is joined on the rows'
     existing partitioning, so the rows are not shuffled a second time.
+
+    ``tiebreak`` declares that rows sharing a position are interchangeable
+    (exact copies): a hash of it fills the low bits of a widened position, so
+    a huge group of copies spreads over many buckets instead of landing on one
+    task, and rows are then ordered by that widened position. It cannot be
+    combined with ``strict_ties``.
     """
+    if tiebreak is not None and strict_ties:
+        raise ValueError("tiebreak and strict_ties exclude each other")
     b = df.withColumn("_pos", position.cast("long"))
-    layout = _layout(b, keys, rows_per_bucket, bucket_width, max_broadcast_rows)
+    layout = _layout(b, keys, rows_per_bucket, bucket_width, max_broadcast_rows,
+                     spread_ties=tiebreak is not None)
+    if tiebreak is not None:
+        b = b.withColumn("_pos", (F.col("_pos") - F.lit(layout.lo)) * F.lit(layout.spread)
+                         + F.pmod(F.xxhash64(tiebreak), F.lit(layout.spread)))
+        order = ["_pos"]
+        lo = 0
+    else:
+        lo = layout.lo
     b = b.withColumns({
-        "_bucket": F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(layout.width)).cast("long"),
+        "_bucket": F.floor((F.col("_pos") - F.lit(lo)) / F.lit(layout.width)).cast("long"),
         "_k": F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0),
     })
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -162,6 +191,14 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     return out.drop(*drop)
 
 
+def copies_tiebreak() -> Column:
+    """Tie-breaker for rows that share an arrival instant because they are
+    exact copies: the row's place in its input split. Taken directly on a
+    file scan it is the same on every recomputation, and copies are
+    identical, so their relative order cannot change any result."""
+    return F.monotonically_increasing_id()
+
+
 def arrival_position(col: str = "arrival_ts") -> Column:
     """Arrival time in microseconds, the scan position of landed orders."""
     return F.unix_micros(F.col(col))
@@ -202,9 +239,22 @@ def late_flags(df: DataFrame, order: list[Column | str], position: Column,
     time of rows before ``df``, as carried between micro-batches) says so.
     This is the per-row watermark rule of a record-at-a-time stream
     processor, evaluated exactly.
+
+    With ``strict_ties``, "earlier" means a strictly smaller position. Rows
+    are then first collapsed to one row per position (a partial aggregate,
+    so even a position shared by a third of all rows costs little), the
+    scan runs over distinct positions, and the result is joined back on the
+    position.
     """
-    scanned = prefix_scan(df, [], order, position, [Scan("_seen_max", "max", event_col)],
-                          inclusive=False, strict_ties=strict_ties, **kw)
+    if strict_ties:
+        per_pos = df.groupBy(position.cast("long").alias("_p")).agg(
+            F.max(event_col).alias("_p_max"))
+        seen = prefix_scan(per_pos, [], ["_p"], F.col("_p"), [Scan("_seen_max", "max", "_p_max")],
+                           inclusive=False, **kw).select("_p", "_seen_max")
+        scanned = df.join(seen, position.cast("long") == seen["_p"], "left").drop("_p")
+    else:
+        scanned = prefix_scan(df, [], order, position, [Scan("_seen_max", "max", event_col)],
+                              inclusive=False, **kw)
     if prior_seen_ms is not None:
         scanned = scanned.withColumn("_seen_max", F.greatest(F.col("_seen_max"),
                                                              F.lit(prior_seen_ms).cast("long")))

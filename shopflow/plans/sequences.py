@@ -29,7 +29,7 @@ def running_gender_sums(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Running units and revenue per gender, one updated pair per order."""
     o = counted(tables.shop_orders(spark, data_dir))
     r = sequence.running_sums(o, ["gender"], {"running_units": "num", "running_amount": "amount"},
-                              ARRIVAL, _position(), **kw)
+                              ARRIVAL, _position(), tiebreak=sequence.copies_tiebreak(), **kw)
     return r.select("arrival_ts", "gender", F.col("running_units").cast("bigint"),
                     F.col("running_amount").cast(MONEY_SUM))
 
@@ -46,7 +46,8 @@ WINDOW w AS (PARTITION BY gender ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PREC
 def running_gender_order_count(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Running count of orders per gender, one updated value per order."""
     o = counted(tables.shop_orders(spark, data_dir))
-    r = sequence.running_sums(o, ["gender"], {}, ARRIVAL, _position(), count_as="running_count", **kw)
+    r = sequence.running_sums(o, ["gender"], {}, ARRIVAL, _position(), count_as="running_count",
+                              tiebreak=sequence.copies_tiebreak(), **kw)
     return r.select("arrival_ts", "gender", F.col("running_count").cast("bigint"))
 
 
@@ -61,7 +62,7 @@ def running_grand_totals(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Running units and revenue over the whole stream, one pair per order."""
     o = counted(tables.shop_orders(spark, data_dir))
     r = sequence.running_sums(o, [], {"running_units": "num", "running_amount": "amount"},
-                              ARRIVAL, _position(), **kw)
+                              ARRIVAL, _position(), tiebreak=sequence.copies_tiebreak(), **kw)
     return r.select("arrival_ts", F.col("running_units").cast("bigint"),
                     F.col("running_amount").cast(MONEY_SUM))
 
@@ -77,7 +78,8 @@ WINDOW w AS (ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT RO
 
 def count_windows(orders: DataFrame, size: int = 100, **kw) -> DataFrame:
     """Complete blocks of ``size`` consecutive orders per gender, in arrival order."""
-    blocks = sequence.count_blocks(orders, "gender", ARRIVAL, _position(), size, **kw)
+    blocks = sequence.count_blocks(orders, "gender", ARRIVAL, _position(), size,
+                                   tiebreak=sequence.copies_tiebreak(), **kw)
     agg = blocks.groupBy("gender", "block_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"), F.sum("num").cast("bigint").alias("units"),
@@ -108,7 +110,8 @@ def slot_units_by_count_blocks(spark: SparkSession, data_dir: str, size: int = 1
     """Slot units from order-time text, over complete 100-order blocks per gender."""
     o = tables.shop_orders(spark, data_dir).where(F.col("num").isNotNull()) \
         .withColumn("_arrival_pos", _position())
-    return slot_units_by_count(o, "_arrival_pos", ARRIVAL, size, **kw)
+    return slot_units_by_count(o, "_arrival_pos", ARRIVAL, size,
+                               tiebreak=sequence.copies_tiebreak(), **kw)
 
 
 SLOT_UNITS_BY_COUNT_BLOCKS_SQL = r"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clock
 from ..functions.money import MONEY_SUM
-from ..operators import metrics
+from ..operators import metrics, sequence
 from ..operators.metrics import counted
 from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
@@ -234,7 +234,8 @@ def count_windows_per_gender_stream(spark: SparkSession, data_dir: str, root: st
     """Blocks of 100 consecutive orders per gender from the order stream,
     the unfinished block carried in state between batches."""
     root = root or new_work_dir(spark, "count-blocks")
-    handler = CountBlocks(root, "gender", size, ARRIVAL_ORDER, _arrival_position, **kw)
+    handler = CountBlocks(root, "gender", size, ARRIVAL_ORDER, _arrival_position,
+                          tiebreak=sequence.copies_tiebreak, **kw)
     stream = order_stream(spark, data_dir, files_per_trigger).where(F.col("num").isNotNull()) \
         .withColumn("amount", F.col("total_price").try_cast("decimal(18,2)"))
     run_available(stream, handler, f"{root}/checkpoint")

@@ -28,7 +28,9 @@ class CountBlocks:
     def __init__(self, root: str, key: str, size: int, order: list[str],
                  position: Callable[[], Column], arrival_col: str = "arrival_ts",
                  rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
-                 keep_state_batches: int | None = 2):
+                 keep_state_batches: int | None = 2,
+                 tiebreak: Callable[[], Column] | None = None):
+        self.tiebreak = tiebreak
         self.retention = state.Retention(keep_state_batches)
         self._ran = False
         self.root = root
@@ -63,7 +65,8 @@ class CountBlocks:
         prev_partial = state.read_batch(spark, self.root, "partial", batch_id - 1, partial_schema)
         numbered = sequence.prefix_scan(batch, [self.key], self.order, self.position(),
                                         [sequence.Scan("_rn", "count")],
-                                        rows_per_bucket=self.rows_per_bucket)
+                                        rows_per_bucket=self.rows_per_bucket,
+                                        tiebreak=self.tiebreak() if self.tiebreak else None)
         pc = prev_counts.select(F.col(self.key).alias("_pk"), F.col("seen").alias("_seen"))
         # One row per key seen so far: a small table, broadcast to the batch.
         joined = numbered.join(F.broadcast(pc), numbered[self.key].eqNullSafe(pc["_pk"]), "left")

@@ -89,3 +89,26 @@ def test_prefix_scan_equals_row_by_row(spark, rows, rows_per_bucket, bound):
     for seq, _, pos, v in data:
         earlier = [x[3] * 1000 for x in data if x[2] < pos]
         assert flags[seq] == (bool(earlier) and v * 1000 + 1000 <= max(earlier)), (seq, data)
+
+
+def test_hot_copy_group_spreads_and_stays_exact(spark):
+    # Made-up orders: one arrival instant shared by a third of all rows
+    # (identical copies), the rest spread out.
+    rows = [("g", 500, 7)] * 40 + [("g" if i % 2 else "h", i * 10, i % 5) for i in range(80)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long")
+    scans = [sequence.Scan("s", "sum", "v"), sequence.Scan("c", "count")]
+    got = sequence.prefix_scan(df, ["k"], ["pos"], F.col("pos"), scans, rows_per_bucket=5,
+                               tiebreak=sequence.copies_tiebreak())
+    got = sorted((r.k, r.pos, r.v, r.s, r.c) for r in got.collect())
+    expect, running = [], {}
+    for k, pos, v in sorted(rows, key=lambda x: x[1]):
+        s, c = running.get(k, (0, 0))
+        running[k] = (s + v, c + 1)
+        expect.append((k, pos, v, s + v, c + 1))
+    assert got == sorted(expect)
+    # The copies are numbered 1..40 within their group whatever their buckets.
+    hot = sorted(c for k, pos, v, s, c in got if (k, pos, v) == ("g", 500, 7))
+    assert hot == list(range(hot[0], hot[0] + 40))
+    flags = sequence.late_flags(df.withColumn("event_ms", F.col("pos") * 1000), ["pos"], F.col("pos"),
+                                F.col("event_ms") + 1000, 0, strict_ties=True, rows_per_bucket=5)
+    assert flags.count() == len(rows)
