@@ -33,6 +33,10 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # The per-bucket offset table is broadcast only below this many rows
 # (keys x buckets, a few longs each: tens of megabytes at most).
 MAX_BROADCAST_OFFSET_ROWS = 500_000
+# Hot buckets are split in up to SPLIT_LEVELS rounds of at most SPLIT_PARTS
+# ordered sub-ranges each; sub-range ids fill the low bits of the bucket.
+SPLIT_PARTS = 1 << 10
+SPLIT_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,43 @@ class _Layout:
     width: int
     offset_rows: int
     spread: int = 1
+    split: bool = False
+
+
+def _split_hot_buckets(b: DataFrame, lo: int, width: int, rows_per_bucket: int,
+                       levels: int = SPLIT_LEVELS) -> DataFrame:
+    """Give over-full buckets (bursts of arrivals) ordered sub-ranges.
+
+    Each level takes a histogram of rows per bucket, and every bucket above
+    twice ``rows_per_bucket`` rows is cut into ``ceil(rows / rows_per_bucket)``
+    equal sub-ranges of its current position range (at most ``SPLIT_PARTS``).
+    The hot-bucket table is broadcast: it has at most one row per bucket.
+    Sub-ranges are contiguous and computed monotonically in the position, so
+    bucket numbers never fall along the scan order; a burst narrower than a
+    sub-range is cut again at the next level. The loop stops as soon as no
+    bucket is hot, so data without bursts costs one histogram pass.
+    """
+    b = b.withColumns({"_bstart": (F.col("_bucket") * F.lit(width) + F.lit(lo)).cast("double"),
+                       "_bwidth": F.lit(float(width))})
+    for _ in range(levels):
+        hot = (b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > F.lit(2 * rows_per_bucket))
+               .select(F.col("_bucket").alias("_hb"),
+                       F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)),
+                               F.lit(SPLIT_PARTS)).cast("long").alias("_parts")))
+        if not hot.take(1):
+            break
+        joined = b.join(F.broadcast(hot), b["_bucket"] == hot["_hb"], "left")
+        parts = F.coalesce(F.col("_parts"), F.lit(1)).cast("double")
+        sub = F.least(F.floor((F.col("_pos").cast("double") - F.col("_bstart")) * parts
+                              / F.col("_bwidth")), parts - 1)
+        sub = F.greatest(sub, F.lit(0)).cast("long")
+        b = joined.withColumns({
+            "_bucket": F.col("_bucket") * F.lit(SPLIT_PARTS) + sub,
+            "_bstart": F.col("_bstart") + sub.cast("double") * (F.col("_bwidth") / parts),
+            "_bwidth": F.col("_bwidth") / parts,
+        }).drop("_hb", "_parts")
+    return b.drop("_bstart", "_bwidth")
 
 
 # Largest factor positions are widened by to make room for tie-breaking bits.
@@ -91,7 +132,13 @@ def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
     if n_keys * buckets > max_broadcast_rows:
         buckets = max(slots, max_broadcast_rows // n_keys)
     width = max(1, math.ceil(span * spread / buckets))
-    return _Layout(stats["lo"], width, n_keys * math.ceil(span * spread / width), spread)
+    # Each level of hot-bucket splitting adds at most one bucket per
+    # rows_per_bucket rows.
+    extra = SPLIT_LEVELS * math.ceil(stats["n"] / rows_per_bucket) \
+        if stats["n"] > 2 * rows_per_bucket else 0
+    return _Layout(stats["lo"], width,
+                   n_keys * (math.ceil(span * spread / width) + extra), spread,
+                   split=extra > 0)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], position: Column,
@@ -139,6 +186,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
         "_bucket": F.floor((F.col("_pos") - F.lit(lo)) / F.lit(layout.width)).cast("long"),
         "_k": F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0),
     })
+    if layout.split:
+        b = _split_hot_buckets(b, lo, layout.width, rows_per_bucket)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     part = ["_k", "_bucket"]
     local = Window.partitionBy(*part).orderBy(*order_cols)

@@ -112,3 +112,23 @@ def test_hot_copy_group_spreads_and_stays_exact(spark):
     flags = sequence.late_flags(df.withColumn("event_ms", F.col("pos") * 1000), ["pos"], F.col("pos"),
                                 F.col("event_ms") + 1000, 0, strict_ties=True, rows_per_bucket=5)
     assert flags.count() == len(rows)
+
+
+def test_burst_of_arrivals_is_split_and_exact(spark):
+    # Made-up arrivals: a third of all rows packed into a very short burst.
+    rows = [("g", i * 1000, 1) for i in range(2000)] + [("g", 777_000 + i, 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long")
+    with_pos = df.withColumn("_pos", F.col("pos"))
+    layout = sequence._layout(with_pos, ["k"], 100, None, 500_000)
+    bucketed = with_pos.withColumn(
+        "_bucket", F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(layout.width)).cast("long"))
+    split = sequence._split_hot_buckets(bucketed, layout.lo, layout.width, 100)
+    largest = split.groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    assert layout.split and largest <= 200
+    got = sequence.prefix_scan(df, ["k"], ["pos"], F.col("pos"), [sequence.Scan("s", "sum", "v")],
+                               rows_per_bucket=100)
+    expect, total = {}, 0
+    for _, pos, v in sorted(rows, key=lambda r: r[1]):
+        total += v
+        expect[pos] = total
+    assert {r.pos: r.s for r in got.collect()} == expect
