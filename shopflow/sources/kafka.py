@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 
 def kafka_source_options(servers: str, topic: str, starting: str = "earliest",
-                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                         max_offsets_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
     """Options that subscribe to one topic, starting at ``starting`` when no
-    offsets are checkpointed yet."""
+    offsets are checkpointed yet.
+
+    ``min_partitions`` lets Spark cut large topic partitions into several
+    tasks, so one busy partition (a third of all messages, say) does not
+    become one task per micro-batch.
+    """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
             "startingOffsets": starting, "failOnDataLoss": "true"}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Stream of topic messages in the feed layout: ``feed_offset``,
     ``feed_partition``, ``broker_ts`` and the ``value`` text."""
     raw = (spark.readStream.format("kafka")
-           .options(**kafka_source_options(servers, topic, starting, max_offsets_per_trigger))
+           .options(**kafka_source_options(servers, topic, starting, max_offsets_per_trigger,
+                                           min_partitions))
            .load())
     return as_feed(raw)
 

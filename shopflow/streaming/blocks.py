@@ -68,8 +68,11 @@ class CountBlocks:
                                         rows_per_bucket=self.rows_per_bucket,
                                         tiebreak=self.tiebreak() if self.tiebreak else None)
         pc = prev_counts.select(F.col(self.key).alias("_pk"), F.col("seen").alias("_seen"))
-        # One row per key seen so far: a small table, broadcast to the batch.
-        joined = numbered.join(F.broadcast(pc), numbered[self.key].eqNullSafe(pc["_pk"]), "left")
+        # One row per key seen so far; broadcast when its measured row count
+        # is small (a handful of genders), joined normally otherwise.
+        if pc.count() <= sequence.MAX_BROADCAST_OFFSET_ROWS:
+            pc = F.broadcast(pc)
+        joined = numbered.join(pc, numbered[self.key].eqNullSafe(pc["_pk"]), "left")
         rn = F.col("_rn") + F.coalesce(F.col("_seen"), F.lit(0))
         blocks = joined.withColumn("block_no", ((rn - 1 - F.pmod(rn - 1, F.lit(self.size)))
                                                 / F.lit(self.size)).cast("long") + 1)

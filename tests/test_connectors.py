@@ -10,7 +10,9 @@ from shopflow.sources import kafka, messages
 
 
 def test_source_options():
-    opts = kafka.kafka_source_options("b1:9092,b2:9092", "orders", max_offsets_per_trigger=5000)
+    opts = kafka.kafka_source_options("b1:9092,b2:9092", "orders", max_offsets_per_trigger=5000,
+                                      min_partitions=64)
+    assert opts["minPartitions"] == "64"
     assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
     assert opts["subscribe"] == "orders"
     assert opts["startingOffsets"] == "earliest"
