@@ -17,13 +17,13 @@ from ..functions import clock
 from ..functions.money import MONEY_SUM
 from ..operators import metrics, sequence
 from ..operators.metrics import counted
+from ..operators.store import replace_latest
 from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
 from ..sources import files, messages, tables
-from ..operators.store import replace_latest
 from ..streaming import state
 from ..streaming.blocks import CountBlocks
-from ..streaming.operators import _dimension_rows
+from ..streaming.operators import dimension_rows
 from ..streaming.sources import table_stream
 from ..streaming.windows import (TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, AppendWindows,
                                  EventTimeWindows, run_available, window_columns)
@@ -67,7 +67,7 @@ def feed_stream_dashboard_totals(spark: SparkSession, data_dir: str, root: str |
     totals = AccumulatedTotals(root, ["dimension", "key"], ["units", "amount"], casts=TOTAL_CASTS)
     handler = EventTimeWindows(root, ["dimension", "key"], "1 minute", "3 seconds", FEED_ORDER,
                                _feed_position, UNITS_AMOUNT, totals,
-                               explode=_dimension_rows, **kw)
+                               explode=dimension_rows, **kw)
     run_available(valid_feed_stream(spark, data_dir, files_per_trigger), handler,
                   f"{root}/checkpoint", processing_time)
     handler.finish(spark)
@@ -263,7 +263,7 @@ def replay_export_totals(spark: SparkSession, files_dir: str, root: str | None =
     totals = AccumulatedTotals(root, ["dimension", "key"], ["units", "amount"], casts=TOTAL_CASTS)
     handler = EventTimeWindows(root, ["dimension", "key"], "1 minute", "3 seconds",
                                ["block_start", "line_seq"], lambda: F.col("block_start"),
-                               UNITS_AMOUNT, totals, explode=_dimension_rows,
+                               UNITS_AMOUNT, totals, explode=dimension_rows,
                                prepare=_line_order_of_one_file, **kw)
     run_available(valid, handler, f"{root}/checkpoint")
     handler.finish(spark)

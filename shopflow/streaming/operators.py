@@ -67,7 +67,9 @@ def write_console(df: DataFrame, checkpoint: str, num_rows: int = 50) -> Streami
             .option("numRows", num_rows).option("checkpointLocation", checkpoint).start())
 
 
-def _dimension_rows(kept: DataFrame) -> DataFrame:
+def dimension_rows(kept: DataFrame) -> DataFrame:
+    """One row per dashboard dimension of each kept order, for the windowed
+    totals; the user dimension keeps high-value orders only, with no units."""
     rows = metrics.project_dimensions(kept, keep=("event_ms", "num", "amount", "high_value"))
     rows = rows.where((F.col("dimension") != "user") | F.col("high_value"))
     return rows.withColumn("num", F.when(F.col("dimension") != "user", F.col("num")))
@@ -94,7 +96,7 @@ def start_pipeline(orders: DataFrame, root: str, every: str = "5 seconds",
     totals = AccumulatedTotals(f"{root}/totals", ["dimension", "key"], ["units", "amount"],
                                casts=TOTAL_CASTS)
     dash = EventTimeWindows(f"{root}/totals", ["dimension", "key"], "1 minute", "3 seconds",
-                            order, position, UNITS_AMOUNT, totals, explode=_dimension_rows)
+                            order, position, UNITS_AMOUNT, totals, explode=dimension_rows)
     slots = AccumulatedTotals(f"{root}/slots", ["slot", "gender"], ["units"],
                               group=lambda c: c.withColumn("slot", slot_label("_start")),
                               casts={"units": "bigint"})
