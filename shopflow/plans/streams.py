@@ -23,6 +23,7 @@ from ..session import new_work_dir
 from ..sources import files, messages, tables
 from ..streaming import state
 from ..streaming.blocks import CountBlocks
+from ..streaming.running import RunningValues
 from ..streaming.operators import dimension_rows
 from ..streaming.sources import table_stream
 from ..streaming.windows import (TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, AppendWindows,
@@ -268,3 +269,21 @@ def replay_export_totals(spark: SparkSession, files_dir: str, root: str | None =
     run_available(valid, handler, f"{root}/checkpoint")
     handler.finish(spark)
     return totals.read(spark).select("dimension", "key", "units", "amount")
+
+
+def running_gender_sums_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                               files_per_trigger: int | None = None, **kw) -> DataFrame:
+    """Running units and revenue per gender on the order stream, one updated
+    pair per order, with each gender's totals carried between batches."""
+    root = root or new_work_dir(spark, "running-gender")
+    handler = RunningValues(root, "gender", {"running_units": "num", "running_amount": "amount"},
+                            ARRIVAL_ORDER, _arrival_position, tiebreak=sequence.copies_tiebreak,
+                            **kw)
+    run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
+                  f"{root}/checkpoint")
+    if not handler.ran:
+        return spark.createDataFrame([], "arrival_ts timestamp, gender string, "
+                                         "running_units bigint, running_amount decimal(28,2)")
+    return handler.read(spark).select("arrival_ts", "gender",
+                                      F.col("running_units").cast("bigint"),
+                                      F.col("running_amount").cast(MONEY_SUM))

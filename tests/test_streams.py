@@ -228,3 +228,13 @@ def test_retried_batch_changes_nothing(spark, small_dir, tmp_path):
     once = run([(0, batches[0]), (1, batches[1])], str(tmp_path / "a"))
     retried = run([(0, batches[0]), (1, batches[1]), (1, batches[1])], str(tmp_path / "b"))
     assert once == retried == expected_minute_windows(spark, small_dir)
+
+
+def test_running_values_stream_equals_batch(spark, small_dir, tmp_path):
+    from shopflow.plans import sequences
+    split = split_table(spark, small_dir, "shop_orders", ["arrival_ts"], 4, str(tmp_path))
+    streamed = streams.running_gender_sums_stream(spark, split, files_per_trigger=1,
+                                                  rows_per_bucket=50)
+    batch = sequences.running_gender_sums(spark, small_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert streamed.count() > 0
