@@ -51,7 +51,7 @@ def decode_orders(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ())
     j = F.from_json(F.col(col), WIRE_TEXT_SCHEMA, JSON_OPTIONS)
     parsed = df.select(*keep, F.col(col).alias("_raw"), j.alias("_j"))
     ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
-          & F.ltrim(F.col("_raw")).startswith("{"))
+          & F.col("_raw").rlike(r"^\s*\{"))
 
     def field(name: str) -> Column:
         return F.when(ok, F.col(f"_j.{name}"))

@@ -35,6 +35,7 @@ CASES = [
     ("null", False, False),
     ("true", False, False),
     ('{"num":1,"totalPrice":1,"orderTime', False, False),
+    ('\t\n {"num":1,"totalPrice":1,"orderTimeSeries":1000}', True, True),
 ]
 BLANKS = ["", "   ", "\t", " \t ", "　", "\n\r"]
 
