@@ -278,7 +278,7 @@ def count_blocks(df: DataFrame, key: str, order: list[Column | str], position: C
 
 def late_flags(df: DataFrame, order: list[Column | str], position: Column,
                window_end_ms: Column, delay_ms: int, strict_ties: bool = False,
-               event_col: str = "event_ms", prior_seen_ms: int | None = None,
+               event_col: str = "event_ms", prior_seen_ms: int | Column | None = None,
                **kw) -> DataFrame:
     """Flag rows a tumbling event-time window with ``delay_ms`` of allowed
     disorder would discard: ``is_late`` when the row's window ends at or
@@ -305,8 +305,9 @@ def late_flags(df: DataFrame, order: list[Column | str], position: Column,
         scanned = prefix_scan(df, [], order, position, [Scan("_seen_max", "max", event_col)],
                               inclusive=False, **kw)
     if prior_seen_ms is not None:
+        prior = prior_seen_ms if isinstance(prior_seen_ms, Column) else F.lit(prior_seen_ms)
         scanned = scanned.withColumn("_seen_max", F.greatest(F.col("_seen_max"),
-                                                             F.lit(prior_seen_ms).cast("long")))
+                                                             prior.cast("long")))
     return scanned.withColumn(
         "is_late", F.coalesce(window_end_ms <= F.col("_seen_max") - F.lit(delay_ms), F.lit(False))
     ).drop("_seen_max")

@@ -76,20 +76,22 @@ class EventTimeWindows:
         self._schema: T.StructType | None = None
 
     # -- state -------------------------------------------------------------------------
-    def _seen(self, spark: SparkSession, batch_id: int) -> int | None:
+    def _seen(self, spark: SparkSession, batch_id: int) -> Column | None:
+        """Largest event time up to batch ``batch_id``, as a scalar subquery
+        over its one-row progress table (evaluated inside the jobs that use
+        it, with no round trip to the driver); null when nothing was seen."""
         if batch_id < 0:
             return None
-        row = state.read_batch(spark, self.root, "progress", batch_id, PROGRESS_SCHEMA).first()
-        return None if row is None else row["seen_ms"]
+        progress = state.read_batch(spark, self.root, "progress", batch_id, PROGRESS_SCHEMA)
+        return progress.select(F.max("seen_ms")).scalar()
 
     def _open(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
         if batch_id < 0:
             return spark.createDataFrame([], schema)
         merged = state.read_batch(spark, self.root, "merged", batch_id, schema)
-        seen = self._seen(spark, batch_id)
-        if seen is None:
-            return merged
-        return merged.where(F.col("_start") + F.lit(self.size_ms) > F.lit(seen - self.delay_ms))
+        end = F.col("_start") + F.lit(self.size_ms)
+        still_open = end > self._seen(spark, batch_id) - F.lit(self.delay_ms)
+        return merged.where(F.coalesce(still_open, F.lit(True)))
 
     # -- one micro-batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -122,16 +124,16 @@ class EventTimeWindows:
             .groupBy(*self.keys, "_start").agg(*[F.sum(o).cast(kinds[o]).alias(o)
                                                    for o in self.measures])
         self.retention.record(batch_id, state.write_batch(merged, self.root, "merged", batch_id))
-        batch_max = batch.agg(F.max(self.event_col)).first()[0]
-        seen = batch_max if prior is None else (prior if batch_max is None else max(prior, batch_max))
+        # Watermark after this batch: the largest event time seen so far.
+        carried = prior if prior is not None else F.lit(None).cast("long")
+        progress = batch.agg(F.max(self.event_col).cast("long").alias("_m")) \
+            .select(F.greatest(F.col("_m"), carried).alias("seen_ms"))
+        self.retention.record(batch_id, state.write_batch(progress, self.root, "progress",
+                                                          batch_id))
         written = state.read_batch(spark, self.root, "merged", batch_id, merged.schema)
-        if seen is None:
-            closed = written.limit(0)
-        else:
-            closed = written.where(F.col("_start") + F.lit(self.size_ms) <= F.lit(seen - self.delay_ms))
+        cutoff = self._seen(spark, batch_id) - F.lit(self.delay_ms)
+        closed = written.where(F.col("_start") + F.lit(self.size_ms) <= cutoff)
         self.emit(closed, batch_id, prev if prev >= 0 else None)
-        self.retention.record(batch_id, state.write_batch(
-            spark.createDataFrame([(seen,)], PROGRESS_SCHEMA), self.root, "progress", batch_id))
         self.last_batch_id = batch_id
         self._schema = merged.schema
         self.retention.done(spark, batch_id)
