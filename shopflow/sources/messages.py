@@ -49,7 +49,10 @@ def decode_orders(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ())
     ``total_exact`` keeps the unrounded total for threshold tests.
     """
     j = F.from_json(F.col(col), WIRE_TEXT_SCHEMA, JSON_OPTIONS)
-    parsed = df.select(*keep, F.col(col).alias("_raw"), j.alias("_j"))
+    # Parsing happens once per message inside a one-element explode: a filter
+    # on the decoded fields cannot be pushed below it, so the optimizer never
+    # copies the parse into filter predicates.
+    parsed = df.select(*keep, F.col(col).alias("_raw"), F.explode(F.array(j)).alias("_j"))
     ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
           & F.col("_raw").rlike(r"^\s*\{"))
 
