@@ -82,7 +82,7 @@ def feed_brand_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = metrics.window_metrics(valid_feed(spark, data_dir), "brand", "1 minute")
     totals = windows.groupBy("brand").agg(F.sum("units").cast("bigint").alias("units"),
                                           F.sum("amount").cast(MONEY_SUM).alias("amount"))
-    return reports.brand_sales(totals.select("brand", "units"), totals.select("brand", "amount"))
+    return reports.with_ten_thousands(totals).select("brand", "units", "amount", "amount_10k")
 
 
 def feed_arrival_window_sums(spark: SparkSession, data_dir: str,

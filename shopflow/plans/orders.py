@@ -238,11 +238,14 @@ SELECT user_name, gender, goods, goods_type, brand, order_time, order_time_serie
 
 
 def brand_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand: units, revenue and revenue in ten-thousands (brand chart)."""
+    """Per brand: units, revenue and revenue in ten-thousands (brand chart).
+
+    Units and revenue come from the same orders, so one aggregate carries
+    both and no join is needed (the store's brand chart, whose two hashes
+    can disagree, joins them with :func:`reports.brand_sales`).
+    """
     totals = metrics.key_totals(_orders(spark, data_dir), "brand", order_count=False)
-    units = totals.select("brand", "units")
-    amounts = totals.select("brand", "amount")
-    return reports.brand_sales(units, amounts)
+    return reports.with_ten_thousands(totals).select("brand", "units", "amount", "amount_10k")
 
 
 BRAND_SALES_REPORT_SQL = f"""
