@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ..functions.money import MONEY_SUM
 from ..operators import sequence
@@ -62,7 +63,7 @@ class CountBlocks:
         spark: SparkSession = batch.sparkSession
         counts_schema, partial_schema = self._schemas(batch.schema[self.key].dataType)
         prev_counts = state.read_batch(spark, self.root, "counts", batch_id - 1, counts_schema)
-        prev_partial = state.read_batch(spark, self.root, "partial", batch_id - 1, partial_schema)
+        prev_partial = self._partial(spark, batch_id - 1, partial_schema)
         numbered = sequence.prefix_scan(batch, [self.key], self.order, self.position(),
                                         [sequence.Scan("_rn", "count")],
                                         rows_per_bucket=self.rows_per_bucket,
@@ -86,12 +87,11 @@ class CountBlocks:
             F.max("last_arrival").alias("last_arrival"),
             F.sum("units").cast("bigint").alias("units"),
             F.sum("amount").cast(MONEY_SUM).alias("amount"))
-        self.retention.record(batch_id, state.write_batch(merged, self.root, "merged", batch_id))
-        written = state.read_batch(spark, self.root, "merged", batch_id, merged.schema)
-        state.write_batch(written.where(F.col("n") == self.size).drop("n"), self.root, "closed",
-                          batch_id)
-        self.retention.record(batch_id, state.write_batch(
-            written.where(F.col("n") < self.size), self.root, "partial", batch_id))
+        # One write holds both outputs: complete blocks (_full=true, kept as
+        # the result) and the one unfinished block per key (_full=false, the
+        # state the next batch reads).
+        merged.withColumn("_full", F.col("n") == F.lit(self.size)).write.mode("overwrite") \
+            .partitionBy("_full").parquet(state.batch_path(self.root, "blocks", batch_id))
         batch_counts = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("seen"))
         counts = batch_counts.unionByName(prev_counts).groupBy(self.key) \
             .agg(F.sum("seen").cast("long").alias("seen"))
@@ -99,8 +99,21 @@ class CountBlocks:
         self.retention.done(spark, batch_id)
         self._ran = True
 
+    def _partial(self, spark: SparkSession, batch_id: int,
+                 schema: T.StructType) -> DataFrame:
+        """The unfinished blocks batch ``batch_id`` left (none for batch -1)."""
+        if batch_id < 0:
+            return spark.createDataFrame([], schema)
+        with_flag = T.StructType(list(schema.fields) + [T.StructField("_full", T.BooleanType())])
+        blocks = spark.read.schema(with_flag).parquet(state.batch_path(self.root, "blocks", batch_id))
+        return blocks.where(~F.col("_full")).drop("_full")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every complete block; empty when no batch has run."""
-        if not self.retention._paths and not self._ran:
-            return spark.createDataFrame([], self._schemas(T.StringType())[1]).drop("n")
-        return spark.read.parquet(f"{self.root}/closed/*")
+        """Every complete block; empty when none has been completed."""
+        empty = spark.createDataFrame([], self._schemas(T.StringType())[1]).drop("n")
+        if not self._ran:
+            return empty
+        try:
+            return spark.read.parquet(f"{self.root}/blocks/*/_full=true").drop("n")
+        except AnalysisException:
+            return empty
