@@ -20,6 +20,7 @@ from ..functions.packing import json_number, unpack_point
 from ..operators import metrics, reports
 from ..operators import store as kv
 from ..operators.metrics import FEMALE, MALE, counted
+from ..session import shared_dir
 from ..sources import tables
 from ..sources.kv import publish_kv
 
@@ -307,18 +308,60 @@ MERGED_KEYS = ["total_units", "total_amount", "gender_units", "gender_amount", "
                "category_amount", "brand_units", "brand_amount", "user_high_value_amount"]
 
 
+def grain_deltas(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every delta the store merge needs, from one grouping-sets aggregate.
+
+    Returns ``(numbers, slots)``: ``(store_key, field, number)`` rows for the
+    scalar totals and the per-key hashes (null keys skipped), and
+    ``(slot, gender, units)`` for the slot maps. The aggregate is small
+    (bounded by keys, not orders) and is checkpointed to the shared folder,
+    so the orders are scanned and shuffled once however many deltas read it.
+    """
+    from .dashboard import panel_grains
+    shared_dir(orders.sparkSession)
+    g = panel_grains(orders).checkpoint()
+    grain = F.col("grain")
+    num = STORED_NUMBER
+    total = g.where(grain == "all")
+    parts = [total.select(F.lit("total_units").alias("store_key"),
+                          F.lit(None).cast("string").alias("field"),
+                          F.coalesce(F.col("units"), F.lit(0)).cast(num).alias("number")),
+             total.select(F.lit("total_amount").alias("store_key"),
+                          F.lit(None).cast("string").alias("field"),
+                          F.coalesce(F.col("amount"), F.lit(0)).cast(num).alias("number"))]
+    for col, units_key, amount_key in (("gender", "gender_units", "gender_amount"),
+                                       ("goods_type", "category_units", "category_amount"),
+                                       ("brand", "brand_units", "brand_amount")):
+        rows = g.where((grain == col) & F.col(col).isNotNull())
+        parts.append(rows.select(F.lit(units_key).alias("store_key"), F.col(col).alias("field"),
+                                 F.col("units").cast(num).alias("number")))
+        parts.append(rows.select(F.lit(amount_key).alias("store_key"), F.col(col).alias("field"),
+                                 F.col("amount").cast(num).alias("number")))
+    users = g.where((grain == "hv_user") & F.col("hv_user").isNotNull() & F.col("hv_amount").isNotNull())
+    parts.append(users.select(F.lit("user_high_value_amount").alias("store_key"),
+                              F.col("hv_user").alias("field"),
+                              F.col("hv_amount").cast(num).alias("number")))
+    numbers = parts[0]
+    for p in parts[1:]:
+        numbers = numbers.unionByName(p)
+    slots = g.where((grain == "slot+gender") & F.col("gender").isNotNull()) \
+        .select("slot", "gender", "units")
+    return numbers, slots
+
+
 def merge_into_store(store: DataFrame, orders: DataFrame) -> DataFrame:
     """Fold the totals of ``orders`` into ``store`` by the store's rules.
 
     Scalars and hashes add, slot maps merge entry by entry, everything else
-    is copied. The result holds absolute values as store text.
+    is copied. The result holds absolute values as store text. All deltas
+    come from one grouping-sets aggregate of the orders.
     """
     state = kv.read_numbers(store, MERGED_KEYS)
-    delta = scalar_delta(orders).unionByName(hash_delta(orders))
+    delta, slot_units_delta = grain_deltas(orders)
     numbers = kv.accumulate(state, delta, ["store_key", "field"], "number")
     numeric_rows = numbers.select("store_key", "field",
                                   kv.number_text(F.col("store_key"), F.col("number")).alias("value"))
-    entries = kv.merge_slot_maps(store, slot_delta(orders))
+    entries = kv.merge_slot_maps(store, slot_units_delta)
     stored_slots = store.where(F.col("store_key") == kv.SLOT_KEY).select(F.col("field").alias("slot"))
     docs = kv.slot_documents(entries, stored_slots).select(
         F.lit(kv.SLOT_KEY).alias("store_key"), F.col("slot").alias("field"),
