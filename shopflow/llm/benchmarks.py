@@ -194,7 +194,8 @@ def _search(index: Broadcast, overlap: float) -> Callable[[Column], Column]:
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("item_id", "start", "end", "score"), x, strict=True)) for x in leaks]
                           for part in _portions(texts) for leaks in index.value.leaks(part, overlap)], dtype=object)
-    return search
+    # The search is costly: it must not be repeated for a filter on its own result.
+    return search.asNondeterministic()
 
 
 def leaked_items(text: Column, items: DataFrame, threshold: float = 0.7, overlap: float = 0.6,

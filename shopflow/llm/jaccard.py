@@ -155,19 +155,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard")
 
     @F.pandas_udf("n long, node long, keys array<long>")
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(t, size) for t in texts]
-        return pd.DataFrame({"n": [len(s) for s in sets], "node": [set_id(s) for s in sets],
-                             "keys": [part_keys(s, percent) for s in sets]})
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # A task gives the keys of equal sets once, so large groups of copies stay small.
+        seen: set[int] = set()
+        for texts in batches:
+            rows = []
+            for grams in (shingles(t, size) for t in texts):
+                node = set_id(grams)
+                rows.append((len(grams), node, None if node in seen else part_keys(grams, percent)))
+                seen.add(node)
+            yield pd.DataFrame(rows, columns=["n", "node", "keys"])
 
     (docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/sets"))
     rows = spark.read.parquet(f"{path}/sets")
-    # Equal sets have equal keys: one of each is enough.
     classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    parts = rows.where("n > 0").select("node", F.explode("keys").alias("key"))
-    firsts = (parts.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("key", "first"))
-    near = parts.join(firsts, "key").where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    # Sets with an equal part are joined in a chain, so a key with many sets gives few edges.
+    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
+    near = (rows.select("node", F.explode("keys").alias("key")).select(before.alias("a"), F.col("node").alias("b"))
+            .where("a <> b"))
     family = components(near).withColumnRenamed("component", "family")
 
     by_size = Window.partitionBy("family").orderBy("n", "node")
