@@ -117,13 +117,16 @@ def find_personal_data(docs: DataFrame, limit: float = 0.8, least: int = 3, reac
         return pd.DataFrame(rows, columns=["formats", "near"])
 
     (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scan("text").alias("s"))
-     .select("doc_id", "row", "s.*").write.parquet(path))
-    rows = spark.read.parquet(path)
+     .select("doc_id", "row", "s.*").write.parquet(f"{path}/found"))
+    rows = spark.read.parquet(f"{path}/found")
     beside = rows.select("row", F.explode("near").alias("n"), F.xxhash64(F.transform("near", lambda n: n["term"])).alias("around"))
     beside = beside.select("row", "around", "n.*")
-    both = (beside.groupBy("entity", "term")
-            .agg(F.countDistinct("row").alias("both"), F.countDistinct("around").alias("places"))
-            .where(F.col("places") >= least))
+    (beside.groupBy("entity", "term")
+     .agg(F.countDistinct("row").alias("both"), F.countDistinct("around").alias("places"))
+     .where(F.col("places") >= least).write.parquet(f"{path}/candidates"))
+    # Stored, the candidates have a known size: while they are few, the words of the corpus
+    # are matched where they are read, without a shuffle.
+    both = spark.read.parquet(f"{path}/candidates")
     entities = beside.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s\p{Punct}]+(?:\p{Punct}+[^\s\p{Punct}]+)*"), F.lit(0))))
     terms = (docs.select(words.alias("term")).join(both.select("term").distinct(), "term", "left_semi")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.words import hash_words, run_hashes, split_words
 from shopflow.session import new_work_dir
 
-BLOCK, REACH = 25, 16
+BLOCK, REACH = 25, 26
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -33,10 +33,10 @@ def text_units(text: str | None, least: int = BLOCK) -> list[tuple[int, int, int
     if len(hashes) < min(least, BLOCK):
         return []
     ends = np.cumsum([len(split_words(line)) for line in text.split("\n")]).tolist()
-    out = [(a, b, int(run_hashes(hashes[a:b], b - a)[0]), int(hashes[a]))
+    out = [(a, b, int(run_hashes(hashes[a:b], b - a)[0]), int(hashes[a]) >> 33)
            for a, b in zip([0, *ends], ends, strict=False) if b - a >= least]
     blocks = run_hashes(hashes, BLOCK)
-    return out + [(int(i), int(i) + BLOCK, int(blocks[i]), int(hashes[i])) for i in _blocks(blocks)]
+    return out + [(int(i), int(i) + BLOCK, int(blocks[i]), int(hashes[i]) >> 33) for i in _blocks(blocks)]
 
 
 def _blocks(hashes: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, least: int = BLOCK) -> DataFrame:
     """Documents that repeat earlier text, without what they repeat.
 
     ``docs`` has ``doc_id`` and ``text``. Occurrences rank by ``doc_id`` (null last), then
-    by row and place in the text. Returns ``doc_id``, ``text`` without the repeated spans,
+    by place in the text; rows equal in id and text count as one. Returns ``doc_id``, ``text`` without the repeated spans,
     and ``removed``: start, end (code points of the original text, end exclusive) and
     ``first_doc_id``, where the text stays. A document that is a whole copy is left with
     its short lines. Documents that repeat nothing, and null texts, have no row. ``least``
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, least: int = BLOCK) -> DataFrame:
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
 
-    @F.pandas_udf("array<struct<start:int,end:int,a:long,b:long>>")
+    @F.pandas_udf("array<struct<start:int,end:int,a:long,b:int>>")
     def units(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("start", "end", "a", "b"), u, strict=True)) for u in text_units(t, least)]
                           for t in texts], dtype=object)
@@ -90,16 +90,16 @@ def remove_repeats(docs: DataFrame, least: int = BLOCK) -> DataFrame:
                          [dict(zip(("start", "end", "first_doc_id"), m, strict=True)) for m in merged]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    # The texts are stored once under row numbers, so that repeated and null ids stay apart.
-    docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
-    (texts.select("row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.explode(units("text")).alias("u"))
-     .select("u.a", "u.b", "doc", "row", "u.start", "u.end").write.parquet(f"{path}/units"))
-    found = spark.read.parquet(f"{path}/units")
-    place = F.struct("doc", "row", "start")
-    firsts = (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("a", "b", "first"))
-    again = (found.join(firsts, ["a", "b"]).where(place > F.col("first"))
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end", F.col("first.doc").alias("first"))).alias("spans")))
-    return (texts.join(again, "row").select("doc_id", cut("text", "spans").alias("cut"))
+    # Texts are found again by id and hash, so that different texts of one id stay apart.
+    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
+    (rows.select("doc", "mark", F.explode(units("text")).alias("u"))
+     .select("u.a", "u.b", "doc", "mark", "u.start", "u.end").write.parquet(path))
+    found = spark.read.parquet(path)
+    place = F.struct("doc", "mark", "start")
+    twice = found.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
+    shared = found.join(twice, ["a", "b"], "left_semi")
+    firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"))
+    again = (shared.join(firsts, ["a", "b"]).where(place > F.col("first")).groupBy("doc", "mark")
+             .agg(F.collect_set(F.struct("start", "end", F.col("first.doc").alias("first"))).alias("spans")))
+    return (rows.join(again, ["doc", "mark"]).select("doc_id", cut("text", "spans").alias("cut"))
             .select("doc_id", "cut.*"))
