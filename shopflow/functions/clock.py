@@ -113,7 +113,7 @@ def label_slot_no(label: Column | str) -> Column:
     return F.regexp_extract(_col(label), r"^(\d+)\.(\d+)h$", 2).try_cast("int")
 
 
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def parse_order_time(text: Column | str) -> Column:

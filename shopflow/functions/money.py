@@ -70,5 +70,5 @@ def integral(text: Column | str, dtype: str = "bigint") -> Column:
     Null when the text is not a number, has a fractional part, or does not
     fit ``dtype``.
     """
-    d = _col(text).try_cast("decimal(38,6)")
+    d = _col(text).try_cast("decimal(38,18)")
     return F.when(d == F.floor(d), d.try_cast(dtype))

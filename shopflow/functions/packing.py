@@ -42,5 +42,5 @@ def json_number(doc: Column | str, key: str, default: int | None = 0) -> Column:
     """
     m = F.from_json(_col(doc), "map<string,string>")
     raw = F.try_element_at(m, F.lit(key))
-    value = truncated(raw.try_cast("decimal(38,6)"))
+    value = truncated(raw.try_cast("decimal(38,18)"))
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))

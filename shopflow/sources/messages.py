@@ -48,7 +48,9 @@ def decode_orders(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ())
     ``total_price`` round half up to cents; ``phone`` is null unless integral.
     ``total_exact`` keeps the unrounded total for threshold tests.
     """
-    j = F.from_json(F.col(col), WIRE_TEXT_SCHEMA, JSON_OPTIONS)
+    # The parser itself takes form feeds and vertical tabs for content.
+    text = F.btrim(F.col(col), F.lit(" \t\n\x0b\f\r"))
+    j = F.from_json(text, WIRE_TEXT_SCHEMA, JSON_OPTIONS)
     # Parsing happens once per message inside a one-element explode: a filter
     # on the decoded fields cannot be pushed below it, so the optimizer never
     # copies the parse into filter predicates.

@@ -61,8 +61,8 @@ def arrival_window_sums(df: DataFrame, key: str | None, size: str = "5 seconds",
                       "units", "amount")
 
 
-def write_console(df: DataFrame, checkpoint: str, num_rows: int = 50) -> StreamingQuery:
-    """Print each emitted result to the console (for watching a running job)."""
+def write_console(df: DataFrame, checkpoint: str, num_rows: int = 2**31 - 1) -> StreamingQuery:
+    """Print every row of each emitted result to the console (for watching a running job)."""
     return (df.writeStream.format("console").option("truncate", "false")
             .option("numRows", num_rows).option("checkpointLocation", checkpoint).start())
 

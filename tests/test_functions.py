@@ -68,3 +68,23 @@ def test_json_entries_and_packing(spark):
     p = spark.createDataFrame([(1000, 4, Decimal("10.50"))], "ms long, u long, a decimal(28,2)")
     assert tuple(p.select(pack_values(":", "ms", "u"), pack_values(",", "u", "a")).first()) == \
         ("1000:4", "4,10.50")
+
+
+def test_values_just_below_a_bound_are_not_rounded_over_it(spark):
+    from shopflow.functions.clock import parse_order_time
+    from shopflow.functions.money import integral
+    from shopflow.functions.packing import json_number
+    from shopflow.operators.reports import share_of_total
+
+    row = spark.createDataFrame([("2026-03-02 00:00:00\n", "2.0000001", '{"a": "16.9999999"}')],
+                                "t string, n string, j string")
+    assert tuple(row.select(parse_order_time("t"), integral("n"), json_number("j", "a")).first()) == (None, None, 16)
+    units = spark.createDataFrame([("a", 5711), ("b", 34268)], "g string, units long")
+    assert [str(r["share_pct"]) for r in share_of_total(units).orderBy("g").collect()] == ["14.28", "85.72"]
+
+
+def test_white_space_before_a_message_is_trimmed(spark):
+    from shopflow.sources.messages import decode_orders
+
+    rows = spark.createDataFrame([("\f\x0b {\"num\": 2}",), ("\x0b[]",)], "value string")
+    assert [(r["decoded"], r["num"]) for r in decode_orders(rows).collect()] == [(True, 2), (False, None)]
