@@ -169,9 +169,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     (docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/sets"))
     rows = spark.read.parquet(f"{path}/sets")
     classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    # Sets with an equal part are joined in a chain, so a key with many sets gives few edges.
-    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    near = (rows.select("node", F.explode("keys").alias("key")).select(before.alias("a"), F.col("node").alias("b"))
+    # Each set is joined to the first with an equal part: one edge a set, and short paths.
+    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
+    near = (rows.select("node", F.explode("keys").alias("key")).select(first.alias("a"), F.col("node").alias("b"))
             .where("a <> b"))
     family = components(near).withColumnRenamed("component", "family")
 
