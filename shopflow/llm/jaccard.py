@@ -56,8 +56,9 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts. Sets with a Jaccard index of ``percent`` or more share one.
 
     Equal sets are not the concern here: sizes at which linked sets must be equal give
-    no keys. Empty parts give none either; a set with more of them than its layout allows
-    for is dealt out anew, by up to ``_LAYOUTS`` layouts.
+    no keys. Empty parts give none either. A layout has spare parts for as many as the
+    smallest sets of its band leave empty; a short set that leaves more is dealt out anew,
+    by up to ``_LAYOUTS`` layouts.
     """
     bounds, out = _sizes(percent), []
     own = bisect_right(bounds, len(grams)) - 1 if len(grams) else 0
@@ -66,7 +67,7 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * largest * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        empty = (differ + 1) * np.exp(-largest / (differ + 1))
+        empty = (differ + 1) * np.exp(-bounds[max(0, band - 1)] / (differ + 1))
         spare = int(np.ceil(2 * empty)) if empty > 0.05 else 0
         parts = differ + 1 + spare
         for layout in range(_LAYOUTS):
@@ -78,7 +79,7 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             sums = np.add.reduceat((mixed * np.uint64(0xC2B2AE3D27D4EB4F))[order], start)
             keys = (sums ^ (there + np.uint64(1 + (band << 20) + (layout << 40)))) * np.uint64(0x9E3779B97F4A7C15)
             out.append(keys[there < _PARTS])
-            if parts - len(there) <= spare:
+            if parts > _PARTS or parts - len(there) <= spare:
                 break
     return np.concatenate(out).view(np.int64) if out else np.array([], dtype=np.int64)
 
