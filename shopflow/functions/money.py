@@ -16,6 +16,8 @@ MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 # Stored numbers read back from text may be large; keep 38 digits.
 STORED_NUMBER = "decimal(38,2)"
+# The same before any rounding.
+EXACT_NUMBER = "decimal(38,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +43,7 @@ def in_ten_thousands(amount: Column | str, dtype: str = MONEY_SUM) -> Column:
 
     10050.00 gives 1.01 and 4999.99 gives 0.50.
     """
-    a = _col(amount)
-    return F.round(a / F.lit(10000), 2).cast(dtype)
+    return (F.round(_col(amount), -2) / F.lit(10000)).cast(dtype)
 
 
 def line_total(price: Column | str, num: Column | str) -> Column:
@@ -59,6 +60,11 @@ def stored_number(text: Column | str) -> Column:
     return _col(text).try_cast(STORED_NUMBER)
 
 
+def exact_number(text: Column | str) -> Column:
+    """Read stored text as a decimal number with ten places, to be rounded or cut later."""
+    return _col(text).try_cast(EXACT_NUMBER)
+
+
 def truncated(x: Column | str) -> Column:
     """Integer part of a decimal, toward zero, as a long (null if too big)."""
     return _col(x).try_cast("bigint")

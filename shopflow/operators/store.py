@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clock
-from ..functions.money import MONEY_SUM, STORED_NUMBER, money_text, stored_number, truncated
+from ..functions.money import MONEY_SUM, STORED_NUMBER, exact_number, money_text, stored_number, truncated
 
 UNIT_KEYS = ["total_units", "gender_units", "category_units", "brand_units"]
 AMOUNT_KEYS = ["total_amount", "gender_amount", "category_amount", "brand_amount",
@@ -51,8 +51,8 @@ def read_numbers(store: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def scalar(store: DataFrame, key: str) -> Column:
-    """Aggregate expression picking the numeric value of scalar ``key``."""
-    return F.max(F.when(F.col("store_key") == key, stored_number("value")))
+    """Aggregate expression picking the exact value of scalar ``key``."""
+    return F.max(F.when(F.col("store_key") == key, exact_number("value")))
 
 
 def accumulate(state: DataFrame, delta: DataFrame, keys: list[str],

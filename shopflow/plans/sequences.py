@@ -130,13 +130,13 @@ def late_row_flags(spark: SparkSession, data_dir: str, size: str = "1 minute",
                    delay: str = "3 seconds", **kw) -> DataFrame:
     """Flag orders a one-minute window with 3 s of allowed disorder would drop.
 
-    Rows with the same arrival time (exact copies) do not see each other,
-    so copies get the same flag.
+    Only exact copies share an arrival time, and a row cannot make its copy late, so
+    copies get the same flag.
     """
     o = counted(tables.shop_orders(spark, data_dir))
     end = clock.window_end_ms("event_ms", size)
     flagged = sequence.late_flags(o, ARRIVAL, _position(), end, clock.duration_ms(delay),
-                                  strict_ties=True, **kw)
+                                  tiebreak=sequence.copies_tiebreak(), **kw)
     return flagged.select("arrival_ts", "event_ms", end.alias("window_end_ms"), "is_late")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import clock
-from ..functions.money import STORED_NUMBER, in_ten_thousands, stored_number, truncated
+from ..functions.money import STORED_NUMBER, exact_number, truncated
 from ..functions.packing import json_number, unpack_point
 from ..operators import metrics, reports
 from ..operators import store as kv
@@ -27,6 +27,7 @@ from ..sources.kv import publish_kv
 DEFAULT_TIME_MS = 1773446400000
 
 _NUM = "TRY_CAST(trim(value) AS DECIMAL(38,2))"
+_EXACT = "TRY_CAST(trim(value) AS DECIMAL(38,10))"
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hash(store: DataFrame, key: str, name: str) -> DataFrame:
     return store.where(F.col("store_key") == key).select(
-        F.col("field").alias(name), stored_number("value").alias("number"))
+        F.col("field").alias(name), exact_number("value").alias("number"))
 
 
 def read_store_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,8 @@ def endpoint_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_STORE_TOTALS_SQL = f"""
-SELECT COALESCE(CAST(trunc(MAX({_NUM}) FILTER (WHERE store_key = 'total_units')) AS BIGINT), 0) AS total_units,
-       CAST(COALESCE(MAX({_NUM}) FILTER (WHERE store_key = 'total_amount'), 0) AS DECIMAL(38,2)) AS total_amount
+SELECT COALESCE(CAST(trunc(MAX({_EXACT}) FILTER (WHERE store_key = 'total_units')) AS BIGINT), 0) AS total_units,
+       CAST(COALESCE(MAX({_EXACT}) FILTER (WHERE store_key = 'total_amount'), 0) AS DECIMAL(38,2)) AS total_amount
 FROM result_store WHERE field IS NULL
 """
 
@@ -84,14 +85,13 @@ def endpoint_brand_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     units = _hash(s, "brand_units", "brand").select("brand", truncated("number").alias("units"))
     amounts = _hash(s, "brand_amount", "brand").select("brand", F.col("number").alias("amount"))
     joined = reports.brand_sales(units, amounts)
-    return joined.select("brand", "units",
-                         in_ten_thousands(F.col("amount"), STORED_NUMBER).alias("amount_10k"))
+    return joined.select("brand", "units", F.col("amount_10k").cast(STORED_NUMBER).alias("amount_10k"))
 
 
 ENDPOINT_BRAND_SELL_SQL = f"""
-WITH u AS (SELECT field AS brand, CAST(trunc({_NUM}) AS BIGINT) AS units FROM result_store
+WITH u AS (SELECT field AS brand, CAST(trunc({_EXACT}) AS BIGINT) AS units FROM result_store
            WHERE store_key = 'brand_units'),
-a AS (SELECT field AS brand, {_NUM} AS amount FROM result_store WHERE store_key = 'brand_amount')
+a AS (SELECT field AS brand, {_EXACT} AS amount FROM result_store WHERE store_key = 'brand_amount')
 SELECT u.brand, u.units, CAST(round(a.amount / 10000, 2) AS DECIMAL(38,2)) AS amount_10k
 FROM u LEFT JOIN a ON u.brand IS NOT DISTINCT FROM a.brand
 """
@@ -105,7 +105,7 @@ def endpoint_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_GENDER_SHARE_SQL = f"""
-WITH g AS (SELECT field AS gender, COALESCE(CAST(trunc({_NUM}) AS BIGINT), 0) AS units
+WITH g AS (SELECT field AS gender, COALESCE(CAST(trunc({_EXACT}) AS BIGINT), 0) AS units
            FROM result_store WHERE store_key = 'gender_units')
 SELECT gender, units, CAST(CASE WHEN SUM(units) OVER () = 0 THEN NULL
        ELSE round(CAST(units AS DECIMAL(38,6)) * 100 / SUM(units) OVER (), 2) END AS DECIMAL(5,2)) AS share_pct
@@ -141,7 +141,7 @@ def endpoint_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_CATEGORY_RANKING_SQL = f"""
-WITH c AS (SELECT field AS goods_type, COALESCE(CAST(trunc({_NUM}) AS BIGINT), 0) AS units
+WITH c AS (SELECT field AS goods_type, COALESCE(CAST(trunc({_EXACT}) AS BIGINT), 0) AS units
            FROM result_store WHERE store_key = 'category_units')
 SELECT CAST(row_number() OVER (ORDER BY units DESC, goods_type ASC NULLS LAST) AS INTEGER) AS rank,
        goods_type, units FROM c
@@ -152,13 +152,15 @@ def endpoint_user_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """User ranking from the store: ten highest stored high-value spenders."""
     u = _hash(_store(spark, data_dir), "user_high_value_amount", "user_name") \
         .where(F.col("number").isNotNull()).select("user_name", F.col("number").alias("amount"))
-    return reports.top_users(u, k).select(F.col("rank").cast("int"), "user_name", "amount")
+    return reports.top_users(u, k).select(F.col("rank").cast("int"), "user_name",
+                                          F.col("amount").cast(STORED_NUMBER).alias("amount"))
 
 
 ENDPOINT_USER_RANKING_SQL = f"""
-WITH u AS (SELECT field AS user_name, {_NUM} AS amount FROM result_store
-           WHERE store_key = 'user_high_value_amount' AND {_NUM} IS NOT NULL)
-SELECT CAST(row_number() OVER (ORDER BY amount DESC, user_name) AS INTEGER) AS rank, user_name, amount
+WITH u AS (SELECT field AS user_name, {_EXACT} AS amount FROM result_store
+           WHERE store_key = 'user_high_value_amount' AND {_EXACT} IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, user_name) AS INTEGER) AS rank, user_name,
+       CAST(amount AS DECIMAL(38,2)) AS amount
 FROM u ORDER BY amount DESC, user_name LIMIT 10
 """
 

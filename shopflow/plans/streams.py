@@ -122,7 +122,8 @@ def stream_minute_windows(spark: SparkSession, data_dir: str, root: str | None =
     measures = {"units": "bigint", "amount": "decimal(38,2)"}
     out = AppendWindows(root, [], measures) if not show else ConsoleWindows(root, [], measures)
     handler = EventTimeWindows(root, [], "1 minute", "3 seconds", ARRIVAL_ORDER,
-                               _arrival_position, UNITS_AMOUNT, out, strict_ties=True, **kw)
+                               _arrival_position, UNITS_AMOUNT, out,
+                               tiebreak=sequence.copies_tiebreak, **kw)
     run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
                   f"{root}/checkpoint")
     handler.finish(spark)
@@ -154,7 +155,8 @@ def stream_slot_windows(spark: SparkSession, data_dir: str, root: str | None = N
     root = root or new_work_dir(spark, "slot-windows")
     out = AppendWindows(root, ["gender"], {"units": "bigint"})
     handler = EventTimeWindows(root, ["gender"], "5 minutes", "5 seconds", ARRIVAL_ORDER,
-                               _arrival_position, {"units": "num"}, out, strict_ties=True, **kw)
+                               _arrival_position, {"units": "num"}, out,
+                               tiebreak=sequence.copies_tiebreak, **kw)
     run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
                   f"{root}/checkpoint")
     handler.finish(spark)
@@ -206,7 +208,6 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
     agg = rows.groupBy("dimension", "key").agg(
         F.sum("num").cast("bigint").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
         F.count(F.lit(1)).alias("order_count"))
-    tracker: dict[str, int] = {}
     retention = state.Retention(2)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -216,16 +217,16 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
             prev = state.read_batch(batch.sparkSession, root, "snapshot", batch_id - 1, packed.schema)
             packed = replace_latest(prev, packed, ["dimension", "key"], "v")
         retention.record(batch_id, state.write_batch(packed, root, "snapshot", batch_id))
-        tracker["last"] = batch_id
         retention.done(batch.sparkSession, batch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    if "last" not in tracker:
+    last = state.last_batch(spark, root, "snapshot")
+    if last < 0:
         return spark.createDataFrame([], "dimension string, key string, units bigint, "
                                          "amount decimal(28,2), order_count bigint")
-    snap = spark.read.parquet(state.batch_path(root, "snapshot", tracker["last"]))
+    snap = spark.read.parquet(state.batch_path(root, "snapshot", last))
     return snap.select("dimension", "key", "v.units", "v.amount", "v.order_count")
 
 
@@ -281,7 +282,7 @@ def running_gender_sums_stream(spark: SparkSession, data_dir: str, root: str | N
                             **kw)
     run_available(counted(order_stream(spark, data_dir, files_per_trigger)), handler,
                   f"{root}/checkpoint")
-    if not handler.ran:
+    if state.last_batch(spark, root, "totals") < 0:
         return spark.createDataFrame([], "arrival_ts timestamp, gender string, "
                                          "running_units bigint, running_amount decimal(28,2)")
     return handler.read(spark).select("arrival_ts", "gender",

@@ -40,7 +40,6 @@ class RunningValues:
         self.tiebreak = tiebreak
         self.scan_kw = scan_kw
         self.retention = state.Retention(keep_state_batches)
-        self.ran = False
 
     def _outputs(self) -> list[str]:
         return list(self.measures) + ([self.count_as] if self.count_as else [])
@@ -86,7 +85,6 @@ class RunningValues:
             *[F.sum(o).cast(schema[o].dataType).alias(o) for o in outs])
         self.retention.record(batch_id, state.write_batch(new_totals, self.root, "totals", batch_id))
         self.retention.done(spark, batch_id)
-        self.ran = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/rows/*")

@@ -47,6 +47,7 @@ class EventTimeWindows:
     per dashboard dimension). ``order`` and ``position`` give arrival order
     (see :func:`shopflow.operators.sequence.prefix_scan`); with
     ``strict_ties`` rows arriving at the same instant do not see each other.
+    Where only copies share an instant, ``tiebreak`` orders them with less shuffling.
     ``prepare`` runs first on each batch (for example to number lines).
     """
 
@@ -55,6 +56,7 @@ class EventTimeWindows:
                  measures: dict[str, str], emit: Emitter,
                  explode: Callable[[DataFrame], DataFrame] | None = None,
                  event_col: str = "event_ms", strict_ties: bool = False,
+                 tiebreak: Callable[[], Column] | None = None,
                  rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
                  keep_state_batches: int | None = 2):
@@ -69,6 +71,7 @@ class EventTimeWindows:
         self.explode = explode
         self.event_col = event_col
         self.strict_ties = strict_ties
+        self.tiebreak = tiebreak
         self.rows_per_bucket = rows_per_bucket
         self.prepare = prepare
         self.retention = state.Retention(keep_state_batches)
@@ -111,6 +114,7 @@ class EventTimeWindows:
         end = clock.window_end_ms(self.event_col, self.size_ms)
         flagged = sequence.late_flags(batch, self.order, self.position(), end, self.delay_ms,
                                       strict_ties=self.strict_ties, event_col=self.event_col,
+                                      tiebreak=self.tiebreak() if self.tiebreak else None,
                                       prior_seen_ms=prior, rows_per_bucket=self.rows_per_bucket)
         kept = flagged.where(~F.col("is_late"))
         rows = self.explode(kept) if self.explode else kept
@@ -139,11 +143,19 @@ class EventTimeWindows:
         self.retention.done(spark, batch_id)
 
     def finish(self, spark: SparkSession) -> None:
-        """End of input: close every window still open (as a final event would)."""
-        if self.last_batch_id < 0 or self._schema is None:
+        """End of input: close every window still open (as a final event would).
+
+        After a restart without new input these are the windows that the last batch of
+        the earlier run left open.
+        """
+        last, schema = self.last_batch_id, self._schema
+        if last < 0:
+            last = state.last_batch(spark, self.root, "progress")
+        if last < 0:
             return
-        remaining = self._open(spark, self.last_batch_id, self._schema)
-        self.emit(remaining, "final", self.last_batch_id)
+        if schema is None:
+            schema = spark.read.parquet(state.batch_path(self.root, "merged", last)).schema
+        self.emit(self._open(spark, last, schema), "final", last)
 
 
 def _state_type(dtype: T.DataType) -> str:
@@ -162,28 +174,36 @@ def window_columns(size_ms: int) -> list[Column]:
 
 
 class AppendWindows:
-    """Emitter: append each batch's closed windows to ``<root>/closed/<batch>``."""
+    """Emitter: append each batch's closed windows to ``<root>/closed/<batch>``.
+
+    Windows closed by the end of the input go to ``<root>/final/<last batch>``. They count
+    only until a later batch arrives, which finds the same windows open.
+    """
 
     def __init__(self, root: str, keys: list[str] | None = None,
                  measures: dict[str, str] | None = None):
         self.root = root
         self.keys = keys or []
         self.measures = measures or {}
-        self.written = False
+        self.final: int | None = None
 
     def __call__(self, closed: DataFrame, batch_id, prev_id) -> None:
-        state.write_batch(closed, self.root, "closed", batch_id)
-        self.written = True
+        self.final = prev_id if batch_id == "final" else None
+        if self.final is None:
+            state.write_batch(closed, self.root, "closed", batch_id)
+        else:
+            state.write_batch(closed, self.root, "final", self.final)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every emitted window; empty (string keys) when no batch has run."""
-        if not self.written:
+        if state.last_batch(spark, self.root, "closed") < 0:
             schema = T.StructType(
                 [T.StructField(k, T.StringType()) for k in self.keys]
                 + [T.StructField("_start", T.LongType())]
                 + [T.StructField(m, T.DataType.fromDDL(t)) for m, t in self.measures.items()])
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{self.root}/closed/*")
+        ended = [] if self.final is None else [state.batch_path(self.root, "final", self.final)]
+        return spark.read.parquet(f"{self.root}/closed/*", *ended)
 
 
 class AccumulatedTotals:

@@ -138,3 +138,20 @@ def test_publish_one_client_per_partition(spark, small_dir, tmp_path):
         written += open(f, encoding="utf-8").read().splitlines()
     assert len(written) == rows.count()
     assert any(w.startswith("SET\ttotal_units\t\t") for w in written)
+
+
+def test_stored_numbers_are_cut_or_rounded_once(spark, tmp_path):
+    rows = [("total_units", None, "5.9999"), ("total_amount", None, "1.005"), ("brand_units", "a", "7.9990"),
+            ("brand_amount", "a", "149.9999"), ("gender_units", "男", "5.9999"), ("category_units", "bags", "7.999"),
+            ("user_high_value_amount", "ann", "5000.001"), ("user_high_value_amount", "bob", "5000.004")]
+    spark.createDataFrame(rows, "store_key string, field string, value string").write.parquet(
+        str(tmp_path / "result_store.parquet"))
+
+    def result(job):
+        return [tuple(map(str, r)) for r in job(spark, str(tmp_path)).collect()]
+
+    assert result(store.endpoint_store_totals) == [("5", "1.01")]
+    assert result(store.endpoint_brand_sell) == [("a", "7", "0.01")]
+    assert result(store.endpoint_gender_share) == [("男", "5", "100.00")]
+    assert result(store.endpoint_category_ranking) == [("1", "bags", "7")]
+    assert result(store.endpoint_user_ranking) == [("1", "bob", "5000.00"), ("2", "ann", "5000.00")]

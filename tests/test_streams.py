@@ -238,3 +238,13 @@ def test_running_values_stream_equals_batch(spark, small_dir, tmp_path):
     batch = sequences.running_gender_sums(spark, small_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    streams.feed_stream_dashboard_totals, streams.feed_stream_slot_units, streams.feed_user_branch_spend,
+    streams.stream_minute_windows, streams.stream_slot_windows, streams.stream_running_state,
+    streams.count_windows_per_gender_stream, streams.running_gender_sums_stream])
+def test_restart_without_new_input_returns_the_same_rows(spark, small_dir, tmp_path, job):
+    first = sorted(map(tuple, job(spark, small_dir, root=str(tmp_path)).collect()), key=repr)
+    again = sorted(map(tuple, job(spark, small_dir, root=str(tmp_path)).collect()), key=repr)
+    assert first and first == again
