@@ -129,3 +129,27 @@ def late_row_audit_by_minute(spark: SparkSession, data_dir: str, **kw) -> DataFr
         F.count(F.lit(1)).alias("late_orders"), F.sum("num").cast("bigint").alias("late_units"))
     return agg.select(clock.to_timestamp_ms("_start").alias("window_start"),
                       "late_orders", "late_units")
+
+
+def feed_late_order_repair(spark: SparkSession, data_dir: str, out_path: str | None = None, **kw) -> DataFrame:
+    """Totals per dimension key with the orders that the stream discarded as late, and how much those add.
+
+    ``units`` and ``amount`` count every valid order; without ``late_units`` and ``late_amount``
+    they are what the stream stored. They are written as absolute totals, so a second repair
+    changes nothing. The user dimension holds high-value orders only and has no units.
+    """
+    out = out_path or new_work_dir(spark, "late-repair")
+    valid = valid_feed(spark, data_dir).select(
+        *FEED_ORDER, "event_ms", "num", "amount", "high_value", "gender", "goods_type", "brand", "user_name")
+    valid.write.mode("overwrite").parquet(f"{out}/valid")
+    flagged = feed_late_flags(spark.read.parquet(f"{out}/valid"), **kw)
+    rows = metrics.project_dimensions(flagged, keep=("num", "amount", "high_value", "is_late"))
+    units = F.when(F.col("dimension") != "user", F.col("num"))
+    late = F.col("is_late")
+    (rows.where((F.col("dimension") != "user") | F.col("high_value")).groupBy("dimension", "key")
+     .agg(F.count_if(late).alias("late_orders"),
+          F.sum(F.when(late, units).otherwise(units * 0)).cast("bigint").alias("late_units"),
+          F.sum(F.when(late, F.col("amount")).otherwise(0)).cast(MONEY_SUM).alias("late_amount"),
+          F.sum(units).cast("bigint").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+     .write.mode("overwrite").parquet(f"{out}/totals"))
+    return spark.read.parquet(f"{out}/totals")
