@@ -27,17 +27,6 @@ NUMERIC_KEYS = ["total_units", "total_amount", "gender_units", "gender_amount",
                 "brand_amount", "user_high_value_amount"]
 SLOT_KEY = "slot_gender_units"
 
-# Store hashes written from per-key totals: store key -> (dimension column,
-# measure column).
-HASHES = {
-    "gender_units": ("gender", "units"),
-    "gender_amount": ("gender", "amount"),
-    "category_units": ("goods_type", "units"),
-    "category_amount": ("goods_type", "amount"),
-    "brand_units": ("brand", "units"),
-    "brand_amount": ("brand", "amount"),
-}
-
 
 def read_numbers(store: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(store_key, field, number)``: stored text read as a decimal number.
@@ -160,39 +149,6 @@ def merge_slot_maps(store: DataFrame, delta: DataFrame) -> DataFrame:
     return accumulate(stored, d, ["slot", "gender"], "units")
 
 
-def totals_to_rows(totals: dict[str, DataFrame], user_amount: DataFrame | None,
-                   grand: DataFrame | None) -> DataFrame:
-    """Render absolute totals as store rows ``(store_key, field, value)``.
-
-    ``totals`` maps a dimension column (gender, goods_type, brand) to its
-    per-key totals with ``units`` and ``amount``. Units are integer text,
-    amounts have exactly two decimals; null keys are not written.
-    """
-    parts = []
-    if grand is not None:
-        parts.append(grand.select(F.lit("total_units").alias("store_key"),
-                                  F.lit(None).cast("string").alias("field"),
-                                  F.col("units").cast("string").alias("value")))
-        parts.append(grand.select(F.lit("total_amount").alias("store_key"),
-                                  F.lit(None).cast("string").alias("field"),
-                                  money_text("amount").alias("value")))
-    for store_key, (dim, measure) in HASHES.items():
-        if dim not in totals:
-            continue
-        t = totals[dim].where(F.col(dim).isNotNull())
-        text = F.col(measure).cast("string") if measure == "units" else money_text(measure)
-        parts.append(t.select(F.lit(store_key).alias("store_key"),
-                              F.col(dim).cast("string").alias("field"), text.alias("value")))
-    if user_amount is not None:
-        parts.append(user_amount.where(F.col("user_name").isNotNull()).select(
-            F.lit("user_high_value_amount").alias("store_key"),
-            F.col("user_name").alias("field"), money_text("amount").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def number_text(store_key: Column, number: Column) -> Column:
     """Merged number as store text: integers for unit keys, two decimals otherwise."""
     return F.when(store_key.isin(*UNIT_KEYS), truncated(number).cast("string")) \
@@ -205,12 +161,9 @@ def to_metric_rows(df: DataFrame, key: str, measures: list[str] = ("units", "amo
     Units become plain integer text, amounts decimals with two places and no
     exponent. Either measure can be left out.
     """
-    rows = None
-    for m in measures:
-        text = F.col(m).cast("string") if m == "units" else money_text(m)
-        part = df.select(F.col(key), F.lit(m).alias("measure"), text.alias("value"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    texts = [F.struct(F.lit(m).alias("measure"), (F.col(m).cast("string") if m == "units" else money_text(m)).alias("value"))
+             for m in measures]
+    return df.select(key, F.inline(F.array(*texts)))
 
 
 def slot_label_columns(label: str = "slot") -> list[Column]:
@@ -218,8 +171,8 @@ def slot_label_columns(label: str = "slot") -> list[Column]:
 
 
 __all__ = [
-    "AMOUNT_KEYS", "HASHES", "MONEY_SUM", "NUMERIC_KEYS", "SLOT_KEY", "STORED_NUMBER",
+    "AMOUNT_KEYS", "MONEY_SUM", "NUMERIC_KEYS", "SLOT_KEY", "STORED_NUMBER",
     "UNIT_KEYS", "accumulate", "merge_slot_maps", "newest", "number_text", "read_numbers",
     "replace_latest", "scalar", "slot_documents", "slot_label_columns", "stored_slot_entries",
-    "to_metric_rows", "totals_to_rows",
+    "to_metric_rows",
 ]

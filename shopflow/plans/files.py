@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import clock
 from ..functions.money import MONEY_SUM, money_text
 from ..operators import metrics, sequence
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 from ..sources import files, kafka, messages, tables
 
 
@@ -95,22 +95,18 @@ def file_running_store_values(spark: SparkSession, data_dir: str) -> DataFrame:
     the last line is the total over all lines: ``running_totals`` as
     ``'<units>,<amount>'``, and per gender the order count and the amount.
     """
-    lines = strict_lines(spark, data_dir)
-    grand = lines.agg(F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("units"),
-                      F.coalesce(F.sum("total_price"), F.lit(0)).cast(MONEY_SUM).alias("amount"))
-    running = grand.select(F.lit("running_totals").alias("store_key"),
-                           F.lit(None).cast("string").alias("field"),
-                           F.concat_ws(",", F.col("units").cast("string"),
-                                       money_text("amount")).alias("value"))
-    by_gender = lines.groupBy("gender").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("total_price").cast(MONEY_SUM).alias("amount"))
-    counts = by_gender.select(F.lit("gender_order_count").alias("store_key"),
-                              F.col("gender").alias("field"),
-                              F.col("order_count").cast("string").alias("value"))
-    amounts = by_gender.select(F.lit("gender_amount").alias("store_key"),
-                               F.col("gender").alias("field"), money_text("amount").alias("value"))
-    return running.unionByName(counts).unionByName(amounts)
+    shared_dir(spark)
+    # A few rows, stored so that the lines are read and decoded once.
+    by_gender = strict_lines(spark, data_dir).groupBy("gender").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("num").cast("bigint").alias("units"),
+        F.sum("total_price").cast(MONEY_SUM).alias("amount")).checkpoint()
+    units, amount = F.coalesce(F.sum("units"), F.lit(0)).cast("string"), F.coalesce(F.sum("amount"), F.lit(0))
+    running = by_gender.agg(F.concat_ws(",", units, money_text(amount)).alias("value")).select(
+        F.lit("running_totals").alias("store_key"), F.lit(None).cast("string").alias("field"), "value")
+    texts = {"gender_order_count": F.col("order_count").cast("string"), "gender_amount": money_text("amount")}
+    return running.unionByName(by_gender.select(F.inline(F.array(*[
+        F.struct(F.lit(key).alias("store_key"), F.col("gender").alias("field"), text.alias("value"))
+        for key, text in texts.items()]))))
 
 
 def encode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,41 +197,12 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted(tables.shop_orders(spark, data_dir))
 
 
-def scalar_delta(orders: DataFrame) -> DataFrame:
-    """``(store_key, field, number)`` rows of the grand totals of ``orders``."""
-    g = metrics.grand_totals(orders)
-    return (g.select(F.lit("total_units").alias("store_key"), F.lit(None).cast("string").alias("field"),
-                     F.col("units").cast(STORED_NUMBER).alias("number"))
-            .unionByName(g.select(F.lit("total_amount").alias("store_key"),
-                                  F.lit(None).cast("string").alias("field"),
-                                  F.col("amount").cast(STORED_NUMBER).alias("number"))))
-
-
-def hash_delta(orders: DataFrame) -> DataFrame:
-    """``(store_key, field, number)`` rows of every per-key hash, from one pass.
-
-    Gender, category and brand units and amounts, and high-value spend per
-    user. Null keys are skipped.
-    """
-    dims = {"gender": "gender", "goods_type": "goods_type", "brand": "brand", "user": "user_name"}
-    totals = metrics.dimension_totals(orders, dims).where(F.col("key").isNotNull())
-    unit_key = {"gender": "gender_units", "goods_type": "category_units", "brand": "brand_units"}
-    amount_key = {"gender": "gender_amount", "goods_type": "category_amount",
-                  "brand": "brand_amount", "user": "user_high_value_amount"}
-
-    def key_of(mapping: dict[str, str]):
-        expr = None
-        for dim, name in mapping.items():
-            expr = (F.when(F.col("dimension") == dim, F.lit(name)) if expr is None
-                    else expr.when(F.col("dimension") == dim, F.lit(name)))
-        return expr
-
-    units = totals.where(F.col("dimension") != "user").select(
-        key_of(unit_key).alias("store_key"), F.col("key").alias("field"),
-        F.col("units").cast(STORED_NUMBER).alias("number"))
-    amounts = totals.select(key_of(amount_key).alias("store_key"), F.col("key").alias("field"),
-                            F.col("amount").cast(STORED_NUMBER).alias("number"))
-    return units.unionByName(amounts)
+def total_rows(totals: DataFrame, units_key: str, amount_key: str, field: str | None = None) -> DataFrame:
+    """``(store_key, field, number)`` rows of both measures of ``totals``, which is read once."""
+    name = (F.lit(None) if field is None else F.col(field)).cast("string").alias("field")
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(key).alias("store_key"), name, F.col(measure).cast(STORED_NUMBER).alias("number"))
+        for key, measure in ((units_key, "units"), (amount_key, "amount"))])))
 
 
 def slot_delta(orders: DataFrame) -> DataFrame:
@@ -243,8 +214,8 @@ def accumulate_scalar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New grand totals added to the stored scalar totals."""
     state = kv.read_numbers(_store(spark, data_dir), ["total_units", "total_amount"]) \
         .where(F.col("field").isNull())
-    merged = kv.accumulate(state, scalar_delta(_orders(spark, data_dir)),
-                           ["store_key", "field"], "number")
+    delta = total_rows(metrics.grand_totals(_orders(spark, data_dir)), "total_units", "total_amount")
+    merged = kv.accumulate(state, delta, ["store_key", "field"], "number")
     return merged.select("store_key", F.col("number").cast(STORED_NUMBER).alias("value"))
 
 
@@ -252,7 +223,8 @@ def accumulate_keyed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand totals added into the stored brand hashes (additive upsert)."""
     keys = ["brand_units", "brand_amount"]
     state = kv.read_numbers(_store(spark, data_dir), keys)
-    delta = hash_delta(_orders(spark, data_dir)).where(F.col("store_key").isin(*keys))
+    brands = metrics.key_totals(_orders(spark, data_dir).where("brand is not null"), "brand", order_count=False)
+    delta = total_rows(brands, *keys, field="brand")
     merged = kv.accumulate(state, delta, ["store_key", "field"], "number")
     return merged.select("store_key", "field", F.col("number").cast(STORED_NUMBER).alias("value"))
 
@@ -290,10 +262,8 @@ def replace_keyed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rows(orders: DataFrame) -> DataFrame:
     """Absolute dashboard totals as store text rows (null keys not written)."""
-    by = {k: metrics.key_totals(orders, k, order_count=False)
-          for k in ("gender", "goods_type", "brand")}
-    users = metrics.user_spend(metrics.high_value(orders))
-    return kv.totals_to_rows(by, users, metrics.grand_totals(orders))
+    return grain_deltas(orders)[0].select(
+        "store_key", "field", kv.number_text(F.col("store_key"), F.col("number")).alias("value"))
 
 
 def publish_store_snapshot(spark: SparkSession, data_dir: str,
@@ -324,7 +294,8 @@ def grain_deltas(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     g = panel_grains(orders).checkpoint()
     grain = F.col("grain")
     num = STORED_NUMBER
-    total = g.where(grain == "all")
+    # One row also without orders.
+    total = g.where(grain == "all").agg(F.max("units").alias("units"), F.max("amount").alias("amount"))
     parts = [total.select(F.lit("total_units").alias("store_key"),
                           F.lit(None).cast("string").alias("field"),
                           F.coalesce(F.col("units"), F.lit(0)).cast(num).alias("number")),
