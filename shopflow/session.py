@@ -2,8 +2,8 @@
 
 Jobs that keep state between micro-batches or cut long lineages write their
 tables under the folder named by ``spark.checkpoint.dir``. On a cluster that
-setting points at shared storage that every executor can reach; the library
-never falls back to a machine-local folder on its own.
+setting points at shared storage that every executor can reach, and jobs stop
+without it. Only a local session gets a temporary folder instead.
 """
 
 from __future__ import annotations
