@@ -50,8 +50,7 @@ def file_positions(lines: DataFrame) -> DataFrame:
     """
     names = lines.select("file_name").distinct()
     ranked = names.withColumn("_file_rank", F.dense_rank().over(Window.orderBy("file_name")))
-    # One row per export file (one file per day of orders): small by construction.
-    with_rank = lines.join(F.broadcast(ranked), "file_name")
+    with_rank = lines.join(ranked, "file_name")
     return with_rank.withColumn(
         "_line_pos", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("line_no").cast("long"))
 
@@ -64,7 +63,10 @@ def file_batch_slot_units_by_count(spark: SparkSession, data_dir: str, size: int
     dec = messages.decode_orders(lines, "line", keep=("file_name", "line_no"))
     checked = dec.where(F.when(F.col("decoded") & F.col("num").isNotNull(), F.lit(True))
                         .otherwise(F.raise_error(F.lit("export line is not an order with num"))))
-    return slot_units_by_count(file_positions(checked), "_line_pos", ["_line_pos"], size, **kw)
+    shared_dir(spark)
+    # Stored, so that the ordered scan does not decode the lines again.
+    stored = checked.select("file_name", "line_no", "gender", "num", "order_time").checkpoint()
+    return slot_units_by_count(file_positions(stored), "_line_pos", ["_line_pos"], size, **kw)
 
 
 def slot_units_by_count(df: DataFrame, position: str, order: list[str], size: int = 100,
@@ -73,14 +75,13 @@ def slot_units_by_count(df: DataFrame, position: str, order: list[str], size: in
 
     A block is complete when the gender has at least ``block_no * size``
     rows, so the filter needs only each gender's row count: a one-row-per-
-    gender aggregate with partial sums, broadcast to the numbered rows (the
-    gender domain is a handful of values). The ordered scan runs once.
+    gender aggregate with partial sums. The ordered scan runs once.
     """
     blocks = sequence.count_blocks(df, "gender", order, F.col(position), size, **kw)
     per_gender = df.groupBy(F.col("gender").alias("_g")).agg(
         F.count(F.lit(1)).alias("_rows"))
     full = (F.col("block_no") * F.lit(size)) <= F.col("_rows")
-    kept = blocks.join(F.broadcast(per_gender), blocks["gender"].eqNullSafe(F.col("_g")), "inner") \
+    kept = blocks.join(per_gender, blocks["gender"].eqNullSafe(F.col("_g")), "inner") \
         .where(full)
     label = clock.order_time_slot("order_time")
     return (kept.where(label.isNotNull())
