@@ -1,42 +1,42 @@
 """Repeated lines and passages: the earliest occurrence stays, the rest go.
 
-A text is cut into units: its lines, and blocks of ``BLOCK`` words, so that a passage set
-into the middle of a line is found too. Which blocks count depends on their content alone:
-those with the smallest hash of ``REACH`` in a row. Equal passages of
-``BLOCK + REACH - 1`` words or more therefore always share one. Units are compared by
-digest over all documents.
+Every line is compared with all other lines. A passage may also be set into the middle
+of a line, so blocks of ``BLOCK`` words are compared too. Which blocks count depends on
+their content alone: those with the smallest hash of ``REACH`` in a row. Equal passages of
+``BLOCK + REACH - 1`` words or more therefore always share one.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.words import hash_words, run_hashes, split_words
+from shopflow.llm.words import hash_words, run_hashes, span_hashes, split_words
 from shopflow.session import new_work_dir
 
 BLOCK, REACH = 25, 26
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def text_units(text: str | None, least: int = BLOCK) -> list[tuple[int, int, int, int]]:
-    """Units of a text: first word, end (exclusive) and two digests of the words between.
+def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
+    """Lines and chosen blocks of a text: first words, ends (exclusive) and two digests of each.
 
-    A-Z and a-z, and any white space, count as equal. Lines of fewer than ``least`` words
-    are no units.
+    A-Z and a-z, and any white space, count as equal. Lines of fewer than ``least`` words,
+    and empty ones, are no units.
     """
-    hashes = hash_words(split_words(text))
-    if len(hashes) < min(least, BLOCK):
-        return []
-    ends = np.cumsum([len(split_words(line)) for line in text.split("\n")]).tolist()
-    out = [(a, b, int(run_hashes(hashes[a:b], b - a)[0]), int(hashes[a]) >> 33)
-           for a, b in zip([0, *ends], ends, strict=False) if b - a >= least]
-    blocks = run_hashes(hashes, BLOCK)
-    return out + [(int(i), int(i) + BLOCK, int(blocks[i]), int(hashes[i]) >> 33) for i in _blocks(blocks)]
+    lines = [split_words(line) for line in (text or "").split("\n")]
+    hashes = hash_words(list(chain.from_iterable(lines)))
+    sizes = np.array([len(line) for line in lines])
+    ends = np.cumsum(sizes)[sizes >= max(1, least)]
+    blocks = _blocks(run_hashes(hashes, BLOCK))
+    starts = np.concatenate((ends - sizes[sizes >= max(1, least)], blocks))
+    ends = np.concatenate((ends, blocks + BLOCK))
+    return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33
 
 
 def _blocks(hashes: np.ndarray) -> np.ndarray:
@@ -58,22 +58,20 @@ def _merge(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, least: int = BLOCK) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     """Documents that repeat earlier text, without what they repeat.
 
     ``docs`` has ``doc_id`` and ``text``. Occurrences rank by ``doc_id`` (null last), then
     by place in the text; rows equal in id and text count as one. Returns ``doc_id``, ``text`` without the repeated spans,
     and ``removed``: start, end (code points of the original text, end exclusive) and
-    ``first_doc_id``, where the text stays. A document that is a whole copy is left with
-    its short lines. Documents that repeat nothing, and null texts, have no row. ``least``
-    is the number of words from which on a line counts.
+    ``first_doc_id``, where the text stays. Documents that repeat nothing, and null texts,
+    have no row. ``least`` is the number of words from which on a line counts.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
 
-    @F.pandas_udf("array<struct<start:int,end:int,a:long,b:int>>")
-    def units(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("start", "end", "a", "b"), u, strict=True)) for u in text_units(t, least)]
-                          for t in texts], dtype=object)
+    @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>")
+    def units(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b"])
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -92,14 +90,19 @@ def remove_repeats(docs: DataFrame, least: int = BLOCK) -> DataFrame:
 
     # Texts are found again by id and hash, so that different texts of one id stay apart.
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
-    (rows.select("doc", "mark", F.explode(units("text")).alias("u"))
+    (rows.select("doc", "mark", units("text").alias("u"))
+     .select("doc", "mark", F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end")).alias("u"))
      .select("u.a", "u.b", "doc", "mark", "u.start", "u.end").write.parquet(path))
     found = spark.read.parquet(path)
     place = F.struct("doc", "mark", "start")
+    # What overlaps its own first occurrence, as in a text that goes round, goes from the end of that on.
+    own = (F.col("first.doc") == F.col("doc")) & (F.col("first.mark") == F.col("mark"))
+    start = F.when(own, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
+    again = F.when(place > F.col("first"), F.struct(start.alias("start"), "end", F.col("first.doc").alias("first")))
     twice = found.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
     shared = found.join(twice, ["a", "b"], "left_semi")
     firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"))
-    again = (shared.join(firsts, ["a", "b"]).where(place > F.col("first")).groupBy("doc", "mark")
-             .agg(F.collect_set(F.struct("start", "end", F.col("first.doc").alias("first"))).alias("spans")))
-    return (rows.join(again, ["doc", "mark"]).select("doc_id", cut("text", "spans").alias("cut"))
+    spans = (shared.join(firsts, ["a", "b"]).where(place > F.col("first")).groupBy("doc", "mark")
+             .agg(F.collect_set(again).alias("spans")))
+    return (rows.join(spans, ["doc", "mark"]).select("doc_id", cut("text", "spans").alias("cut"))
             .select("doc_id", "cut.*"))

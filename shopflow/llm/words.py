@@ -34,6 +34,20 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_words.__getitem__, words), dtype=np.int64, count=len(words))
 
 
+def _sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of a polynomial in the words' hashes, and what undoes its power at each word."""
+    up, down = (np.full(len(hashes), x, dtype=np.uint64) for x in (_BASE, _INVERSE))
+    up[:1] = down[:1] = 1
+    up, down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes.view(np.uint64) * up, dtype=np.uint64))), down
+
+
+def _mixed(runs: np.ndarray) -> np.ndarray:
+    runs ^= runs >> np.uint64(31)
+    runs *= _MIX
+    return (runs ^ (runs >> np.uint64(29))).view(np.int64)
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One signed 64-bit hash for every run of ``size`` words in a row; none if there are fewer.
 
@@ -43,11 +57,11 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes)
     if n < size:
         return np.array([], dtype=np.int64)
-    up, down = (np.full(n, x, dtype=np.uint64) for x in (_BASE, _INVERSE))
-    up[0] = down[0] = 1
-    up, down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes.view(np.uint64) * up, dtype=np.uint64)))
-    runs = (sums[size:] - sums[:-size]) * down[:n - size + 1]
-    runs ^= runs >> np.uint64(31)
-    runs *= _MIX
-    return (runs ^ (runs >> np.uint64(29))).view(np.int64)
+    sums, down = _sums(hashes)
+    return _mixed((sums[size:] - sums[:-size]) * down[:n - size + 1])
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs from ``starts`` to ``ends`` (exclusive), none empty, as in ``run_hashes``."""
+    sums, down = _sums(hashes)
+    return _mixed((sums[ends] - sums[starts]) * down[starts])

@@ -114,6 +114,12 @@ def test_earliest_passage_stays(spark):
     assert rows[1]["text"] == texts[1][:cut["start"]] + texts[1][cut["end"]:]
 
 
+def test_short_lines_go(spark):
+    texts = ["Home\nfirst text", "new\n home \nlast"]
+    (row,) = repeats.remove_repeats(docs_of(spark, texts)).collect()
+    assert (row["doc_id"], row["text"]) == (1, "new\n  \nlast")
+
+
 def test_stated_rules_and_mined_ones(spark):
     rules = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow")]
     urls = ["http://A.com/x?q#f", "http://b.example.com/en/1", "http://www.example.com/en/1", "http://notexample.com/en/",
