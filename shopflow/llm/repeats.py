@@ -3,7 +3,9 @@
 Every line is compared with all other lines. A passage may also be set into the middle
 of a line, so blocks of ``BLOCK`` words are compared too. Which blocks count depends on
 their content alone: those with the smallest hash of ``REACH`` in a row. Equal passages of
-``BLOCK + REACH - 1`` words or more therefore always share one.
+``BLOCK + REACH - 1`` words or more therefore always share one, at most ``REACH - 1`` words
+from either end. Around shared blocks every run of ``BLOCK`` words is then compared, so
+that such a passage goes from its first word to its last.
 """
 
 from __future__ import annotations
@@ -39,6 +41,28 @@ def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
     return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33
 
 
+def edge_runs(text: str, blocks: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of ``BLOCK`` words near ``blocks``: first words, two digests, and whether to look them up.
+
+    ``blocks`` are first words of blocks that other places share, ``gone`` of those among
+    them that repeat an earlier place. A run is looked up when it is near one of these and
+    holds a word that none of them covers.
+    """
+    hashes = hash_words(split_words(text))
+    runs = run_hashes(hashes, BLOCK)
+
+    def near(starts: np.ndarray, before: int, after: int, size: int) -> np.ndarray:
+        change = np.zeros(size + 1, dtype=np.int64)
+        np.add.at(change, np.maximum(starts - before, 0), 1)
+        np.add.at(change, np.minimum(starts + after, size), -1)
+        return np.cumsum(change[:-1]) > 0
+
+    starts = np.flatnonzero(near(blocks, REACH - 1, REACH, len(runs)))
+    left = np.concatenate(([0], np.cumsum(~near(gone, 0, BLOCK, len(hashes)))))
+    asked = near(gone, REACH - 1, REACH, len(runs))[starts] & (left[starts + BLOCK] > left[starts])
+    return starts, runs[starts], hashes[starts] >> 33, asked
+
+
 def _blocks(hashes: np.ndarray) -> np.ndarray:
     """Positions of the smallest hash of every ``REACH`` in a row (of all, if fewer)."""
     if len(hashes) <= REACH:
@@ -73,6 +97,11 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     def units(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b"])
 
+    @F.pandas_udf("start array<int>, a array<long>, b array<int>, asked array<boolean>")
+    def runs(texts: pd.Series, blocks: pd.Series, gone: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([edge_runs(t, np.asarray(s, dtype=np.int64), np.asarray(g, dtype=np.int64))
+                             for t, s, g in zip(texts, blocks, gone, strict=True)], columns=["start", "a", "b", "asked"])
+
     @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
@@ -92,8 +121,8 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
     (rows.select("doc", "mark", units("text").alias("u"))
      .select("doc", "mark", F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end")).alias("u"))
-     .select("u.a", "u.b", "doc", "mark", "u.start", "u.end").write.parquet(path))
-    found = spark.read.parquet(path)
+     .select("u.a", "u.b", "doc", "mark", "u.start", "u.end").write.parquet(f"{path}/units"))
+    found = spark.read.parquet(f"{path}/units")
     place = F.struct("doc", "mark", "start")
     # What overlaps its own first occurrence, as in a text that goes round, goes from the end of that on.
     own = (F.col("first.doc") == F.col("doc")) & (F.col("first.mark") == F.col("mark"))
@@ -102,7 +131,19 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     twice = found.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
     shared = found.join(twice, ["a", "b"], "left_semi")
     firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"))
-    spans = (shared.join(firsts, ["a", "b"]).where(place > F.col("first")).groupBy("doc", "mark")
-             .agg(F.collect_set(again).alias("spans")))
+    block = F.when(F.col("end") - F.col("start") == BLOCK, F.col("start"))
+    (shared.join(firsts, ["a", "b"]).groupBy("doc", "mark")
+     .agg(F.collect_set(again).alias("spans"), F.collect_set(block).alias("blocks"),
+          F.collect_set(F.when(place > F.col("first"), block)).alias("gone")).write.parquet(f"{path}/shared"))
+    known = spark.read.parquet(f"{path}/shared")
+    (rows.join(known.where(F.size("blocks") > 0), ["doc", "mark"]).select("doc", "mark", runs("text", "blocks", "gone").alias("r"))
+     .select("doc", "mark", F.explode(F.arrays_zip("r.a", "r.b", "r.start", "r.asked")).alias("r"))
+     .select("r.a", "r.b", "doc", "mark", "r.start", "r.asked").write.parquet(f"{path}/runs"))
+    near = spark.read.parquet(f"{path}/runs")
+    edges = (near.where("asked").withColumn("end", F.col("start") + BLOCK)
+             .join(near.groupBy("a", "b").agg(F.min(place).alias("first")), ["a", "b"])
+             .groupBy("doc", "mark").agg(F.collect_set(again).alias("spans")))
+    spans = (known.select("doc", "mark", "spans").union(edges).where(F.size("spans") > 0)
+             .groupBy("doc", "mark").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return (rows.join(spans, ["doc", "mark"]).select("doc_id", cut("text", "spans").alias("cut"))
             .select("doc_id", "cut.*"))

@@ -110,14 +110,24 @@ def test_earliest_passage_stays(spark):
     assert set(rows) == {1, 2}
     assert rows[2]["text"] == "short\n\nlast" and rows[2]["removed"][0]["first_doc_id"] == 0
     (cut,) = rows[1]["removed"]
-    assert texts[1][cut["start"]:cut["end"]] in shared and cut["end"] - cut["start"] > len(shared) // 3
+    assert texts[1][cut["start"]:cut["end"]] == shared
     assert rows[1]["text"] == texts[1][:cut["start"]] + texts[1][cut["end"]:]
 
 
-def test_short_lines_go(spark):
-    texts = ["Home\nfirst text", "new\n home \nlast"]
-    (row,) = repeats.remove_repeats(docs_of(spark, texts)).collect()
-    assert (row["doc_id"], row["text"]) == (1, "new\n  \nlast")
+def test_short_lines_and_whole_passages_go(spark):
+    rng = random.Random(9)
+    passages = [" ".join(words(rng, n)) for n in (50, 75, 140)]
+    # The passage's first part stands alone earlier on, so its blocks have different first places.
+    texts = [" ".join([*words(rng, 30), *passages[2].split()[30:75], *words(rng, 30)]), f"Home\n{' '.join(words(rng, 30))}"]
+    texts += [" ".join([*words(rng, 40), p, *words(rng, 40)]) for p in passages]
+    sides = [(" ".join(words(rng, 35)), " ".join(words(rng, 35))) for _ in passages]
+    texts += [f"{a} {p} {b}" for (a, b), p in zip(sides, passages, strict=True)]
+    texts += ["new\n home \nlast", " ".join(["round"] * 90)]
+    rows = {r["doc_id"]: r for r in repeats.remove_repeats(docs_of(spark, texts)).collect()}
+    for i, (a, b) in enumerate(sides, 5):
+        assert rows[i]["text"] == f"{a}  {b}"
+    assert rows[8]["text"] == "new\n  \nlast"
+    assert rows[9]["text"].split() == ["round"] * repeats.BLOCK
 
 
 def test_stated_rules_and_mined_ones(spark):
