@@ -32,12 +32,13 @@ def _pairs(words: list[str]) -> set[tuple[str, ...]]:
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """Words of an item's question and of its answer.
 
-    The answer is what follows the last question mark or, without one, the last third.
+    The answer is what follows the word with the last question mark or, without one, the
+    last third. Words stay as they stand in a passage, with their punctuation.
     """
-    asked, _, told = text.rpartition("?")
-    if asked.split() and told.split():
-        return asked.lower().split(), told.lower().split()
     words = text.lower().split()
+    asked = max((n for n, w in enumerate(words, 1) if "?" in w), default=0)
+    if asked < len(words) and "".join(words[:asked]).strip("?"):
+        return words[:asked], words[asked:]
     cut = len(words) - len(words) // 3
     return words[:cut], words[cut:]
 

@@ -88,6 +88,15 @@ def test_leaks_are_found_and_clean_text_is_not(spark):
     assert benchmarks.find_leaks(docs_of(spark, texts), table.limit(0)).count() == 0
 
 
+def test_items_with_short_questions_are_found(spark):
+    rng = random.Random(10)
+    items = [f"{asked} {' '.join(words(rng, 12))}" for asked in ("Who won?", "Why?", "Where is it?", "Who won ?")]
+    texts = [" ".join([*words(rng, 50), item, *words(rng, 50)]) for item in items]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmarks.find_leaks(docs_of(spark, texts), table).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(4)]
+
+
 def test_index_search_matches_scoring_every_item():
     rng = random.Random(4)
     items = [(i, " ".join(words(rng, 15, 60))) for i in range(400)]
