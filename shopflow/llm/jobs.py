@@ -18,8 +18,9 @@ from shopflow.sources.tables import read_table
 URL_RULES = [Rule("com", "/", ALLOW), Rule("example.com", "/en/", BLOCK), Rule("www.example.com", "/en/", ALLOW),
              Rule("net", "/es/", BLOCK), Rule("net", "/fr/", BLOCK)]
 
-# Wanted tokens per domain, as multiples of what the corpus has. Toxic text goes.
-DOMAIN_TARGETS = {"toxic": 0.0}
+# Wanted tokens per domain, as multiples of what the corpus has. Toxic text goes, and prose
+# gains on junk by being read more often, so that no clean text is lost.
+DOMAIN_TARGETS = {"prose": 1.5, "junk": 1.0, "toxic": 0.0}
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,11 @@ def domain_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(docs.select("doc_id", "text"), model, DOMAIN_TARGETS, keep=["doc_id"])
 
 
+def domain_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that each domain has, should have and is expected to have at the fitted rates."""
+    return mixing.token_report(domain_mix_rates(spark, data_dir), DOMAIN_TARGETS)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document among eight shards, and with a ninth."""
     return (shards.assign_shards(_documents(spark, data_dir), shards=8)

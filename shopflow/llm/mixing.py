@@ -158,6 +158,18 @@ def mix(docs: DataFrame, model: DomainModel, targets: dict[str, float],
     return scored.withColumn("rate", fit_rates(scored, targets, **limits))
 
 
+def token_report(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """One row for each domain: ``domain`` and its tokens as they are (``has``), as ``wanted``
+    by ``targets``, and as ``expected`` at the rates of ``mixed``."""
+    multiple = F.lit(1.0)
+    for domain, target in targets.items():
+        multiple = F.when(F.col("domain") == domain, float(target)).otherwise(multiple)
+    tokens = F.col("tokens") * F.col("p")
+    return (mixed.select("tokens", "rate", F.explode("domains").alias("domain", "p")).groupBy("domain")
+            .agg(F.sum(tokens).alias("has"), F.sum(tokens * F.col("rate")).alias("expected"))
+            .select("domain", "has", (F.col("has") * multiple).alias("wanted"), "expected"))
+
+
 def repeat_by_rate(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """Each row as often as its ``rate`` says; ``tokens``, ``domains`` and ``rate`` are dropped.
 

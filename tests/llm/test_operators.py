@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.llm import (benchmarks, graphs, jaccard, languages, mixing, privacy, repeats,
+from shopflow.llm import (benchmarks, graphs, jaccard, jobs, languages, mixing, privacy, repeats,
                           url_rules, vectors)
 from shopflow.llm.url_rules import Rule
 
@@ -186,6 +186,20 @@ def test_rates_meet_their_targets(spark):
         mixing.fit_domains(docs.limit(0))
 
 
+def test_mixing_job_moves_the_shares_of_domains(spark, tmp_path):
+    rng = random.Random(11)
+    kinds = {"fine": (1, 0), "junky": (0, 0), "awful": (1, 1)}
+    marks = [m for m in kinds for _ in range(100)]
+    spark.createDataFrame([(i, " ".join([*words(rng, 30), m, m])) for i, m in enumerate(marks)],
+                          "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, *kinds[m]) for i, m in enumerate(marks)],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = {r["domain"]: r for r in jobs.domain_mix_report(spark, str(tmp_path)).collect()}
+    total = sum(r["has"] for r in rows.values())
+    assert all(abs(r["expected"] - r["wanted"]) < 0.03 * total for r in rows.values())
+    assert rows["prose"]["expected"] > 1.3 * rows["junk"]["expected"] > 20 * rows["toxic"]["expected"]
+
+
 def test_personal_data_and_what_discloses_it(spark):
     # All addresses and numbers are made up for the test.
     found = privacy.personal_data("é a@b@c.de x.y@mail.example.org 1.2.3.4 999.1.1.1 x 4111 1111-1111 1111 +49 (30) 1234567 +1 2")
