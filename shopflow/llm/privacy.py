@@ -4,7 +4,7 @@ Mail addresses, IP addresses, card numbers and phone numbers are found by format
 name, an account or a place beside them may reveal the same person. The corpus tells
 which: a term discloses an entity when knowing the term leaves little doubt about the
 entity, measured as pointwise mutual information over the entity's own information.
-Terms beyond the limit are removed or generalised wherever they stand beside the entity.
+Terms beyond the limit are removed wherever they stand in a text that holds the entity.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,9 +69,9 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]], reach: int) -> list[dict]:
-    """Terms within ``reach`` words of each entity, outside all entities."""
-    out, taken = [], []
+def _outside(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch of text is clear of all ``spans``."""
+    taken: list[list[int]] = []
     for _, start, end in sorted(spans, key=lambda s: s[1]):
         if taken and start < taken[-1][1]:
             taken[-1][1] = max(end, taken[-1][1])
@@ -81,6 +82,24 @@ def _neighbours(text: str, spans: list[tuple[str, int, int]], reach: int) -> lis
         last = bisect_left(taken, end, key=lambda t: t[0])
         return last == 0 or taken[last - 1][1] <= start
 
+    return free
+
+
+def _occurrences(text: str, spans: list[tuple[str, int, int]], terms: set[str]) -> list[tuple[str, int, int]]:
+    """Every place of ``terms`` in a text, outside ``spans``."""
+    out, free = [], _outside(spans)
+    for m in _WORD.finditer(text):
+        bare = m[0].strip(string.punctuation)
+        if bare.lower() in terms:
+            start = m.start() + m[0].find(bare)
+            if free(start, start + len(bare)):
+                out.append((TERM, start, start + len(bare)))
+    return out
+
+
+def _neighbours(text: str, spans: list[tuple[str, int, int]], reach: int) -> list[dict]:
+    """Terms within ``reach`` words of each entity, outside all entities."""
+    out, free = [], _outside(spans)
     for kind, start, end in spans:
         before, after = text[max(0, start - 40 * reach):start], text[end:end + 40 * reach]
         near = [m for m in _WORD.finditer(before)][-reach:]
@@ -91,7 +110,7 @@ def _neighbours(text: str, spans: list[tuple[str, int, int]], reach: int) -> lis
             bare = word.strip(string.punctuation)
             at += word.find(bare)
             if bare and free(at, at + len(bare)):
-                out.append({"entity": entity, "term": bare.lower(), "start": at, "end": at + len(bare)})
+                out.append({"entity": entity, "term": bare.lower()})
     return out
 
 
@@ -100,14 +119,16 @@ def find_personal_data(docs: DataFrame, limit: float = 0.8, least: int = 3, reac
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``formats`` (spans of the known
     formats) and ``terms`` (spans of disclosing terms), both as structs of kind, start and
-    end. A term within ``reach`` words of an entity discloses it when it stands there in at
-    least ``least`` different surroundings, so that copies of one text do not count, and its
+    end. A term discloses an entity when it stands within ``reach`` words of it in at least
+    ``least`` different surroundings, so that copies of one text do not count, and its
     mutual information with the entity is at least ``limit`` times the entity's own. Counts
-    are of documents, over the whole table. Every row has a result; null texts hold nothing.
+    are of documents that hold both anywhere, over the whole table. A disclosing term is
+    marked at every place in every document that holds the entity. Every row has a result;
+    null texts hold nothing.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "privacy")
 
-    @F.pandas_udf(f"formats array<{_SPAN}>, near array<struct<entity:string,term:string,start:int,end:int>>")
+    @F.pandas_udf(f"formats array<{_SPAN}>, near array<struct<entity:string,term:string>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -116,28 +137,42 @@ def find_personal_data(docs: DataFrame, limit: float = 0.8, least: int = 3, reac
                          _neighbours(text, spans, reach) if spans else []))
         return pd.DataFrame(rows, columns=["formats", "near"])
 
-    (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scan("text").alias("s"))
-     .select("doc_id", "row", "s.*").write.parquet(f"{path}/found"))
+    @F.pandas_udf(f"array<{_SPAN}>")
+    def places(texts: pd.Series, formats: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in _occurrences(
+            text, [(f["kind"], f["start"], f["end"]) for f in spans], set(found))]
+            for text, spans, found in zip(texts, formats, terms, strict=True)], dtype=object)
+
+    # Texts that hold an entity are kept beside it, to find terms further away.
+    (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), scan("text").alias("s"))
+     .select("doc_id", "row", "s.*", F.when(F.size("s.formats") > 0, F.col("text")).alias("text")).write.parquet(f"{path}/found"))
     rows = spark.read.parquet(f"{path}/found")
     beside = rows.select("row", F.explode("near").alias("n"), F.xxhash64(F.transform("near", lambda n: n["term"])).alias("around"))
     beside = beside.select("row", "around", "n.*")
-    (beside.groupBy("entity", "term")
-     .agg(F.countDistinct("row").alias("both"), F.countDistinct("around").alias("places"))
+    (beside.groupBy("entity", "term").agg(F.countDistinct("around").alias("places"))
      .where(F.col("places") >= least).write.parquet(f"{path}/candidates"))
     # Stored, the candidates have a known size: while they are few, the words of the corpus
     # are matched where they are read, without a shuffle.
-    both = spark.read.parquet(f"{path}/candidates")
-    entities = beside.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
+    near = spark.read.parquet(f"{path}/candidates").select("entity", "term")
+    entity = F.transform("formats", lambda s: F.concat(
+        s["kind"], F.lit(":"), F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))))
+    holders = rows.where("text is not null").select("row", F.explode(F.array_distinct(entity)).alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s\p{Punct}]+(?:\p{Punct}+[^\s\p{Punct}]+)*"), F.lit(0))))
-    terms = (docs.select(words.alias("term")).join(both.select("term").distinct(), "term", "left_semi")
+    terms = (docs.select(words.alias("term")).join(near.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.count("*").alias("with_term")))
+    there = (rows.where("text is not null").select("row", words.alias("term"))
+             .join(near.select("term").distinct(), "term", "left_semi"))
+    together = holders.join(near, "entity").join(there, ["row", "term"])
+    both = together.groupBy("entity", "term").agg(F.count("*").alias("both"))
     total = F.lit(float(rows.count()))
     known = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     disclosing = (both.join(entities, "entity").join(terms, "term")
                   .where((F.col("with_entity") < total) & (known >= limit * F.log(total / F.col("with_entity"))))
                   .select("entity", "term"))
-    spans = (beside.join(disclosing, ["entity", "term"]).groupBy("row")
-             .agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms")))
+    marked = together.join(disclosing, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("found"))
+    spans = (rows.select("row", "text", "formats").join(marked, "row")
+             .select("row", places("text", "formats", "found").alias("terms")))
     return (rows.select("doc_id", "row", "formats").join(spans, "row", "left")
             .select("doc_id", "formats", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")).alias("terms")))
 

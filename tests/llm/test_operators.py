@@ -215,3 +215,13 @@ def test_personal_data_and_what_discloses_it(spark):
         clean = privacy.sanitise(text, *([tuple(s) for s in rows[i][c]] for c in ("formats", "terms")))
         assert "Zoltan" not in clean and "[email]" in clean and "@" not in clean
     assert all(not r["terms"] for i, r in rows.items() if i >= 6)
+
+
+def test_disclosing_terms_are_marked_far_from_the_entity(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(12)
+    texts = [" ".join([*words(rng, 8), "Zoltan", "zk@mail.example.org", *words(rng, 40), "(zoltan)", *words(rng, 3)]) for _ in range(5)]
+    texts += [" ".join(["Zoltan,", *words(rng, 60), "zk@mail.example.org"])] + [" ".join(words(rng, 30)) for _ in range(60)]
+    rows = {r["doc_id"]: r for r in privacy.find_personal_data(docs_of(spark, texts)).collect()}
+    found = [[texts[i][s["start"]:s["end"]] for s in rows[i]["terms"]] for i in range(len(texts))]
+    assert found == [["Zoltan", "zoltan"]] * 5 + [["Zoltan"]] + [[]] * 60
