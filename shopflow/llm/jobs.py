@@ -33,9 +33,15 @@ def _held_out() -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, learned from those that are not held out."""
+    """Language of every document, learned from those that are not held out.
+
+    Where these name no language, every document's is unknown.
+    """
     docs = _documents(spark, data_dir)
-    model = languages.train(docs.where(~_held_out()))
+    known = docs.where(~_held_out())
+    if known.where("text is not null and lang is not null").isEmpty():
+        return docs.select("doc_id", _held_out().alias("held_out"), F.lit(languages.UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    model = languages.train(known)
     return languages.identify_languages(docs.select("doc_id", _held_out().alias("held_out"), "text"), model).drop("text")
 
 
@@ -56,9 +62,13 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def domain_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to read each document so that every domain meets its target."""
+    """How often to read each document so that every domain meets its target.
+
+    Without labels there are no domains, and every document is read once.
+    """
     docs = _documents(spark, data_dir)
-    model = mixing.fit_domains(labelled_domains(docs, read_table(spark, data_dir, "labels")))
+    labelled = labelled_domains(docs, read_table(spark, data_dir, "labels"))
+    model = mixing.NO_DOMAINS if labelled.where("text is not null").isEmpty() else mixing.fit_domains(labelled)
     return mixing.mix(docs.select("doc_id", "text"), model, DOMAIN_TARGETS, keep=["doc_id"])
 
 

@@ -38,10 +38,14 @@ class DomainModel:
         words = text.lower().split() if text else []
         found = np.fromiter(map(self.words.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         score = self.base + self.weights[np.unique(found[found >= 0])].sum(axis=0)
-        odds = np.exp(score - score.max())
+        odds = np.exp(score - score.max(initial=-np.inf))
         return len(words), odds / odds.sum()
 
 
+# For a corpus without labels: every text belongs to no domain.
+NO_DOMAINS = DomainModel([], {}, np.zeros((0, 0)), np.zeros(0))
+
+
 @F.pandas_udf(LongType())
 def _least_shingle(texts: pd.Series) -> pd.Series:
     """Smallest hash of three words in a row, which near copies mostly share."""
@@ -100,7 +104,7 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
         return pd.DataFrame([shared.value.posterior(t) for t in texts], columns=["tokens", "p"])
 
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("tokens", "domains")]
-    names = F.array(*[F.lit(d) for d in model.domains])
+    names = F.array(*[F.lit(d) for d in model.domains]).cast("array<string>")
     return (docs.select(F.struct("*").alias("doc"), score("text").alias("s"))
             .select(*kept, F.col("s.tokens").alias("tokens"), F.map_from_arrays(names, F.col("s.p")).alias("domains")))
 
@@ -110,7 +114,7 @@ def fit_rates(scored: DataFrame, targets: dict[str, float], tolerance: float = 0
 
     ``scored`` has ``tokens`` and ``domains`` and should be a stored table, since every step
     reads it. ``targets`` gives the wanted tokens of each domain as a multiple of what it
-    has; a domain not named keeps what it has. All rates start at 1. A step moves a rate by
+    has; a domain not named keeps what it has, and the target of one without documents is met. All rates start at 1. A step moves a rate by
     the document's probabilities times the gaps, weighted by the inverse of the domains'
     shared tokens, and cuts it off at 0. It ends when every gap is within ``tolerance`` of
     all tokens; if the targets cannot all be met, when a step narrows the widest gap by less
@@ -118,8 +122,6 @@ def fit_rates(scored: DataFrame, targets: dict[str, float], tolerance: float = 0
     """
     first = scored.select(F.explode(F.map_keys("domains")).alias("d")).distinct().orderBy("d").collect()
     domains = [r["d"] for r in first]
-    if unknown := set(targets) - set(domains) if domains else set():
-        raise ValueError(f"no such domains: {sorted(unknown)}")
     p = [F.element_at("domains", F.lit(d)) for d in domains]
 
     def sums(*terms: Column) -> np.ndarray:

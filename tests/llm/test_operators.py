@@ -200,6 +200,20 @@ def test_mixing_job_moves_the_shares_of_domains(spark, tmp_path):
     assert rows["prose"]["expected"] > 1.3 * rows["junk"]["expected"] > 20 * rows["toxic"]["expected"]
 
 
+def test_jobs_on_clean_unlabelled_and_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"fine text {i}", None) for i in range(20)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    for name, texts, marks in (("clean", docs, labels), ("unlabelled", docs, labels.limit(0)), ("empty", docs.limit(0), labels)):
+        texts.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        marks.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    rates = {n: [round(r["rate"], 6) for r in jobs.domain_mix_rates(spark, f"{tmp_path}/{n}").collect()]
+             for n in ("clean", "unlabelled", "empty")}
+    assert rates == {"clean": [jobs.DOMAIN_TARGETS["prose"]] * 20, "unlabelled": [1.0] * 20, "empty": []}
+    found = jobs.document_languages(spark, f"{tmp_path}/unlabelled").collect()
+    assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * 20
+    assert jobs.document_languages(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_personal_data_and_what_discloses_it(spark):
     # All addresses and numbers are made up for the test.
     found = privacy.personal_data("é a@b@c.de x.y@mail.example.org 1.2.3.4 999.1.1.1 x 4111 1111-1111 1111 +49 (30) 1234567 +1 2")
