@@ -52,7 +52,7 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     if labelled.where("text is not null").isEmpty():
         return docs
     mixed = mixing.mix(docs, mixing.fit_domains(labelled), jobs.DOMAIN_TARGETS)
-    return mixing.repeat_by_rate(mixed).select(*docs.columns)
+    return mixing.repeat_by_rate(mixed, targets=jobs.DOMAIN_TARGETS).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

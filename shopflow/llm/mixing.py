@@ -172,15 +172,18 @@ def token_report(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
             .select("domain", "has", (F.col("has") * multiple).alias("wanted"), "expected"))
 
 
-def repeat_by_rate(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+def repeat_by_rate(mixed: DataFrame, key: str = "doc_id", targets: dict[str, float] | None = None) -> DataFrame:
     """Each row as often as its ``rate`` says; ``tokens``, ``domains`` and ``rate`` are dropped.
 
     Rates of 1 or more are rounded up or down by a hash of the key, so that their expected
-    count is the rate. Below 1, a row stays once from a half on, and goes otherwise.
+    count is the rate. Below 1, a row stays once from a half on, and goes otherwise; but rows
+    mostly of domains with ``targets`` between 0 and 1 are drawn by the hash, to thin these out.
     """
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     rate = F.col("rate")
-    copies = F.when(rate < 1, F.round(rate)).otherwise(F.floor(rate + draw)).cast("int")
+    thinned = sum((F.coalesce(F.element_at("domains", F.lit(d)), F.lit(0.0))
+                   for d, target in (targets or {}).items() if 0 < target < 1), start=F.lit(0.0))
+    copies = F.when((rate < 1) & (thinned < 0.5), F.round(rate)).otherwise(F.floor(rate + draw)).cast("int")
     kept = [c for c in mixed.columns if c not in ("tokens", "domains", "rate")]
     return (mixed.where(copies > 0).select(*kept, F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"))
             .select(*kept))

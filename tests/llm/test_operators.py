@@ -186,6 +186,13 @@ def test_rates_meet_their_targets(spark):
         mixing.fit_domains(docs.limit(0))
 
 
+def test_domains_are_thinned_to_targets_between_0_and_1(spark):
+    rows = [(i, 10, {"a": float(i % 2), "b": 1.0 - i % 2}, 0.4 if i % 2 else 0.9) for i in range(2000)]
+    mixed = spark.createDataFrame(rows, "doc_id long, tokens long, domains map<string,double>, rate double")
+    kept = [r["doc_id"] % 2 for r in mixing.repeat_by_rate(mixed, targets={"a": 0.4, "b": 1.0}).collect()]
+    assert kept.count(0) == 1000 and 330 < kept.count(1) < 470
+
+
 def test_mixing_job_moves_the_shares_of_domains(spark, tmp_path):
     rng = random.Random(11)
     kinds = {"fine": (1, 0), "junky": (0, 0), "awful": (1, 1)}
