@@ -14,4 +14,7 @@ Nothing else in the library imports this package.
 * ``repeats`` -- repeated lines removed, original offsets kept.
 * ``privacy`` -- personal data and the terms that reveal it.
 * ``secrets`` -- credentials and high-entropy strings.
+* ``clusters`` -- exact k-means that skips most distances.
+* ``archives`` -- web archives in seekable Zstandard bundles.
+* ``prefixes`` -- what conversations with shared beginnings save.
 """

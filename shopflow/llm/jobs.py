@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables, each a function of (spark, data_dir).
 
 They read ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id,
-embedding), ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
+embedding), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
 quality, toxic), always whole.
 """
 
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (benchmarks, jaccard, languages, mixing, privacy, repeats, secrets,
+from shopflow.llm import (archives, benchmarks, clusters, jaccard, languages, mixing, privacy, repeats, secrets,
                           shards, url_rules, vectors)
 from shopflow.llm.url_rules import ALLOW, BLOCK, Rule
+from shopflow.session import new_work_dir
 from shopflow.sources.tables import read_table
 
 URL_RULES = [Rule("com", "/", ALLOW), Rule("example.com", "/en/", BLOCK), Rule("www.example.com", "/en/", ALLOW),
@@ -106,3 +107,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and random strings of every document."""
     return secrets.secret_digest(secrets.find_secrets(_documents(spark, data_dir).select("doc_id", "text")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's place among eight clusters, with how tight they are."""
+    return clusters.with_inertia(*clusters.cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the web archive says, after writing and reading it."""
+    path = new_work_dir(spark, "warc")
+    archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    return (archives.read_archives(spark, path, payloads=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
