@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopflow.llm.graphs import components
+from shopflow.llm.lookup import join_narrow
 from shopflow.llm.words import hash_words, run_hashes, split_words
 from shopflow.session import new_work_dir
 
@@ -143,8 +144,11 @@ def set_id(grams: np.ndarray) -> int:
     return int(run_hashes(grams, len(grams))[0]) if len(grams) else 0
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``class_id`` of every row of ``docs``.
+
+    The columns of ``docs`` named in ``keep`` follow. ``class_id`` numbers the classes, so that
+    those in which the same id is the smallest stay apart; it is null for a text without words.
 
     Two documents link when their sets of ``size``-word n-grams have a Jaccard index of at
     least ``percent`` hundredths. ``component_id`` is the smallest ``doc_id`` that links
@@ -167,7 +171,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 seen.add(node)
             yield pd.DataFrame(rows, columns=["n", "node", "keys"])
 
-    (docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*").write.parquet(f"{path}/sets"))
+    (docs.select("doc_id", *keep, describe("text").alias("s")).select("doc_id", *keep, "s.*").write.parquet(f"{path}/sets"))
     rows = spark.read.parquet(f"{path}/sets")
     classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     # Each set is joined to the first with an equal part: one edge a set, and short paths.
@@ -180,14 +184,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     room = F.col("n") + BLOCK_GRAMS // BLOCK_ROWS
     members = (classes.join(family, "node")
                .withColumn("block", F.floor(F.sum(room).over(by_size) / (2 * BLOCK_GRAMS))))
+    members.select(F.coalesce("doc_id", F.lit(-2**63)).alias("key"), "node", "family", "block", "n").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
     blocks = members.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     other = blocks.select("family", F.col("block").alias("high"), F.col("least").alias("next"))
     # Blocks whose sizes are too far apart for a link never meet.
     tiles = (blocks.join(other, "family").where((F.col("high") >= F.col("block")) & (100 * F.col("most") >= percent * F.col("next")))
              .select("family", F.col("block").alias("low"), "high"))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    key = F.coalesce(F.col("doc_id"), F.lit(-2**63)).alias("key")
-    texts = docs.select(key, "text").join(members.select(key, "node", "family", "block"), "key")
+    texts = join_narrow(docs.select(F.coalesce("doc_id", F.lit(-2**63)).alias("key"), "text"), members.drop("n"), ["key"])
     links = (texts.join(sides, ["family", "block"]).select("family", "low", "high", "node", "text")
              .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "node")
              .mapInPandas(_link_blocks(size, percent), "a long, b long"))
@@ -195,6 +200,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     group = F.coalesce("component", "node")
     named = classes.join(components(links), "node", "left").select("node", "doc_id", group.alias("group"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(least, "group").select("node", "component_id")
+    found = named.join(least, "group").select("node", "component_id", F.col("group").alias("class_id"))
     return (rows.withColumn("node", F.when(F.col("n") > 0, F.col("node"))).join(found, "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "class_id", *keep))

@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by at least 90% of their three-word shingles, directly or through others."""
-    return jaccard.near_duplicates(_documents(spark, data_dir), size=3, percent=90)
+    return jaccard.near_duplicates(_documents(spark, data_dir), size=3, percent=90).drop("class_id")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +56,23 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``domain`` (toxic, junk or prose) of the documents that have labels."""
+def domain_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel:
+    """What tells toxic, junk and prose apart, learned from the documents that have labels.
+
+    Without labels there are no domains.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").otherwise("prose")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+    sample, sizes = mixing.labelled_sample(docs, labels.select("doc_id", domain.alias("domain")))
+    return mixing.NO_DOMAINS if sample.isEmpty() else mixing.fit_domains(sample, sizes=sizes)
 
 
 def domain_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that every domain meets its target.
 
-    Without labels there are no domains, and every document is read once.
+    Without domains every document is read once.
     """
     docs = _documents(spark, data_dir)
-    labelled = labelled_domains(docs, read_table(spark, data_dir, "labels"))
-    model = mixing.NO_DOMAINS if labelled.where("text is not null").isEmpty() else mixing.fit_domains(labelled)
+    model = domain_model(docs, read_table(spark, data_dir, "labels"))
     return mixing.mix(docs.select("doc_id", "text"), model, DOMAIN_TARGETS, keep=["doc_id"])
 
 

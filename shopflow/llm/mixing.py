@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shopflow.llm.lookup import join_narrow
 from shopflow.llm.words import hash_words, run_hashes, split_words
 from shopflow.session import new_work_dir
 
@@ -52,22 +53,42 @@ def _least_shingle(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: int(run_hashes(hash_words(split_words(t)), 3).min(initial=2**63 - 1)))
 
 
-def fit_domains(labelled: DataFrame, rows_per_domain: int = 2000, telling_words: int = 2000) -> DomainModel:
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_domain: int = 2000) -> tuple[DataFrame, dict[str, int]]:
+    """Some ``rows_per_domain`` documents of each domain with their texts, and how many each domain has.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``domain``. Ids are picked
+    by their hash before any text is read, and the few texts are stored. Null ids and texts are left out.
+    """
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "labelled")
+    docs = docs.where("text is not null").select("doc_id", "text")
+    docs.select("doc_id").join(labels.select("doc_id", "domain").where("domain is not null"), "doc_id").distinct().write.parquet(f"{path}/ids")
+    ids = spark.read.parquet(f"{path}/ids")
+    sizes = {r["domain"]: r["n"] for r in ids.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    part = F.create_map(*[F.lit(x) for d, n in (sizes or {"": 1}).items() for x in (d, min(1.0, rows_per_domain / n))])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    ids.where(draw < part[F.col("domain")]).write.parquet(f"{path}/picked")
+    join_narrow(docs, spark.read.parquet(f"{path}/picked"), ["doc_id"]).select("text", "domain").write.parquet(f"{path}/texts")
+    return spark.read.parquet(f"{path}/texts"), sizes
+
+
+def fit_domains(labelled: DataFrame, rows_per_domain: int = 2000, telling_words: int = 2000,
+                sizes: dict[str, int] | None = None) -> DomainModel:
     """Fit a model to ``labelled`` (columns ``text``, ``domain``).
 
     The fit reads about ``rows_per_domain`` rows of each domain, picked by a hash of the
     text, and one of each group of near copies, whose rare words would else seem to mark
     the domain. It keeps the ``telling_words`` words that say most about the
     domain (G-test), among those at least four times as likely in one domain as in the
-    others; common words, which mostly tell a text's length, fall out. Rows with a null text or domain are left out. Raises ``ValueError`` when no
-    row is left.
+    others; common words, which mostly tell a text's length, fall out. ``sizes`` gives the documents of
+    each domain where ``labelled`` is a sample. Rows with a null text or domain are left out.
+    Raises ``ValueError`` when no row is left.
     """
     rows = labelled.select("text", "domain").where("text is not null and domain is not null")
-    sizes = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    there = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    if not there:
         raise ValueError("no labelled text to learn domains from")
-    domains = sorted(sizes)
-    part = F.create_map(*[F.lit(x) for d in domains for x in (d, min(1.0, rows_per_domain / sizes[d]))])
+    domains, sizes = sorted(there), sizes or there
+    part = F.create_map(*[F.lit(x) for d in domains for x in (d, min(1.0, rows_per_domain / there[d]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     picked = (rows.where(draw < part[F.col("domain")]).withColumn("mark", _least_shingle("text"))
               .dropDuplicates(["domain", "mark"]))
@@ -85,7 +106,7 @@ def fit_domains(labelled: DataFrame, rows_per_domain: int = 2000, telling_words:
     best = (table.where("word <> ''").withColumn("gain", gain).where((F.col("gain") > 15) & (lift >= 4)).orderBy(F.desc("gain"), "word")
             .limit(telling_words).toPandas())
     counts = best[domains].to_numpy(dtype=float)
-    prior = np.log(np.array([sizes[d] for d in domains], dtype=float) / sum(sizes.values()))
+    prior = np.log(np.array([sizes[d] for d in domains], dtype=float) / sum(sizes[d] for d in domains))
     share = (counts + 0.5) / (read + 1.0)
     return DomainModel(domains, {w: i for i, w in enumerate(best["word"])},
                        np.log(share / (1 - share)), prior + np.log(1 - share).sum(axis=0))
