@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import benchmarks, jaccard, jobs, languages, mixing, shards
+from shopflow.llm.lookup import join_narrow
 from shopflow.session import new_work_dir
 from shopflow.sources.tables import read_table
 
@@ -29,15 +30,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class that shares 80% of five-word shingles.
+    """One document of each class that shares 80% of five-word shingles: that with the smallest id.
 
-    Rows without an id stay, since nothing tells them apart. Of rows with the same id one stays.
+    Different texts under one id are judged apart; of rows that repeat id and text one stays.
+    Rows without an id stay, since nothing tells them apart.
     """
-    classes = jaccard.near_duplicates(docs, size=5, percent=80)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null")
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
-        docs.where("doc_id is null"))
+    path, mark = new_work_dir(spark, "classes"), F.xxhash64("text").alias("mark")
+    found = jaccard.near_duplicates(docs.select("doc_id", "text", mark), size=5, percent=80, keep=("mark",))
+    found.where("doc_id is not null").select("doc_id", "mark", "class_id").write.parquet(f"{path}/all")
+    classes, row = spark.read.parquet(f"{path}/all"), F.struct("doc_id", "mark")
+    first = classes.where("class_id is not null").groupBy("class_id").agg(F.min(row).alias("first"))
+    gone = classes.join(first, "class_id").where(row != F.col("first")).select("doc_id", "mark", F.lit(False).alias("stays"))
+    again = classes.groupBy("doc_id", "mark").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", "mark", F.lit(True).alias("stays"))
+    # Few rows go: texts stay where they are, and only those of repeated rows are dealt out.
+    gone.union(again).groupBy("doc_id", "mark").agg(F.min("stays").alias("stays")).write.parquet(f"{path}/changed")
+    changed = spark.read.parquet(f"{path}/changed")
+    doc, on = docs.select(F.struct("*").alias("doc"), "doc_id", mark), ["doc_id", "mark"]
+    once = join_narrow(doc, changed.where("stays"), on, "left_semi").dropDuplicates(on)
+    return join_narrow(doc, changed, on, "left_anti").union(once).select("doc.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +58,10 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target tokens of their domains ask for; toxic ones go."""
-    labelled = jobs.labelled_domains(docs, read_table(spark, data_dir, "labels"))
-    if labelled.where("text is not null").isEmpty():
+    model = jobs.domain_model(docs, read_table(spark, data_dir, "labels"))
+    if not model.domains:
         return docs
-    mixed = mixing.mix(docs, mixing.fit_domains(labelled), jobs.DOMAIN_TARGETS)
+    mixed = mixing.mix(docs, model, jobs.DOMAIN_TARGETS)
     return mixing.repeat_by_rate(mixed, targets=jobs.DOMAIN_TARGETS).select(*docs.columns)
 
 
