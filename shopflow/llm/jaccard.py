@@ -30,7 +30,7 @@ from shopflow.llm.words import hash_words, run_hashes, split_words
 from shopflow.session import new_work_dir
 
 # Rows of a block, and n-grams of all its rows together, at most (but for one row).
-BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 21
+BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 20
 _COLUMNS = 4096
 # Parts that are compared of a long text. A pair on the threshold has 37% of its parts
 # equal, so all of these differ in one such pair of 10 ** 12.
@@ -103,8 +103,10 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         block = np.zeros((len(sets), min(_COLUMNS, int(shared.sum()) - at)), dtype=np.float32)
         block[row[a:b], column[a:b] - at] = 1
         overlap += block @ block.T
-    both = overlap.astype(np.int64)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    linked = np.empty(overlap.shape, dtype=bool)
+    for at in range(0, len(sets), 128):
+        both = overlap[at:at + 128].astype(np.int64)
+        linked[at:at + 128] = 100 * both >= percent * (sizes[at:at + 128, None] + sizes - both)
     out, left = [], np.ones(len(sets), dtype=bool)
     for first in range(len(sets)):
         if left[first]:

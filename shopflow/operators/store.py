@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clock
 from ..functions.money import MONEY_SUM, STORED_NUMBER, exact_number, money_text, stored_number, truncated
+from ..functions.packing import pack_values, unpack_point
 
 UNIT_KEYS = ["total_units", "gender_units", "category_units", "brand_units"]
 AMOUNT_KEYS = ["total_amount", "gender_amount", "category_amount", "brand_amount",
@@ -26,6 +27,7 @@ NUMERIC_KEYS = ["total_units", "total_amount", "gender_units", "gender_amount",
                 "gender_order_count", "category_units", "category_amount", "brand_units",
                 "brand_amount", "user_high_value_amount"]
 SLOT_KEY = "slot_gender_units"
+MINUTE_KEY, MINUTES_KEY = "latest_minute", "minute_series"
 
 
 def read_numbers(store: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -45,16 +47,17 @@ def scalar(store: DataFrame, key: str) -> Column:
 
 
 def accumulate(state: DataFrame, delta: DataFrame, keys: list[str],
-               value: str = "value") -> DataFrame:
+               value: str = "value", changed: bool = False) -> DataFrame:
     """Additive upsert: sum ``value`` per ``keys`` over state and delta.
 
     A key on one side keeps its value. A null value counts as absent: an
     unreadable stored value leaves the delta alone, and with no delta the
-    key has no row.
+    key has no row. With ``changed`` only keys of the delta are returned.
     """
-    both = state.select(*keys, value).where(F.col(value).isNotNull()) \
-        .unionByName(delta.select(*keys, value).where(F.col(value).isNotNull()))
-    return both.groupBy(*keys).agg(F.sum(value).alias(value))
+    both = state.select(*keys, value, F.lit(False).alias("_new")) \
+        .unionByName(delta.select(*keys, value, F.lit(True).alias("_new"))).where(F.col(value).isNotNull())
+    sums = both.groupBy(*keys).agg(F.sum(value).alias(value), F.max("_new").alias("_new"))
+    return (sums.where("_new") if changed else sums).drop("_new")
 
 
 def replace_latest(state: DataFrame, delta: DataFrame, keys: list[str],
@@ -120,7 +123,7 @@ def stored_slot_entries(store: DataFrame) -> DataFrame:
     entries = docs.select(F.col("field").alias("slot"),
                           F.explode_outer(m).alias("gender", "_text"))
     return entries.select("slot", "gender",
-                          truncated(F.col("_text").try_cast("decimal(38,6)")).alias("units"))
+                          truncated(F.col("_text").try_cast("decimal(38,18)")).alias("units"))
 
 
 def slot_documents(entries: DataFrame, slots: DataFrame | None = None) -> DataFrame:
@@ -155,6 +158,47 @@ def number_text(store_key: Column, number: Column) -> Column:
         .otherwise(money_text(number))
 
 
+def plain_text(store_key: Column, number: Column) -> Column:
+    """A number as store text that reads back as the same number: whole units without decimals."""
+    whole = store_key.isin(*UNIT_KEYS, MINUTES_KEY, "gender_order_count") & (number == truncated(number))
+    return F.when(whole, truncated(number).cast("string")).otherwise(money_text(number))
+
+
+def add_numbers(store: DataFrame, delta: DataFrame) -> DataFrame:
+    """Store rows that change when ``delta`` (store_key, field, number) is added to scalars and hashes.
+
+    A missing or unreadable stored number starts from the delta.
+    """
+    stored = store.select("store_key", "field", stored_number("value").alias("number"))
+    sums = accumulate(stored, delta, ["store_key", "field"], "number", changed=True)
+    return sums.select("store_key", "field", plain_text(F.col("store_key"), F.col("number")).alias("value"))
+
+
+def add_slot_units(store: DataFrame, delta: DataFrame) -> DataFrame:
+    """Store rows of the slot maps that change when ``delta`` (slot, gender, units) is merged in."""
+    touched = delta.where("gender is not null").select("slot").distinct()
+    entries = merge_slot_maps(store, delta).join(touched, "slot", "left_semi")
+    return slot_documents(entries).select(F.lit(SLOT_KEY).alias("store_key"), F.col("slot").alias("field"), F.col("doc").alias("value"))
+
+
+def latest_minute(store: DataFrame) -> DataFrame:
+    """``(time_ms, units)`` of the stored minute point; no row if it is missing or unreadable."""
+    time_ms, units = unpack_point("value", 0)
+    points = store.where((F.col("store_key") == MINUTE_KEY) & F.col("value").contains(":"))
+    return points.select(time_ms.alias("time_ms"), units.alias("units")).where("time_ms is not null and units is not null")
+
+
+def replace_minute(store: DataFrame, point: DataFrame) -> DataFrame:
+    """The minute point's store row after ``point`` (time_ms, units): an older one never replaces a newer."""
+    return (replace_scalar(latest_minute(store), point, "time_ms").where("time_ms is not null")
+            .select(F.lit(MINUTE_KEY).alias("store_key"), F.lit(None).cast("string").alias("field"), pack_values(":", "time_ms", "units").alias("value")))
+
+
+def replace_numbers(delta: DataFrame) -> DataFrame:
+    """Store rows that put the numbers of ``delta`` (store_key, field, number) in place of the stored ones."""
+    return delta.select("store_key", "field", plain_text(F.col("store_key"), F.col("number")).alias("value"))
+
+
 def to_metric_rows(df: DataFrame, key: str, measures: list[str] = ("units", "amount")) -> DataFrame:
     """One ``(key, measure, value)`` text row per key and measure.
 

@@ -20,9 +20,10 @@ from ..functions.packing import json_number, unpack_point
 from ..operators import metrics, reports
 from ..operators import store as kv
 from ..operators.metrics import FEMALE, MALE, counted
-from ..session import shared_dir
+from ..session import new_work_dir, shared_dir
 from ..sources import tables
 from ..sources.kv import publish_kv
+from ..streaming.results import ResultStore
 
 DEFAULT_TIME_MS = 1773446400000
 
@@ -31,7 +32,9 @@ _EXACT = "TRY_CAST(trim(value) AS DECIMAL(38,10))"
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.result_store(spark, data_dir)
+    """The live store in ``<data_dir>/result_store`` if a job keeps one there, else the dumped table."""
+    live = ResultStore(spark, f"{data_dir.rstrip('/')}/result_store")
+    return live.read() if live.exists() else tables.result_store(spark, data_dir)
 
 
 def _hash(store: DataFrame, key: str, name: str) -> DataFrame:
@@ -210,28 +213,42 @@ def slot_delta(orders: DataFrame) -> DataFrame:
     return metrics.slot_units(orders.where(F.col("gender").isNotNull()), "gender")
 
 
-def accumulate_scalar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New grand totals added to the stored scalar totals."""
-    state = kv.read_numbers(_store(spark, data_dir), ["total_units", "total_amount"]) \
-        .where(F.col("field").isNull())
-    delta = total_rows(metrics.grand_totals(_orders(spark, data_dir)), "total_units", "total_amount")
-    merged = kv.accumulate(state, delta, ["store_key", "field"], "number")
-    return merged.select("store_key", F.col("number").cast(STORED_NUMBER).alias("value"))
+def written_store(spark: SparkSession, data_dir: str, root: str | None) -> ResultStore:
+    """The store that a merge writes to: that in folder ``root``, by default a new one.
+
+    It starts with the rows of the folder of tables.
+    """
+    return ResultStore(spark, root or new_work_dir(spark, "result-store"), start=_store(spark, data_dir))
+
+
+def accumulate_scalar_totals(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """New grand totals added to the stored scalar totals.
+
+    Like the other merges below it writes the new values to the store in ``root`` as batch
+    ``batch_id`` and returns what the store then holds. A batch that the store already has, or
+    one older than that, changes nothing.
+    """
+    live, keys = written_store(spark, data_dir, root), ["total_units", "total_amount"]
+    delta = total_rows(metrics.grand_totals(_orders(spark, data_dir)), *keys)
+    live.apply("scalar_totals", batch_id, lambda now: kv.add_numbers(now.where("field is null"), delta))
+    stored = kv.read_numbers(live.read(), keys).where("field is null and number is not null")
+    return stored.select("store_key", F.col("number").alias("value"))
 
 
-def accumulate_keyed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brand totals added into the stored brand hashes (additive upsert)."""
-    keys = ["brand_units", "brand_amount"]
-    state = kv.read_numbers(_store(spark, data_dir), keys)
+def accumulate_keyed_totals(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Brand totals added into the stored brand hashes (additive upsert), written once per batch."""
+    live, keys = written_store(spark, data_dir, root), ["brand_units", "brand_amount"]
     brands = metrics.key_totals(_orders(spark, data_dir).where("brand is not null"), "brand", order_count=False)
     delta = total_rows(brands, *keys, field="brand")
-    merged = kv.accumulate(state, delta, ["store_key", "field"], "number")
-    return merged.select("store_key", "field", F.col("number").cast(STORED_NUMBER).alias("value"))
+    live.apply("brand_totals", batch_id, lambda now: kv.add_numbers(now, delta))
+    return kv.read_numbers(live.read(), keys).where("number is not null").select("store_key", "field", F.col("number").alias("value"))
 
 
-def accumulate_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New per-slot gender units merged into the stored slot maps."""
-    return kv.merge_slot_maps(_store(spark, data_dir), slot_delta(_orders(spark, data_dir)))
+def accumulate_slot_maps(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """New per-slot gender units merged into the stored slot maps; only slots with new units are written."""
+    live = written_store(spark, data_dir, root)
+    live.apply("slot_maps", batch_id, lambda now: kv.add_slot_units(now, slot_delta(_orders(spark, data_dir))))
+    return kv.stored_slot_entries(live.read()).where("gender is not null and units is not null")
 
 
 def latest_point(orders: DataFrame) -> DataFrame:
@@ -240,24 +257,21 @@ def latest_point(orders: DataFrame) -> DataFrame:
     return reports.latest_window(w).select(F.col("window_end_ms").alias("time_ms"), "units")
 
 
-def replace_latest_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newer of the stored minute point and the orders' latest window."""
-    s = _store(spark, data_dir).where((F.col("store_key") == "latest_minute")
-                                      & F.col("value").contains(":"))
-    time_ms, units = unpack_point("value", 0)
-    stored = s.select(time_ms.alias("time_ms"), units.alias("units"), F.lit(0).alias("_w")) \
-        .where(F.col("time_ms").isNotNull() & F.col("units").isNotNull())
-    new = latest_point(_orders(spark, data_dir)).withColumn("_w", F.lit(1))
-    best = kv.newest(stored.unionByName(new), "time_ms", "_w")
-    return best.select(F.col("time_ms").alias("window_end_ms"), "units")
+def replace_latest_minute(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """The newer of the stored minute point and the orders' latest window, put in the stored one's place."""
+    live = written_store(spark, data_dir, root)
+    live.apply("latest_minute", batch_id, lambda now: kv.replace_minute(now, latest_point(_orders(spark, data_dir))))
+    return kv.latest_minute(live.read()).select(F.col("time_ms").alias("window_end_ms"), "units")
 
 
-def replace_keyed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-gender order counts: the new count where one exists, else the stored one."""
-    state = _hash(_store(spark, data_dir), "gender_order_count", "gender") \
-        .select("gender", truncated("number").alias("order_count"))
-    new = metrics.order_counts(_orders(spark, data_dir).where(F.col("gender").isNotNull()))
-    return kv.replace_latest(state, new, ["gender"], "order_count")
+def replace_keyed_latest(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Per-gender order counts: the new count where one exists, else the stored one; written to the store."""
+    live, key = written_store(spark, data_dir, root), "gender_order_count"
+    counts = metrics.order_counts(_orders(spark, data_dir).where(F.col("gender").isNotNull()))
+    new = counts.select(F.lit(key).alias("store_key"), F.col("gender").alias("field"), F.col("order_count").cast(STORED_NUMBER).alias("number"))
+    live.apply("order_counts", batch_id, lambda now: kv.replace_numbers(new))
+    return (_hash(live.read(), key, "gender").select("gender", truncated("number").alias("order_count"))
+            .where("order_count is not null"))
 
 
 def snapshot_rows(orders: DataFrame) -> DataFrame:
@@ -344,9 +358,11 @@ def merge_into_store(store: DataFrame, orders: DataFrame) -> DataFrame:
     return numeric_rows.unionByName(docs).unionByName(others)
 
 
-def store_merge_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New order totals folded into the existing result store."""
-    return merge_into_store(_store(spark, data_dir), _orders(spark, data_dir))
+def store_merge_window_results(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """New order totals folded into the existing result store, written once per batch."""
+    live = written_store(spark, data_dir, root)
+    live.apply("orders", batch_id, lambda now: merge_into_store(now, _orders(spark, data_dir)), whole=True)
+    return live.read()
 
 
 # ---- reference SQL for the merges (DuckDB) -----------------------------------------------

@@ -10,21 +10,21 @@ return the final result table. A live deployment passes its own ``root``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import clock
-from ..functions.money import MONEY_SUM, money_text
+from ..functions.money import MONEY_SUM
 from ..operators import metrics, sequence
 from ..operators.metrics import counted
-from ..operators.store import SLOT_KEY, replace_latest, slot_documents
 from ..schema import FEED_SCHEMA, LANDED_ORDER_SCHEMA
 from ..session import new_work_dir
 from ..sources import files, messages, tables
 from ..streaming import state
 from ..streaming.blocks import CountBlocks
+from ..streaming.log import KeyedLog
 from ..streaming.running import RunningValues
-from ..streaming.operators import dimension_rows
+from ..streaming.results import StoreFeed, dimension_rows
 from ..streaming.sources import table_stream
 from ..streaming.windows import (TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, AppendWindows,
                                  EventTimeWindows, run_available, window_columns)
@@ -75,58 +75,19 @@ def feed_stream_dashboard_totals(spark: SparkSession, data_dir: str, root: str |
     return totals.read(spark).select("dimension", "key", "units", "amount")
 
 
-def _with_minutes(closed: DataFrame) -> DataFrame:
-    """Closed windows, and those of all orders once more under the time at which they end."""
-    end = (F.col("_start") + 60_000).cast("string")
-    own = F.struct("dimension", "key")
-    both = F.when(F.col("dimension") == "default", F.array(own, F.struct(F.lit("minute").alias("dimension"), end.alias("key"))))
-    return closed.select(F.inline(F.coalesce(both, F.array(own))), "units", "amount")
-
-
 def feed_stream_result_store(spark: SparkSession, data_dir: str, root: str | None = None,
                              processing_time: str | None = "5 seconds",
                              files_per_trigger: int | None = None, **kw) -> DataFrame:
     """Stream the topic into the store that the dashboard reads.
 
-    Totals, hashes and the minute series come from one-minute windows, the slot maps from
-    five-minute windows. Both streams keep absolute totals by batch, so a retried batch counts
-    once and a run with the same ``root`` resumes. The store is written to
-    ``<root>/store/result_store.parquet``, where the store's read queries find it.
+    Each batch adds the windows it closes to the live store in ``<root>/result_store``, once
+    however often it is retried; a run with the same ``root`` resumes. The result is the store
+    as the end of the input leaves it, with every window closed.
     """
     root = root or new_work_dir(spark, "feed-store")
-    totals = AccumulatedTotals(f"{root}/totals", ["dimension", "key"], ["units", "amount"], group=_with_minutes,
-                               casts=TOTAL_CASTS)
-    handler = EventTimeWindows(f"{root}/totals", ["dimension", "key"], "1 minute", "3 seconds", FEED_ORDER,
-                               _feed_position, UNITS_AMOUNT, totals, explode=dimension_rows, **kw)
-    run_available(valid_feed_stream(spark, data_dir, files_per_trigger), handler, f"{root}/totals/checkpoint",
-                  processing_time)
-    handler.finish(spark)
-    slots = feed_stream_slot_units(spark, data_dir, f"{root}/slots", files_per_trigger, **kw)
-    path = tables.table_path(f"{root}/store", tables.STORE)
-    stream_store_rows(totals.read(spark), slots).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def stream_store_rows(totals: DataFrame, slots: DataFrame) -> DataFrame:
-    """Store rows of streamed ``totals`` (dimension, key, units, amount) and ``slots`` (slot, gender, units)."""
-    none, units, amount = F.lit(None).cast("string"), F.col("units").cast("string"), money_text("amount")
-
-    def entry(name: str, field: Column, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("store_key"), field.alias("field"), value.alias("value"))
-
-    def both(name: str, field: Column) -> Column:
-        return F.array(entry(f"{name}_units", field, units), entry(f"{name}_amount", field, amount))
-
-    key, dimension = F.col("key"), F.col("dimension")
-    entries = (F.when(dimension == "default", both("total", none)).when(dimension == "gender", both("gender", key))
-               .when(dimension == "goods_type", both("category", key)).when(dimension == "brand", both("brand", key))
-               .when(dimension == "user", F.array(entry("user_high_value_amount", key, amount)))
-               .otherwise(F.array(entry("minute_series", key, units))))
-    latest = (totals.where(dimension == "minute").agg(F.max(F.struct(key.cast("long").alias("at"), "units")).alias("m"))
-              .where("m is not null"))
-    return (totals.where(key.isNotNull()).select(F.inline(entries))
-            .union(latest.select(F.lit("latest_minute"), none, F.concat_ws(":", "m.at", "m.units")))
-            .union(slot_documents(slots).select(F.lit(SLOT_KEY), "slot", "doc")))
+    feed = StoreFeed(spark, root, FEED_ORDER, _feed_position, **kw)
+    run_available(valid_feed_stream(spark, data_dir, files_per_trigger), feed, f"{root}/checkpoint", processing_time)
+    return tables.result_store(spark, feed.ended(spark))
 
 
 def _gender_rows(kept: DataFrame) -> DataFrame:
@@ -253,7 +214,7 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
 
     A streaming aggregation in update mode keeps per-key state in the
     checkpoint's state store (so it survives restarts) and emits only the
-    keys a batch changed; each batch replaces those keys in the result table.
+    keys a batch changed; each batch adds these to the log of the result table.
     """
     root = root or new_work_dir(spark, "running-state")
     dims = {k: v for k, v in metrics.DIMENSION_COLUMNS.items() if k != "default"}
@@ -262,26 +223,11 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
     agg = rows.groupBy("dimension", "key").agg(
         F.sum("num").cast("bigint").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
         F.count(F.lit(1)).alias("order_count"))
-    retention = state.Retention(2)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        cols = ["units", "amount", "order_count"]
-        packed = batch.select("dimension", "key", F.struct(*cols).alias("v"))
-        if batch_id > 0:
-            prev = state.read_batch(batch.sparkSession, root, "snapshot", batch_id - 1, packed.schema)
-            packed = replace_latest(prev, packed, ["dimension", "key"], "v")
-        retention.record(batch_id, state.write_batch(packed, root, "snapshot", batch_id))
-        retention.done(batch.sparkSession, batch_id)
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
+    log = KeyedLog(root, ["dimension", "key"])
+    q = (agg.writeStream.outputMode("update").foreachBatch(log.write)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    last = state.last_batch(spark, root, "snapshot")
-    if last < 0:
-        return spark.createDataFrame([], "dimension string, key string, units bigint, "
-                                         "amount decimal(28,2), order_count bigint")
-    snap = spark.read.parquet(state.batch_path(root, "snapshot", last))
-    return snap.select("dimension", "key", "v.units", "v.amount", "v.order_count")
+    return log.read(spark, agg.schema)
 
 
 def count_windows_per_gender_stream(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clock import slot_label
 from ..functions.money import MONEY_SUM
-from ..operators import metrics
-from .windows import TOTAL_CASTS, UNITS_AMOUNT, AccumulatedTotals, EventTimeWindows
+from .results import StoreFeed
 
 
 def with_event_time(df: DataFrame, delay: str = "3 seconds", ms_col: str = "event_ms",
@@ -67,45 +65,17 @@ def write_console(df: DataFrame, checkpoint: str, num_rows: int = 2**31 - 1) ->
             .option("numRows", num_rows).option("checkpointLocation", checkpoint).start())
 
 
-def dimension_rows(kept: DataFrame) -> DataFrame:
-    """One row per dashboard dimension of each kept order, for the windowed
-    totals; the user dimension keeps high-value orders only, with no units."""
-    rows = metrics.project_dimensions(kept, keep=("event_ms", "num", "amount", "high_value"))
-    rows = rows.where((F.col("dimension") != "user") | F.col("high_value"))
-    return rows.withColumn("num", F.when(F.col("dimension") != "user", F.col("num")))
-
-
 def start_pipeline(orders: DataFrame, root: str, every: str = "5 seconds",
-                   order: list[str] | None = None, position_col: str = "broker_ts"
-                   ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the live dashboard: two resumable queries over one order stream.
+                   order: list[str] | None = None, position_col: str = "broker_ts") -> StreamingQuery:
+    """Start the live dashboard: one resumable query that keeps the result store current.
 
     ``orders`` is a stream of valid decoded orders (for example
     ``read_kafka`` -> ``drop_blank`` -> ``decode_orders`` -> ``valid_orders``
-    -> ``metric_columns``). One query keeps cumulative totals of every
-    dimension from one-minute windows (3 s allowance), the other units per
-    gender and slot from five-minute windows (5 s allowance). Both trigger
-    every ``every`` and checkpoint under ``root``; restarting with the same
-    ``root`` resumes where they stopped.
+    -> ``metric_columns``). Every ``every`` the windows that have closed are added to the
+    store in ``<root>/result_store`` (see :class:`shopflow.streaming.results.StoreFeed`),
+    from which the dashboard's read queries take ``root`` at any moment. Restarting with
+    the same ``root`` resumes where the query stopped.
     """
-    order = order or ["broker_ts", "feed_offset"]
-
-    def position():
-        return F.unix_micros(position_col)
-
-    totals = AccumulatedTotals(f"{root}/totals", ["dimension", "key"], ["units", "amount"],
-                               casts=TOTAL_CASTS)
-    dash = EventTimeWindows(f"{root}/totals", ["dimension", "key"], "1 minute", "3 seconds",
-                            order, position, UNITS_AMOUNT, totals, explode=dimension_rows)
-    slots = AccumulatedTotals(f"{root}/slots", ["slot", "gender"], ["units"],
-                              group=lambda c: c.withColumn("slot", slot_label("_start")),
-                              casts={"units": "bigint"})
-    slot_job = EventTimeWindows(f"{root}/slots", ["gender"], "5 minutes", "5 seconds", order,
-                                position, {"units": "num"}, slots,
-                                explode=lambda k: k.select("gender", "event_ms", "num"))
-    q1 = (orders.writeStream.foreachBatch(dash).option("checkpointLocation", f"{root}/totals/checkpoint")
-          .trigger(processingTime=every).start())
-    q2 = (orders.writeStream.foreachBatch(slot_job)
-          .option("checkpointLocation", f"{root}/slots/checkpoint")
-          .trigger(processingTime=every).start())
-    return q1, q2
+    feed = StoreFeed(orders.sparkSession, root, order or ["broker_ts", "feed_offset"], lambda: F.unix_micros(position_col))
+    return (orders.writeStream.foreachBatch(feed).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(processingTime=every).start())

@@ -31,14 +31,19 @@ def read_batch(spark: SparkSession, root: str, name: str, batch_id: int | str,
     return spark.read.schema(schema).parquet(batch_path(root, name, batch_id))
 
 
-def last_batch(spark: SparkSession, root: str, name: str) -> int:
-    """Number of the last batch whose table ``name`` was written whole; -1 if there is none."""
+def batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers of the batches whose table ``name`` was written whole, in order."""
     sc = spark.sparkContext
     folder = sc._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
     fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
     found = fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or []
     tags = [f.getPath().getParent().getName() for f in found]
-    return max((int(t) for t in tags if t.isdigit()), default=-1)
+    return sorted(int(t) for t in tags if t.isdigit())
+
+
+def last_batch(spark: SparkSession, root: str, name: str) -> int:
+    """Number of the last batch whose table ``name`` was written whole; -1 if there is none."""
+    return max(batches(spark, root, name), default=-1)
 
 
 def remove(spark: SparkSession, path: str) -> None:

@@ -33,6 +33,7 @@ from ..functions import clock
 from ..functions.money import MONEY_SUM
 from ..operators import sequence
 from . import state
+from .log import KeyedLog
 
 Emitter = Callable[[DataFrame, "int | str", "int | None"], None]
 
@@ -103,11 +104,12 @@ class EventTimeWindows:
         batch = (self.prepare(batch) if self.prepare is not None else batch) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(batch, batch_id)
+            self.process(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """One batch whose rows the caller keeps in memory."""
         spark = batch.sparkSession
         prev = batch_id - 1
         prior = self._seen(spark, prev)
@@ -209,22 +211,24 @@ class AppendWindows:
 class AccumulatedTotals:
     """Emitter: add closed windows into a cumulative table per ``keys``.
 
-    Snapshot ``n`` is the snapshot of the previous batch plus batch ``n``'s
-    closed windows (union then aggregate), written to ``<root>/totals/<n>``.
-    ``group`` may derive the keys from the window rows (for example a slot
-    label from the window start).
+    A batch writes the new totals of the keys whose windows it closed, as a version of a
+    :class:`~shopflow.streaming.log.KeyedLog` under ``root``. ``group`` may derive the keys
+    from the window rows (for example a slot label from the window start). Totals with the
+    windows that the end of the input closed are a table of their own, ``<root>/ended/<last
+    batch>``, since a later batch finds these windows open again.
     """
 
     def __init__(self, root: str, keys: list[str], measures: list[str],
                  group: Callable[[DataFrame], DataFrame] | None = None,
-                 casts: dict[str, str] | None = None, keep_snapshots: int | None = 2):
+                 casts: dict[str, str] | None = None, compact_every: int = 16):
         self.root = root
         self.keys = keys
         self.measures = measures
         self.group = group
         self.casts = casts or {}
-        self.retention = state.Retention(keep_snapshots)
-        self.last_tag: int | str | None = None
+        self.log = KeyedLog(root, keys, compact_every)
+        self.ended: int | None = None
+        self._schema: T.StructType | None = None
 
     def _typed(self, df: DataFrame) -> DataFrame:
         return df.select(*self.keys, *[F.col(m).cast(self.casts.get(m, "decimal(38,2)")).alias(m)
@@ -233,27 +237,26 @@ class AccumulatedTotals:
     def __call__(self, closed: DataFrame, batch_id, prev_id) -> None:
         rows = self.group(closed) if self.group else closed
         delta = self._typed(rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]))
-        spark = closed.sparkSession
-        if prev_id is None:
-            both = delta
+        spark, self._schema = closed.sparkSession, delta.schema
+        before = self.log.read(spark, delta.schema, -1 if prev_id is None else prev_id)
+        both = delta.withColumn("_new", F.lit(True)).unionByName(before.withColumn("_new", F.lit(False)))
+        sums = both.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures], F.max("_new").alias("_new"))
+        if batch_id == "final":
+            self.ended = prev_id
+            state.write_batch(self._typed(sums), self.root, "ended", prev_id)
         else:
-            both = delta.unionByName(
-                state.read_batch(spark, self.root, "totals", prev_id, delta.schema))
-        snap = self._typed(both.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]))
-        self.retention.record(batch_id, state.write_batch(snap, self.root, "totals", batch_id))
-        self.last_tag = batch_id
-        if isinstance(batch_id, int):
-            self.retention.done(spark, batch_id)
+            self.ended = None
+            self.log.write(self._typed(sums.where("_new")), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The newest snapshot; empty (string keys) when no batch has run."""
-        if self.last_tag is None:
-            schema = T.StructType(
-                [T.StructField(k, T.StringType()) for k in self.keys]
-                + [T.StructField(m, T.DataType.fromDDL(self.casts.get(m, "decimal(38,2)")))
-                   for m in self.measures])
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(state.batch_path(self.root, "totals", self.last_tag))
+        """The newest totals; empty (string keys) when no batch has run."""
+        schema = self._schema or T.StructType(
+            [T.StructField(k, T.StringType()) for k in self.keys]
+            + [T.StructField(m, T.DataType.fromDDL(self.casts.get(m, "decimal(38,2)")))
+               for m in self.measures])
+        if self.ended is not None:
+            return state.read_batch(spark, self.root, "ended", self.ended, schema)
+        return self.log.read(spark, schema)
 
 
 def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -73,17 +73,17 @@ def test_merge_cases(spark):
     assert tuple(kv.replace_scalar(p1, p2, "time_ms").first()) == (2000, 9)
 
 
-def test_pipeline_starts_and_accumulates(spark, small_dir, tmp_path):
-    from shopflow.plans.streams import valid_feed_stream
+def test_pipeline_keeps_the_store_that_endpoints_read(spark, small_dir, tmp_path):
+    from shopflow.plans import store, streams
     root = str(tmp_path / "live")
-    q1, q2 = sops.start_pipeline(valid_feed_stream(spark, small_dir), root, every="1 second")
+    q = sops.start_pipeline(streams.valid_feed_stream(spark, small_dir), root, every="1 second")
     try:
-        q1.processAllAvailable()
-        q2.processAllAvailable()
+        q.processAllAvailable()
+        live = store.endpoint_store_totals(spark, root).first()
     finally:
-        q1.stop()
-        q2.stop()
-    totals = spark.read.parquet(f"{root}/totals/totals/*")
-    assert totals.where("dimension = 'default'").count() == 1
-    slots = spark.read.parquet(f"{root}/slots/totals/*")
-    assert slots.count() > 0
+        q.stop()
+    closed = {(r.dimension, r.key): r for r in streams.feed_stream_dashboard_totals(spark, small_dir).collect()}
+    # A few last windows stay open until later orders close them.
+    assert 0.9 * closed["default", "default"].units < live.total_units < closed["default", "default"].units
+    assert store.endpoint_slot_chart(spark, root).count() > 0
+    assert store.endpoint_brand_sell(spark, root).count() > 0
