@@ -6,19 +6,16 @@ put each gender -- a third or half of all orders -- on one task, and an
 overall running total on a single task. :func:`prefix_scan` instead works in
 two levels:
 
-1. Rows are cut into ranges of the ordering column (``bucket``). Within each
-   ``(key, bucket)`` an ordinary window computes the local running value;
-   these partitions are many and bounded in size.
+1. Rows are dealt into ranges of the ordering column (``bucket``) that hold
+   about as many rows each, however unevenly orders arrive: the cuts between
+   them come from a small sample. Within each ``(key, bucket)`` an ordinary
+   window computes the local running value.
 2. Each ``(key, bucket)`` is summarised to one row. A window over that
    small table gives every bucket the total of all earlier buckets, which is
-   joined back and combined with the local value.
-
-The bucket width adapts to the data: the number of buckets is the row count
-divided by ``rows_per_bucket`` (at least one per task slot), so the summary
-table stays small -- thousands of rows for billions of orders. It is
-broadcast only when its size bound (distinct keys times buckets) is under
-``MAX_BROADCAST_OFFSET_ROWS``; otherwise it is joined on the rows' own
-partitioning.
+   joined back on the rows' own partitioning and combined with the local value.
+
+Values carried over from earlier data, such as the batches before on a stream,
+enter the second level as one more bucket before the first.
 """
 
 from __future__ import annotations
@@ -30,13 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# The per-bucket offset table is broadcast only below this many rows
-# (keys x buckets, a few longs each: tens of megabytes at most).
-MAX_BROADCAST_OFFSET_ROWS = 500_000
-# Hot buckets are split in up to SPLIT_LEVELS rounds of at most SPLIT_PARTS
-# ordered sub-ranges each; sub-range ids fill the low bits of the bucket.
-SPLIT_PARTS = 1 << 10
-SPLIT_LEVELS = 3
+# Sampled positions for each bucket: its rows then rarely exceed twice the target.
+SAMPLE_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -47,106 +39,44 @@ class Scan:
     col: str | None = None
 
 
-@dataclass(frozen=True)
-class _Layout:
-    lo: int
-    width: int
-    offset_rows: int
-    spread: int = 1
-    split: bool = False
-
-
-def _split_hot_buckets(b: DataFrame, lo: int, width: int, rows_per_bucket: int,
-                       levels: int = SPLIT_LEVELS) -> DataFrame:
-    """Give over-full buckets (bursts of arrivals) ordered sub-ranges.
-
-    Each level takes a histogram of rows per bucket, and every bucket above
-    twice ``rows_per_bucket`` rows is cut into ``ceil(rows / rows_per_bucket)``
-    equal sub-ranges of its current position range (at most ``SPLIT_PARTS``).
-    The hot-bucket table is broadcast: it has at most one row per bucket.
-    Sub-ranges are contiguous and computed monotonically in the position, so
-    bucket numbers never fall along the scan order; a burst narrower than a
-    sub-range is cut again at the next level. The loop stops as soon as no
-    bucket is hot, so data without bursts costs one histogram pass.
-    """
-    b = b.withColumns({"_bstart": (F.col("_bucket") * F.lit(width) + F.lit(lo)).cast("double"),
-                       "_bwidth": F.lit(float(width))})
-    for _ in range(levels):
-        hot = (b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > F.lit(2 * rows_per_bucket))
-               .select(F.col("_bucket").alias("_hb"),
-                       F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)),
-                               F.lit(SPLIT_PARTS)).cast("long").alias("_parts")))
-        if not hot.take(1):
-            break
-        joined = b.join(F.broadcast(hot), b["_bucket"] == hot["_hb"], "left")
-        parts = F.coalesce(F.col("_parts"), F.lit(1)).cast("double")
-        sub = F.least(F.floor((F.col("_pos").cast("double") - F.col("_bstart")) * parts
-                              / F.col("_bwidth")), parts - 1)
-        sub = F.greatest(sub, F.lit(0)).cast("long")
-        b = joined.withColumns({
-            "_bucket": F.col("_bucket") * F.lit(SPLIT_PARTS) + sub,
-            "_bstart": F.col("_bstart") + sub.cast("double") * (F.col("_bwidth") / parts),
-            "_bwidth": F.col("_bwidth") / parts,
-        }).drop("_hb", "_parts")
-    return b.drop("_bstart", "_bwidth")
-
-
 # Largest factor positions are widened by to make room for tie-breaking bits.
 MAX_TIE_SPREAD = 1 << 22
 _LONG_MAX = (1 << 63) - 1
 
 
-def _layout(df: DataFrame, keys: list[str], rows_per_bucket: int,
-            bucket_width: int | None, max_broadcast_rows: int, spread_ties: bool = False) -> _Layout:
-    """Bucket origin and width from one small aggregate (min, max, count and
-    the number of distinct keys) of the ordering position.
+def _widened(df: DataFrame, tiebreak: Column, lo: int, hi: int) -> DataFrame:
+    """Positions times a power of two that keeps them inside a long, with a hashed tie-breaker in the low bits."""
+    spread = 1
+    while spread < MAX_TIE_SPREAD and (hi - lo + 1) * spread * 2 < _LONG_MAX // 2:
+        spread *= 2
+    return df.withColumn("_pos", (F.col("_pos") - F.lit(lo)) * F.lit(spread) + F.pmod(F.xxhash64(tiebreak), F.lit(spread)))
+
+
+def sampled_cuts(df: DataFrame, count: int, rows_per_bucket: int) -> list[int]:
+    """Positions at which buckets of about ``rows_per_bucket`` of the ``count`` rows begin, but for the first.
 
-    Buckets hold about ``rows_per_bucket`` rows, at least one per default
-    task slot; when that would make the offset table (keys x buckets) too
-    big to broadcast, buckets widen to keep it under the bound, as long as
-    each key still gets at least one bucket per task slot.
+    There is at least one bucket for each task slot. The sample grows with the number of
+    buckets, not of rows, and only places the cuts.
     """
-    aggs = [F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.count(F.lit(1)).alias("n")]
-    # Distinct keys by HyperLogLog (1% relative error, no extra shuffle),
-    # padded by five standard errors to serve as an upper bound.
-    aggs.append(F.approx_count_distinct(F.struct(*keys), 0.01).alias("k") if keys
-                else F.lit(1).alias("k"))
-    stats = df.agg(*aggs).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return _Layout(0, 1, 0)
-    n_keys = max(1, math.ceil(stats["k"] * 1.05) + 1)
-    span = stats["hi"] - stats["lo"] + 1
-    spread = 1
-    if spread_ties:
-        # Widen positions by a power of two that keeps them inside a long;
-        # the low bits then hold a hashed tie-breaker.
-        while spread < MAX_TIE_SPREAD and span * spread * 2 < _LONG_MAX // 2:
-            spread *= 2
-    if bucket_width is not None:
-        width = bucket_width
-        buckets = math.ceil(span * spread / width)
-        return _Layout(stats["lo"], width, n_keys * buckets, spread)
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(slots, math.ceil(stats["n"] / rows_per_bucket))
-    if n_keys * buckets > max_broadcast_rows:
-        buckets = max(slots, max_broadcast_rows // n_keys)
-    width = max(1, math.ceil(span * spread / buckets))
-    # Each level of hot-bucket splitting adds at most one bucket per
-    # rows_per_bucket rows.
-    extra = SPLIT_LEVELS * math.ceil(stats["n"] / rows_per_bucket) \
-        if stats["n"] > 2 * rows_per_bucket else 0
-    return _Layout(stats["lo"], width,
-                   n_keys * (math.ceil(span * spread / width) + extra), spread,
-                   split=extra > 0)
+    buckets = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(count / rows_per_bucket))
+    drawn = df.select("_pos").where("_pos is not null").sample(min(1.0, SAMPLE_PER_BUCKET * buckets / max(count, 1)), seed=1)
+    found = sorted(drawn.toPandas()["_pos"].tolist())
+    return sorted({int(found[i * len(found) // buckets]) for i in range(1, buckets)}) if found else []
+
+
+def bucket_of(position: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` lie at or below ``position``, by binary search."""
+    if not cuts:
+        return F.lit(0).cast("long")
+    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= position, at + step).otherwise(at)).cast("long")
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], position: Column,
                 scans: list[Scan], inclusive: bool = True, strict_ties: bool = False,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                bucket_width: int | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_OFFSET_ROWS,
-                tiebreak: Column | None = None) -> DataFrame:
+                tiebreak: Column | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Running aggregates per ``keys`` in ``order``, distributed in two levels.
 
     ``position`` is a long that never decreases along ``order`` (such as the
@@ -155,14 +85,13 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     count. With ``strict_ties`` (and ``inclusive=False``) rows with the same
     position as the current one do not count either, which needs ``order``
     to be the position alone. Sums and counts of no rows are 0, a max of no
-    rows is null.
+    rows is null. ``carried`` has one row per key with the value of every scan
+    over earlier data, from which the scans go on.
 
     Rows are partitioned by ``(key struct, bucket)``: a struct of the keys
     compares null fields as equal, so null keys form their own group and the
-    join back to the offsets is a plain equi-join on the same columns. The
-    offset table is broadcast when its size bound (distinct keys x buckets)
-    is under ``max_broadcast_rows``; otherwise it is joined on the rows'
-    existing partitioning, so the rows are not shuffled a second time.
+    join back to the offsets is a plain equi-join on the same columns, for
+    which the rows are not shuffled a second time.
 
     ``tiebreak`` declares that rows sharing a position are interchangeable
     (exact copies): a hash of it fills the low bits of a widened position, so
@@ -173,21 +102,11 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     if tiebreak is not None and strict_ties:
         raise ValueError("tiebreak and strict_ties exclude each other")
     b = df.withColumn("_pos", position.cast("long"))
-    layout = _layout(b, keys, rows_per_bucket, bucket_width, max_broadcast_rows,
-                     spread_ties=tiebreak is not None)
+    there = b.agg(F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if tiebreak is not None:
-        b = b.withColumn("_pos", (F.col("_pos") - F.lit(layout.lo)) * F.lit(layout.spread)
-                         + F.pmod(F.xxhash64(tiebreak), F.lit(layout.spread)))
-        order = ["_pos"]
-        lo = 0
-    else:
-        lo = layout.lo
-    b = b.withColumns({
-        "_bucket": F.floor((F.col("_pos") - F.lit(lo)) / F.lit(layout.width)).cast("long"),
-        "_k": F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0),
-    })
-    if layout.split:
-        b = _split_hot_buckets(b, lo, layout.width, rows_per_bucket)
+        b, order = _widened(b, tiebreak, there["lo"] or 0, there["hi"] or 0), ["_pos"]
+    b = b.withColumns({"_bucket": bucket_of(F.col("_pos"), sampled_cuts(b, there["n"], rows_per_bucket)),
+                       "_k": F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)})
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     part = ["_k", "_bucket"]
     local = Window.partitionBy(*part).orderBy(*order_cols)
@@ -217,6 +136,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
         return F.max(s.col)
 
     summary = b.groupBy(*part).agg(*[bucket_expr(s).alias(f"_t_{s.out}") for s in scans])
+    if carried is not None:
+        own = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+        summary = summary.union(carried.select(own, F.lit(-1).cast("long"), *[s.out for s in scans]))
     before = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
 
     def offset_expr(s: Scan) -> Column:
@@ -225,8 +147,6 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
         return F.sum(f"_t_{s.out}").over(before)
 
     offsets = summary.select(*part, *[offset_expr(s).alias(f"_o_{s.out}") for s in scans])
-    if layout.offset_rows <= max_broadcast_rows:
-        offsets = F.broadcast(offsets)
     joined = rows.join(offsets, part, "left")
 
     def combine(s: Scan) -> Column:
@@ -264,13 +184,15 @@ def running_sums(df: DataFrame, keys: list[str], measures: dict[str, str],
 
 
 def count_blocks(df: DataFrame, key: str, order: list[Column | str], position: Column,
-                 size: int = 100, **kw) -> DataFrame:
+                 size: int = 100, carried: DataFrame | None = None, **kw) -> DataFrame:
     """Number rows per ``key`` in ``order`` and add ``block_no`` (from 1).
 
     Rows ``1..size`` of a key form block 1, the next ``size`` block 2, and so
     on. Callers aggregate per ``(key, block_no)`` and keep full blocks.
+    ``carried`` (key, ``seen``) tells how many rows each key had before.
     """
-    numbered = prefix_scan(df, [key], order, position, [Scan("_rn", "count")], **kw)
+    before = None if carried is None else carried.withColumnRenamed("seen", "_rn")
+    numbered = prefix_scan(df, [key], order, position, [Scan("_rn", "count")], carried=before, **kw)
     return numbered.withColumn(
         "block_no", ((F.col("_rn") - F.lit(1) - F.pmod(F.col("_rn") - F.lit(1), F.lit(size)))
                      / F.lit(size)).cast("long") + F.lit(1)).drop("_rn")

@@ -1,8 +1,8 @@
 """Count windows on a stream: blocks of N consecutive orders per key.
 
 Each micro-batch numbers its rows per key in arrival order with the
-distributed prefix scan, shifted by the number of rows each key had before
-the batch. Rows fold into ``(key, block_no)`` aggregates; full blocks are
+distributed prefix scan, which goes on from the number of rows each key had
+before the batch. Rows fold into ``(key, block_no)`` aggregates; full blocks are
 emitted, and the one unfinished block per key is carried to the next batch
 as a single aggregate row (never as rows), so state stays tiny however large
 the batch.
@@ -63,19 +63,10 @@ class CountBlocks:
         counts_schema, partial_schema = self._schemas(batch.schema[self.key].dataType)
         prev_counts = state.read_batch(spark, self.root, "counts", batch_id - 1, counts_schema)
         prev_partial = self._partial(spark, batch_id - 1, partial_schema)
-        numbered = sequence.prefix_scan(batch, [self.key], self.order, self.position(),
-                                        [sequence.Scan("_rn", "count")],
-                                        rows_per_bucket=self.rows_per_bucket,
-                                        tiebreak=self.tiebreak() if self.tiebreak else None)
-        pc = prev_counts.select(F.col(self.key).alias("_pk"), F.col("seen").alias("_seen"))
-        # One row per key seen so far; broadcast when its measured row count
-        # is small (a handful of genders), joined normally otherwise.
-        if pc.count() <= sequence.MAX_BROADCAST_OFFSET_ROWS:
-            pc = F.broadcast(pc)
-        joined = numbered.join(pc, numbered[self.key].eqNullSafe(pc["_pk"]), "left")
-        rn = F.col("_rn") + F.coalesce(F.col("_seen"), F.lit(0))
-        blocks = joined.withColumn("block_no", ((rn - 1 - F.pmod(rn - 1, F.lit(self.size)))
-                                                / F.lit(self.size)).cast("long") + 1)
+        blocks = sequence.count_blocks(batch, self.key, self.order, self.position(), self.size,
+                                       rows_per_bucket=self.rows_per_bucket,
+                                       tiebreak=self.tiebreak() if self.tiebreak else None,
+                                       carried=prev_counts)
         new = blocks.groupBy(self.key, "block_no").agg(
             F.count(F.lit(1)).alias("n"), F.min(self.arrival_col).alias("first_arrival"),
             F.max(self.arrival_col).alias("last_arrival"),

@@ -1,8 +1,8 @@
 """Running values on a stream, one updated value per order.
 
 Each micro-batch computes its running sums per key with the distributed
-prefix scan, then adds each key's totals from all earlier batches (a small
-per-key state table, broadcast after a size check). The state after batch
+prefix scan, which goes on from each key's totals of all earlier batches (a
+small per-key state table). The state after batch
 ``n`` is the state after ``n - 1`` plus batch ``n``'s totals, written under
 the batch id, so a retried batch reproduces the same rows and state.
 """
@@ -54,9 +54,6 @@ class RunningValues:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
         outs = self._outputs()
-        scanned = sequence.running_sums(
-            batch, self.keys, self.measures, self.order, self.position(), count_as=self.count_as,
-            tiebreak=self.tiebreak() if self.tiebreak else None, **self.scan_kw)
         totals = batch.groupBy(*self.keys).agg(
             *[F.sum(c).alias(o) for o, c in self.measures.items()],
             *([F.count(F.lit(1)).alias(self.count_as)] if self.count_as else []))
@@ -66,20 +63,9 @@ class RunningValues:
                                  for o in outs)])
         totals = totals.select(*self.keys, *[F.col(o).cast(schema[o].dataType) for o in outs])
         prev = state.read_batch(spark, self.root, "totals", batch_id - 1, schema)
-        if self.keys:
-            carried = prev.select(*[F.col(k).alias(f"_p_{k}") for k in self.keys],
-                                  *[F.col(o).alias(f"_p_{o}") for o in outs])
-            # One row per key seen so far: broadcast after checking its size.
-            if carried.count() <= sequence.MAX_BROADCAST_OFFSET_ROWS:
-                carried = F.broadcast(carried)
-            cond = scanned[self.keys[0]].eqNullSafe(carried[f"_p_{self.keys[0]}"])
-            rows = scanned.join(carried, cond, "left").withColumns(
-                {o: F.col(o) + F.coalesce(F.col(f"_p_{o}"), F.lit(0)) for o in outs}) \
-                .drop(*[f"_p_{c}" for c in self.keys + outs])
-        else:
-            # Without keys the carried totals are single values (scalar subqueries).
-            rows = scanned.withColumns(
-                {o: F.col(o) + F.coalesce(prev.select(F.max(o)).scalar(), F.lit(0)) for o in outs})
+        rows = sequence.running_sums(
+            batch, self.keys, self.measures, self.order, self.position(), count_as=self.count_as,
+            tiebreak=self.tiebreak() if self.tiebreak else None, carried=prev, **self.scan_kw)
         state.write_batch(rows, self.root, "rows", batch_id)
         new_totals = totals.unionByName(prev).groupBy(*self.keys).agg(
             *[F.sum(o).cast(schema[o].dataType).alias(o) for o in outs])

@@ -64,14 +64,13 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, rows_per_bucket=st.sampled_from([1, 3, 1000]),
-       bound=st.sampled_from([0, 500_000]))
-def test_prefix_scan_equals_row_by_row(spark, rows, rows_per_bucket, bound):
+@given(rows=rows_strategy, rows_per_bucket=st.sampled_from([1, 3, 1000]), cut=st.integers(0, 41))
+def test_prefix_scan_equals_row_by_row(spark, rows, rows_per_bucket, cut):
     data = [(i, k, pos, v) for i, (k, pos, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k string, pos long, v long")
     scans = [sequence.Scan("s", "sum", "v"), sequence.Scan("c", "count"), sequence.Scan("m", "max", "v")]
     got = sequence.prefix_scan(df, ["k"], ["pos", "seq"], F.col("pos"), scans,
-                               rows_per_bucket=rows_per_bucket, max_broadcast_rows=bound)
+                               rows_per_bucket=rows_per_bucket)
     got = {r.seq: (r.s, r.c, r.m) for r in got.collect()}
     ordered = sorted(data, key=lambda x: (x[2], x[0]))
     running = {}
@@ -82,9 +81,14 @@ def test_prefix_scan_equals_row_by_row(spark, rows, rows_per_bucket, bound):
         running[k] = (s, c, m)
         expect[seq] = (s, c, m)
     assert got == expect
+    # A scan of the later rows goes on from the values of the earlier ones.
+    before = df.where(F.col("pos") < cut).groupBy("k").agg(F.sum("v").alias("s"), F.count("*").alias("c"), F.max("v").alias("m"))
+    later = sequence.prefix_scan(df.where(F.col("pos") >= cut), ["k"], ["pos", "seq"], F.col("pos"), scans,
+                                 rows_per_bucket=rows_per_bucket, carried=before)
+    assert {r.seq: (r.s, r.c, r.m) for r in later.collect()} == {x[0]: expect[x[0]] for x in data if x[2] >= cut}
     late = sequence.late_flags(df.withColumn("event_ms", F.col("v") * 1000), ["pos"], F.col("pos"),
                                F.col("event_ms") + 1000, 0, strict_ties=True,
-                               rows_per_bucket=rows_per_bucket, max_broadcast_rows=bound)
+                               rows_per_bucket=rows_per_bucket)
     flags = {r.seq: r.is_late for r in late.collect()}
     for seq, _, pos, v in data:
         earlier = [x[3] * 1000 for x in data if x[2] < pos]
@@ -119,12 +123,11 @@ def test_burst_of_arrivals_is_split_and_exact(spark):
     rows = [("g", i * 1000, 1) for i in range(2000)] + [("g", 777_000 + i, 2) for i in range(1000)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
     with_pos = df.withColumn("_pos", F.col("pos"))
-    layout = sequence._layout(with_pos, ["k"], 100, None, 500_000)
-    bucketed = with_pos.withColumn(
-        "_bucket", F.floor((F.col("_pos") - F.lit(layout.lo)) / F.lit(layout.width)).cast("long"))
-    split = sequence._split_hot_buckets(bucketed, layout.lo, layout.width, 100)
-    largest = split.groupBy("_bucket").count().agg(F.max("count")).first()[0]
-    assert layout.split and largest <= 200
+    bucket = sequence.bucket_of(F.col("_pos"), sequence.sampled_cuts(with_pos, len(rows), 100))
+    sizes = [r["count"] for r in with_pos.groupBy(bucket.alias("b")).count().collect()]
+    assert len(sizes) >= 25 and max(sizes) <= 200
+    placed = {r.pos: r.b for r in with_pos.select("pos", bucket.alias("b")).collect()}
+    assert [placed[p] for p in sorted(placed)] == sorted(placed.values())
     got = sequence.prefix_scan(df, ["k"], ["pos"], F.col("pos"), [sequence.Scan("s", "sum", "v")],
                                rows_per_bucket=100)
     expect, total = {}, 0

@@ -18,16 +18,9 @@ CASES = [
 ]
 
 
-# (rows per bucket, broadcast bound): many buckets, one bucket per task slot,
-# and many buckets with the offset table joined without a broadcast.
-LAYOUTS = [(37, 500_000), (10_000_000, 500_000), (37, 0)]
-
-
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["many", "few", "shuffled"])
+@pytest.mark.parametrize("rows_per_bucket", [37, 10_000_000], ids=["many", "few"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_sql(spark, data_root, folder, query, sql, layout):
+def test_matches_sql(spark, data_root, folder, query, sql, rows_per_bucket):
     data_dir = f"{data_root}/{folder}"
-    rows_per_bucket, bound = layout
-    df = query(spark, data_dir, rows_per_bucket=rows_per_bucket, max_broadcast_rows=bound)
-    assert assert_same(df, sql, data_dir) > 0
+    assert assert_same(query(spark, data_dir, rows_per_bucket=rows_per_bucket), sql, data_dir) > 0
