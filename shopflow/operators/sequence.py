@@ -91,7 +91,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
     Rows are partitioned by ``(key struct, bucket)``: a struct of the keys
     compares null fields as equal, so null keys form their own group and the
     join back to the offsets is a plain equi-join on the same columns, for
-    which the rows are not shuffled a second time.
+    which the rows are not shuffled a second time. Without keys the offsets
+    are one row for each bucket and are sent to every task.
 
     ``tiebreak`` declares that rows sharing a position are interchangeable
     (exact copies): a hash of it fills the low bits of a widened position, so
@@ -147,6 +148,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column | str], posit
         return F.sum(f"_t_{s.out}").over(before)
 
     offsets = summary.select(*part, *[offset_expr(s).alias(f"_o_{s.out}") for s in scans])
+    if not keys:
+        offsets = F.broadcast(offsets)  # one row for each bucket
     joined = rows.join(offsets, part, "left")
 
     def combine(s: Scan) -> Column:
