@@ -43,22 +43,40 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words[:cut], words[cut:]
 
 
+class ItemStatistics:
+    """What BM25 weights and the length of passages depend on, over all items."""
+
+    def __init__(self) -> None:
+        self.texts, self.words, self.longest, self.seen = 0, 0, 1, Counter()
+
+    def add(self, items: list[tuple[int, str]]) -> ItemStatistics:
+        for i, text in items:
+            if i is not None and text and (words := text.lower().split()):
+                self.texts += 1
+                self.words += len(words)
+                self.longest = max(self.longest, len(words))
+                self.seen.update(set(words))
+        return self
+
+
 class ItemIndex:
-    """Inverted index of evaluation items with the highest weight of each block of postings."""
+    """Inverted index of evaluation items with the highest weight of each block of postings.
+
+    ``statistics`` are those of all items where ``items`` is a part of them.
+    """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float, block: int = 64,
-                 narrow: int = 8) -> None:
+                 narrow: int = 8, statistics: ItemStatistics | None = None) -> None:
         texts = [(i, t.lower().split()) for i, t in items if i is not None and t and t.split()]
         self.ids = [i for i, _ in texts]
         self.parts = [tuple(_pairs(p) for p in question_and_answer(t) if p)
                       for i, t in items if i is not None and t and t.split()]
         self.threshold, self.block = threshold, block
-        self.longest = max((len(w) for _, w in texts), default=1)
-        mean = sum(len(w) for _, w in texts) / max(1, len(texts))
-        seen = Counter(w for _, words in texts for w in set(words))
+        known = statistics or ItemStatistics().add(items)
+        self.longest, mean, seen = known.longest, known.words / max(1, known.texts), known.seen
         weights: dict[str, list[tuple[int, float]]] = {}
         for n, (_, words) in enumerate(texts):
-            own = {w: np.log(1 + (len(texts) - seen[w] + 0.5) / (seen[w] + 0.5)) * c * (_K1 + 1)
+            own = {w: np.log(1 + (known.texts - seen[w] + 0.5) / (seen[w] + 0.5)) * c * (_K1 + 1)
                    / (c + _K1 * (1 - _B + _B * len(words) / mean)) for w, c in Counter(words).items()}
             whole = sum(own.values())
             for w, x in own.items():
@@ -206,16 +224,23 @@ def leaked_items(text: Column, items: DataFrame, threshold: float = 0.7, overlap
     ``threshold`` is the share of an item's own BM25 score that a passage must reach, and
     ``overlap`` the share of word pairs of the question and of the answer. Texts are read
     whole. Null and empty texts and items leak nothing; equal items are all reported. The
-    index goes to every executor in pieces of about ``piece_bytes`` of item text.
+    index goes to every executor in pieces of about ``piece_bytes`` of item text, which
+    share one set of word statistics, so their number does not change what is found.
     """
     spark = items.sparkSession
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = -(-total // piece_bytes) or 1
-    found = []
+    found, known = [], ItemStatistics()
+
+    def part(piece: int) -> list[tuple[int, str]]:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(pieces)) == piece)
+        return [tuple(r) for r in own.select("item_id", "text").orderBy("item_id").collect()]
+
+    if pieces > 1:
+        for piece in range(pieces):
+            known.add(part(piece))
     for piece in range(pieces):
-        rows = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(pieces)) == piece)
-                .select("item_id", "text").orderBy("item_id").collect())
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold))
+        index = spark.sparkContext.broadcast(ItemIndex(part(piece), threshold, statistics=known if pieces > 1 else None))
         found.append(_search(index, overlap)(text))
     return F.concat(*found)
 

@@ -9,18 +9,18 @@ characters.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 MAX_GRAM = 5
-_WORD = re.compile(r"[^\W\d_]+")
-_WORD_SQL = r"[\\p{L}\\p{M}]+"
+# Letters with their combining marks, without which many scripts have no whole words.
+_WORD = r"[\p{L}\p{M}]+"
 
 
 @dataclass
@@ -56,7 +56,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1000,
                            for x in (lang, min(1.0, rows_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     words = (rows.where(draw < share[F.col("lang")])
-             .select("lang", F.explode(F.expr(f"regexp_extract_all(lower(text), '{_WORD_SQL}', 0)"))
+             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
                      .alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     grams = F.flatten(F.transform(
@@ -96,7 +96,7 @@ class _Scorer(dict):
 
     def __missing__(self, token: str) -> int:
         row = self[token] = len(self)
-        self.table[row] = sum((self.word(w) for w in _WORD.findall(token)), start=np.zeros(self.table.shape[1]))
+        self.table[row] = sum((self.word(w) for w in regex.findall(_WORD, token)), start=np.zeros(self.table.shape[1]))
         return row
 
     def word(self, word: str) -> np.ndarray:

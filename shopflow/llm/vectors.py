@@ -83,7 +83,7 @@ def _tiles(k: int):
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0,
-                block: int = 1024, shard: int = 4096, columns: int = 32) -> DataFrame:
+                block: int = 1024, shard: int = 4096, columns: int | None = None) -> DataFrame:
     """The ``k`` best-scoring other rows of every query row, ranked from 1.
 
     ``vectors`` has ``vec_id`` and ``embedding``. A component ``x`` counts as
@@ -92,7 +92,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     take no part. Rows of other widths are compared over the components that both
     have. A repeated row is a candidate of its own, and as a query has its own list.
     Shards are dealt over ``columns`` columns and each block of queries is sent to
-    every column once, so a task holds one tile at a time.
+    every column once, so a task holds one tile at a time. By default the columns grow
+    with the table: 16 shards in each, and at least 32 columns.
     """
     spark = vectors.sparkSession
     x = F.col("embedding")
@@ -104,6 +105,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
              F.coalesce(is_query, F.lit(False)).alias("is_query"))
      .write.parquet(path))
     rows = spark.read.parquet(path)
+    columns = columns or max(32, -(-rows.count() // (16 * shard)))
     shards = (rows.select("row", "id", "vec").mapInArrow(_pack(shard), _PACKED)
               .withColumn("column", F.pmod(F.xxhash64("block"), F.lit(columns))))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(columns - 1).cast("long")))

@@ -170,6 +170,27 @@ def test_language_of_held_out_text(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_words_with_combining_marks_are_known_whole(spark):
+    """A made-up choice of common words of two languages that share a script."""
+    texts = {"hi": "हिन्दी में यह किताब है और मैं पढ़ता हूँ", "mr": "मराठी मध्ये हे पुस्तक आहे आणि मी वाचतो"}
+    model = languages.train(spark.createDataFrame([(t, k) for k, t in texts.items() for _ in range(3)], "text string, lang string"))
+    scorer = languages._Scorer(model)
+    for lang, text in texts.items():
+        for word in text.split():
+            assert word in model.index and scorer.table[scorer[word]].argmax() == model.languages.index(lang)
+        # Punctuation beside a known word leaves it known.
+        assert (scorer.table[scorer[f"({word},"]] == model.scores[model.index[word]]).all()
+
+
+def test_number_of_index_pieces_changes_nothing(spark):
+    rng = random.Random(13)
+    items = [(i, " ".join(words(rng, rng.randrange(8, 40)))) for i in range(60)]
+    texts = [" ".join([*words(rng, 20), *t.split()[:rng.randrange(5, 41)], *words(rng, 20)]) for _, t in items]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted(map(tuple, benchmarks.find_leaks(docs_of(spark, texts), table, threshold=0.5, piece_bytes=n).collect())) for n in (1 << 20, 3000)]
+    assert found[0] and [r[:4] for r in found[0]] == [r[:4] for r in found[1]]
+
+
 def test_rates_meet_their_targets(spark):
     rng = random.Random(7)
     kinds = {"good": "fine", "bad": "awful"}
