@@ -69,7 +69,7 @@ def feed_ingest_validated_orders(spark: SparkSession, data_dir: str,
             "order_id", "user_name", "gender", "goods", "goods_type", "brand", "order_time",
             "event_ms", "price", "num", "total_price", "status", "address", "phone")])
     landed.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    valid = spark.read.parquet(out).where(F.col("outcome") == "valid")
+    valid = spark.read.schema(landed.schema).parquet(out).where(F.col("outcome") == "valid")
     return valid.select("feed_offset", "order_id", "user_name", "gender", "goods", "goods_type",
                         "brand", "order_time", "event_ms",
                         clock.to_timestamp_ms("event_ms").alias("event_time"), "price", "num",

@@ -51,13 +51,13 @@ def clean_order_history(spark: SparkSession, data_dir: str, out_path: str | None
     once = tables.shop_orders(spark, data_dir).groupBy(*CONTENT_COLUMNS).agg(
         F.min("arrival_ts").alias("first_arrival"), F.count_distinct("arrival_ts").alias("deliveries"))
     usable = F.col("order_time_series").isNotNull() & F.col("num").isNotNull() & F.col("total_price").isNotNull()
-    (with_catalog_brand(once, tables.brand_catalog(spark, data_dir))
-     .select("first_arrival", "deliveries", "order_id", "user_name", "gender", "goods", "goods_type", "brand",
-             clock.to_timestamp_ms("order_time_series").alias("event_time"), money("price").alias("price"), "num",
-             money("total_price").alias("total_price"), "status", "address", "phone",
-             F.when(usable, "clean").otherwise("quarantine").alias("outcome"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
-    return spark.read.parquet(out).where("outcome = 'clean'").drop("outcome")
+    rows = (with_catalog_brand(once, tables.brand_catalog(spark, data_dir))
+            .select("first_arrival", "deliveries", "order_id", "user_name", "gender", "goods", "goods_type", "brand",
+                    clock.to_timestamp_ms("order_time_series").alias("event_time"), money("price").alias("price"), "num",
+                    money("total_price").alias("total_price"), "status", "address", "phone",
+                    F.when(usable, "clean").otherwise("quarantine").alias("outcome")))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).where("outcome = 'clean'").drop("outcome")
 
 
 CLEAN_ORDER_HISTORY_SQL = r"""

@@ -61,16 +61,20 @@ def order_stream(spark: SparkSession, data_dir: str,
 
 def feed_stream_dashboard_totals(spark: SparkSession, data_dir: str, root: str | None = None,
                                  processing_time: str | None = "5 seconds",
-                                 files_per_trigger: int | None = None, **kw) -> DataFrame:
+                                 files_per_trigger: int | None = None, most_batches: int | None = None, **kw) -> DataFrame:
     """Stream the topic into cumulative (dimension, key) totals of closed
-    one-minute windows, with a 3 s disorder allowance shared by all dimensions."""
+    one-minute windows, with a 3 s disorder allowance shared by all dimensions.
+
+    ``most_batches`` stops after so many batches, though input is left; a run with the same
+    ``root`` resumes.
+    """
     root = root or new_work_dir(spark, "feed-dashboard")
     totals = AccumulatedTotals(root, ["dimension", "key"], ["units", "amount"], casts=TOTAL_CASTS)
     handler = EventTimeWindows(root, ["dimension", "key"], "1 minute", "3 seconds", FEED_ORDER,
                                _feed_position, UNITS_AMOUNT, totals,
                                explode=dimension_rows, **kw)
     run_available(valid_feed_stream(spark, data_dir, files_per_trigger), handler,
-                  f"{root}/checkpoint", processing_time)
+                  f"{root}/checkpoint", processing_time, most_batches)
     handler.finish(spark)
     return totals.read(spark).select("dimension", "key", "units", "amount")
 
@@ -82,12 +86,12 @@ def feed_stream_result_store(spark: SparkSession, data_dir: str, root: str | Non
 
     Each batch adds the windows it closes to the live store in ``<root>/result_store``, once
     however often it is retried; a run with the same ``root`` resumes. The result is the store
-    as the end of the input leaves it, with every window closed.
+    as the end of the input leaves it, with every window closed; it is kept in ``<root>/store``.
     """
     root = root or new_work_dir(spark, "feed-store")
     feed = StoreFeed(spark, root, FEED_ORDER, _feed_position, **kw)
     run_available(valid_feed_stream(spark, data_dir, files_per_trigger), feed, f"{root}/checkpoint", processing_time)
-    return tables.result_store(spark, feed.ended(spark))
+    return feed.ended(spark).read()
 
 
 def _gender_rows(kept: DataFrame) -> DataFrame:
@@ -232,15 +236,19 @@ def stream_running_state(spark: SparkSession, data_dir: str, root: str | None =
 
 def count_windows_per_gender_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                                     size: int = 100, files_per_trigger: int | None = None,
-                                    **kw) -> DataFrame:
+                                    most_batches: int | None = None, **kw) -> DataFrame:
     """Blocks of 100 consecutive orders per gender from the order stream,
-    the unfinished block carried in state between batches."""
+    the unfinished block carried in state between batches.
+
+    ``most_batches`` stops after so many batches, though input is left; a run with the same
+    ``root`` resumes.
+    """
     root = root or new_work_dir(spark, "count-blocks")
     handler = CountBlocks(root, "gender", size, ARRIVAL_ORDER, _arrival_position,
                           tiebreak=sequence.copies_tiebreak, **kw)
     stream = order_stream(spark, data_dir, files_per_trigger).where(F.col("num").isNotNull()) \
         .withColumn("amount", F.col("total_price").try_cast("decimal(18,2)"))
-    run_available(stream, handler, f"{root}/checkpoint")
+    run_available(stream, handler, f"{root}/checkpoint", most_batches=most_batches)
     return handler.read(spark).select("gender", "block_no", "first_arrival", "last_arrival",
                                       "units", "amount")
 

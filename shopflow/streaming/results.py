@@ -137,8 +137,8 @@ class StoreFeed:
         finally:
             batch.unpersist()
 
-    def ended(self, spark: SparkSession) -> str:
-        """Folder of the store as the end of the input leaves it, with every window closed.
+    def ended(self, spark: SparkSession) -> ResultStore:
+        """The store as the end of the input leaves it, with every window closed, in ``<root>/store``.
 
         The live store stays as it is, since a later batch finds these windows open again.
         """
@@ -147,6 +147,6 @@ class StoreFeed:
             job.finish(spark)
         now, last = self.store.read(), state.last_batch(spark, self.jobs[0].root, "progress")
         rows = kv.replace_latest(now, self._changes(now), ["store_key", "field"]) if self.closed else now
-        folder = state.batch_path(self.root, "ended", max(last, 0))
-        rows.write.mode("overwrite").parquet(f"{folder}/result_store.parquet")
-        return folder
+        closed = ResultStore(spark, f"{self.root}/store/result_store")
+        closed.log.write(rows, max(last, 0), whole=True)
+        return closed

@@ -22,6 +22,7 @@ units).
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -260,15 +261,33 @@ class AccumulatedTotals:
 
 
 def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  processing_time: str | None = None) -> None:
+                  processing_time: str | None = None, most_batches: int | None = None) -> None:
     """Run a ``foreachBatch`` stream over all currently available input and wait.
 
     With ``processing_time`` the trigger fires on that interval (the live
     job's checkpoint cadence); otherwise ``availableNow`` processes what is
-    there and stops.
+    there and stops. ``most_batches`` stops the query after so many batches, with
+    whatever input is left; a later run with the same checkpoint goes on from there.
     """
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if processing_time:
+    done = threading.Semaphore(0)
+
+    def counting(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        done.release()
+
+    writer = df.writeStream.foreachBatch(handler if most_batches is None else counting).option("checkpointLocation", checkpoint)
+    if most_batches is not None:
+        q = writer.start()
+        try:
+            for _ in range(most_batches):
+                while not done.acquire(timeout=1):
+                    if not q.isActive or not (q.status["isDataAvailable"] or q.status["isTriggerActive"]):
+                        break
+        finally:
+            q.stop()
+        if q.exception():
+            raise q.exception()
+    elif processing_time:
         q = writer.trigger(processingTime=processing_time).start()
         q.processAllAvailable()
         q.stop()

@@ -61,3 +61,11 @@ def test_streamed_store_is_the_streamed_totals(spark, small_dir, tmp_path):
     # A second run without new messages leaves the store as it is.
     again = streams.feed_stream_result_store(spark, small_dir, root, processing_time=None).collect()
     assert {(r.store_key, r.field): r.value for r in again} == rows
+
+
+def test_empty_tables_give_no_rows(spark, small_dir, tmp_path):
+    from shopflow.plans import feed
+    for name in ("shop_orders", "order_feed", "brand_catalog"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert history.clean_order_history(spark, str(tmp_path)).collect() == []
+    assert feed.feed_ingest_validated_orders(spark, str(tmp_path)).collect() == []

@@ -248,3 +248,15 @@ def test_restart_without_new_input_returns_the_same_rows(spark, small_dir, tmp_p
     first = sorted(map(tuple, job(spark, small_dir, root=str(tmp_path)).collect()), key=repr)
     again = sorted(map(tuple, job(spark, small_dir, root=str(tmp_path)).collect()), key=repr)
     assert first and first == again
+
+
+def test_a_run_stops_with_input_left_and_resumes(spark, small_dir, tmp_path):
+    split, root = split_table(spark, small_dir, "order_feed", ["broker_ts", "feed_offset"], 4, str(tmp_path)), str(tmp_path / "root")
+
+    def totals(**kw):
+        rows = streams.feed_stream_dashboard_totals(spark, split, root, processing_time=None, files_per_trigger=1, **kw).collect()
+        return {(r.dimension, r.key): (r.units, r.amount) for r in rows}
+
+    whole = expected_feed_totals(spark, small_dir)
+    assert totals(most_batches=1)["default", "default"][0] < 0.6 * whole["default", "default"][0]
+    assert totals() == whole and totals(most_batches=1) == whole
