@@ -21,6 +21,7 @@ UNKNOWN = "und"
 MAX_GRAM = 5
 # Letters with their combining marks, without which many scripts have no whole words.
 _WORD = r"[\p{L}\p{M}]+"
+_words = regex.compile(_WORD).findall
 
 
 @dataclass
@@ -96,7 +97,7 @@ class _Scorer(dict):
 
     def __missing__(self, token: str) -> int:
         row = self[token] = len(self)
-        self.table[row] = sum((self.word(w) for w in regex.findall(_WORD, token)), start=np.zeros(self.table.shape[1]))
+        self.table[row] = sum((self.word(w) for w in _words(token)), start=np.zeros(self.table.shape[1]))
         return row
 
     def word(self, word: str) -> np.ndarray:
