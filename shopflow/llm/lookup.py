@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def join_narrow(wide: DataFrame, narrow: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_narrow(wide: DataFrame, narrow: DataFrame, on: list[str], how: str = "inner",
+                parts: str | None = None) -> DataFrame:
     """``wide`` joined with ``narrow``, a stored table of a few short columns.
 
     It is counted first. Up to ``BROADCAST_ROWS`` rows go to every task, and ``wide`` stays
-    where it is read; more are joined by a shuffle. The result is the same.
+    where it is read; more are joined by a shuffle. The result is the same. Where ``narrow``
+    has an array of short parts, ``parts`` names it, and these are counted in place of rows.
     """
-    return wide.join(F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow, on, how)
+    size = narrow.agg(F.sum(F.size(parts))).first()[0] or 0 if parts else narrow.count()
+    return wide.join(F.broadcast(narrow) if size <= BROADCAST_ROWS else narrow, on, how)

@@ -4,8 +4,8 @@ Every line is compared with all other lines. A passage may also be set into the
 of a line, so blocks of ``BLOCK`` words are compared too. Which blocks count depends on
 their content alone: those with the smallest hash of ``REACH`` in a row. Equal passages of
 ``BLOCK + REACH - 1`` words or more therefore always share one, at most ``REACH - 1`` words
-from either end. Around shared blocks every run of ``BLOCK`` words is then compared, so
-that such a passage goes from its first word to its last.
+from either end. From the outermost shared blocks the words are compared outwards with
+those of the earlier occurrences, so that such a passage goes from its first word to its last.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.lookup import join_narrow
 from shopflow.llm.words import hash_words, run_hashes, span_hashes, split_words
 from shopflow.session import new_work_dir
 
@@ -41,26 +42,24 @@ def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
     return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33
 
 
-def edge_runs(text: str, blocks: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of ``BLOCK`` words near ``blocks``: first words, two digests, and whether to look them up.
+def open_sides(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each block, whether the spans leave a word free within reach on its left, and on its right.
 
-    ``blocks`` are first words of blocks that other places share, ``gone`` of those among
-    them that repeat an earlier place. A run is looked up when it is near one of these and
-    holds a word that none of them covers.
+    ``blocks`` are first words. What lies after the last span counts as free.
     """
-    hashes = hash_words(split_words(text))
-    runs = run_hashes(hashes, BLOCK)
+    change = np.zeros(int(max(ends.max(), blocks.max() + BLOCK)) + REACH + 1, dtype=np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    free = np.concatenate(([0], np.cumsum(np.cumsum(change) == 0)))
+    after = blocks + BLOCK
+    return free[blocks] > free[np.maximum(blocks - REACH + 1, 0)], free[after + REACH - 1] > free[after]
 
-    def near(starts: np.ndarray, before: int, after: int, size: int) -> np.ndarray:
-        change = np.zeros(size + 1, dtype=np.int64)
-        np.add.at(change, np.maximum(starts - before, 0), 1)
-        np.add.at(change, np.minimum(starts + after, size), -1)
-        return np.cumsum(change[:-1]) > 0
 
-    starts = np.flatnonzero(near(blocks, REACH - 1, REACH, len(runs)))
-    left = np.concatenate(([0], np.cumsum(~near(gone, 0, BLOCK, len(hashes)))))
-    asked = near(gone, REACH - 1, REACH, len(runs))[starts] & (left[starts + BLOCK] > left[starts])
-    return starts, runs[starts], hashes[starts] >> 33, asked
+def words_beside(text: str, blocks: list[int], left: list[bool]) -> list[np.ndarray]:
+    """Hashes of the words within reach of each block, from the block outwards."""
+    hashes = hash_words(split_words(text))
+    return [hashes[max(at - REACH + 1, 0):at][::-1] if before else hashes[at + BLOCK:at + BLOCK + REACH - 1]
+            for at, before in zip(blocks, left, strict=True)]
 
 
 def _blocks(hashes: np.ndarray) -> np.ndarray:
@@ -82,6 +81,50 @@ def _merge(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return out
 
 
+def _later(place: Column, first: Column, start: Column, end: Column, first_end: Column) -> Column:
+    """The span from ``start`` to ``end`` if its place comes after the first one, else null.
+
+    What overlaps its own first occurrence, as in a text that goes round, goes from the end of that on.
+    """
+    own = (first["doc"] == place["doc"]) & (first["mark"] == place["mark"])
+    start = F.when(own, F.greatest(start, first_end)).otherwise(start)
+    return F.when((place > first) & (start < end), F.struct(start.alias("start"), end.alias("end"), first["doc"].alias("first")))
+
+
+def extend_blocks(beside: DataFrame, path: str) -> DataFrame:
+    """How far equal blocks go on alike: ``doc``, ``mark`` and the span beside the block.
+
+    ``beside`` has a row for each side of each occurrence: the block's digests ``a`` and
+    ``b``, its place ``doc``, ``mark`` and ``start``, ``left``, and ``words`` from the block
+    outwards. Each is compared with the earliest of its group. Those that part from it at
+    the same word in the same way form a new group, which is compared from there on, until
+    every group has one member. So each goes as far as it equals any earlier occurrence.
+    """
+    spark, place, step = beside.sparkSession, F.struct("doc", "mark", "start"), 0
+    beside.withColumn("done", F.lit(0)).write.parquet(f"{path}/beside0")
+    while True:
+        members = spark.read.parquet(f"{path}/beside{step}")
+        firsts = (members.groupBy("a", "b").agg(F.min(F.struct(place.alias("place"), "words")).alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("a", "b", F.col("first.place").alias("first"), F.col("first.words").alias("model")))
+        parts = F.array_position(F.zip_with("words", "model", lambda x, y: ~x.eqNullSafe(y)), True)
+        same = F.when(F.col("parts") > 0, F.col("parts") - 1).otherwise(F.size("words")).cast("int")
+        # Words at which a text ends have nothing to go on with.
+        (members.join(firsts, ["a", "b"]).where(place > F.col("first")).withColumn("parts", parts).withColumn("same", same)
+         .withColumn("done", F.col("done") + F.col("same"))
+         .select(F.xxhash64("a", "same", F.get("words", F.col("same"))).alias("a"), "b", "doc", "mark", "start", "left",
+                 F.slice("words", F.col("same") + 1, REACH).alias("words"), "done", "first")
+         .write.parquet(f"{path}/steps/step={step}"))
+        step += 1
+        left = spark.read.parquet(f"{path}/steps/step={step - 1}").where(F.size("words") > 0).drop("first")
+        if left.isEmpty():
+            break
+        left.write.parquet(f"{path}/beside{step}")
+    edge, first = F.col("start") + BLOCK, F.col("first")
+    span = F.when(F.col("left"), _later(place, first, F.col("start") - F.col("done"), F.col("start"), first["start"] + BLOCK)).otherwise(
+        _later(place, first, edge, edge + F.col("done"), first["start"] + BLOCK + F.col("done")))
+    return spark.read.parquet(f"{path}/steps").select("doc", "mark", span.alias("span")).where("span is not null")
+
+
 def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     """Documents that repeat earlier text, without what they repeat.
 
@@ -93,57 +136,73 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
 
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
     @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>")
     def units(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b"])
 
-    @F.pandas_udf("start array<int>, a array<long>, b array<int>, asked array<boolean>")
-    def runs(texts: pd.Series, blocks: pd.Series, gone: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([edge_runs(t, np.asarray(s, dtype=np.int64), np.asarray(g, dtype=np.int64))
-                             for t, s, g in zip(texts, blocks, gone, strict=True)], columns=["start", "a", "b", "asked"])
+    @F.pandas_udf("left array<boolean>, right array<boolean>")
+    def sides(blocks: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([open_sides(*row) for row in zip(blocks, starts, ends, strict=True)], columns=["left", "right"])
+
+    @F.pandas_udf("array<array<long>>")
+    def beside(texts: pd.Series, blocks: pd.Series, left: pd.Series) -> pd.Series:
+        return pd.Series([words_beside(*row) for row in zip(texts, blocks, left, strict=True)])
+
+    @F.pandas_udf("array<struct<start:int,end:int,first:long>>")
+    def merged(spans: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("start", "end", "first"), m, strict=True))
+                           for m in _merge([(s["start"], s["end"], s["first"]) for s in found])] for found in spans])
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans, strict=True):
             words = [m.span() for m in _WORD.finditer(text)]
-            merged = [(words[a][0], words[b - 1][1], first)
-                      for a, b, first in _merge([(s["start"], s["end"], s["first"]) for s in found])]
+            gone = [(words[s["start"]][0], words[s["end"] - 1][1], s["first"]) for s in found]
             kept, at = [], 0
-            for start, end, _ in merged:
+            for start, end, _ in gone:
                 kept.append(text[at:start])
                 at = end
             rows.append(("".join([*kept, text[at:]]),
-                         [dict(zip(("start", "end", "first_doc_id"), m, strict=True)) for m in merged]))
+                         [dict(zip(("start", "end", "first_doc_id"), m, strict=True)) for m in gone]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     # Texts are found again by id and hash, so that different texts of one id stay apart.
+    key = ["doc", "mark"]
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
-    (rows.select("doc", "mark", units("text").alias("u"))
-     .select("doc", "mark", F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end")).alias("u"))
-     .select("u.a", "u.b", "doc", "mark", "u.start", "u.end").write.parquet(f"{path}/units"))
-    found = spark.read.parquet(f"{path}/units")
+    found = stored(rows.select(*key, units("text").alias("u"))
+                   .select(*key, F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end")).alias("u"))
+                   .select("u.a", "u.b", *key, "u.start", "u.end"), "units")
+    # One digest tells nearly all units that stand once; only the others are looked at in full.
+    twice = stored(found.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a"), "twice")
+    shared = stored(join_narrow(found, twice, ["a"], "left_semi"), "shared")
     place = F.struct("doc", "mark", "start")
-    # What overlaps its own first occurrence, as in a text that goes round, goes from the end of that on.
-    own = (F.col("first.doc") == F.col("doc")) & (F.col("first.mark") == F.col("mark"))
-    start = F.when(own, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
-    again = F.when(place > F.col("first"), F.struct(start.alias("start"), "end", F.col("first.doc").alias("first")))
-    twice = found.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    shared = found.join(twice, ["a", "b"], "left_semi")
-    firsts = shared.groupBy("a", "b").agg(F.min(place).alias("first"))
-    block = F.when(F.col("end") - F.col("start") == BLOCK, F.col("start"))
-    (shared.join(firsts, ["a", "b"]).groupBy("doc", "mark")
-     .agg(F.collect_set(again).alias("spans"), F.collect_set(block).alias("blocks"),
-          F.collect_set(F.when(place > F.col("first"), block)).alias("gone")).write.parquet(f"{path}/shared"))
-    known = spark.read.parquet(f"{path}/shared")
-    (rows.join(known.where(F.size("blocks") > 0), ["doc", "mark"]).select("doc", "mark", runs("text", "blocks", "gone").alias("r"))
-     .select("doc", "mark", F.explode(F.arrays_zip("r.a", "r.b", "r.start", "r.asked")).alias("r"))
-     .select("r.a", "r.b", "doc", "mark", "r.start", "r.asked").write.parquet(f"{path}/runs"))
-    near = spark.read.parquet(f"{path}/runs")
-    edges = (near.where("asked").withColumn("end", F.col("start") + BLOCK)
-             .join(near.groupBy("a", "b").agg(F.min(place).alias("first")), ["a", "b"])
-             .groupBy("doc", "mark").agg(F.collect_set(again).alias("spans")))
-    spans = (known.select("doc", "mark", "spans").union(edges).where(F.size("spans") > 0)
-             .groupBy("doc", "mark").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return (rows.join(spans, ["doc", "mark"]).select("doc_id", cut("text", "spans").alias("cut"))
+    firsts = stored(shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
+    span = _later(place, F.col("first"), F.col("start"), F.col("end"), F.col("first.start") + F.col("end") - F.col("start"))
+    block = F.col("end") - F.col("start") == BLOCK
+    again = stored(join_narrow(shared, firsts, ["a", "b"]).where(place > F.col("first"))
+                   .select("a", "b", *key, F.when(block, F.col("start")).alias("block"), span.alias("span")), "again")
+
+    blocks = F.filter("all", lambda s: s["block"].isNotNull())
+    spans = F.filter("all", lambda s: s["span"].isNotNull())
+    ends = (again.groupBy(*key).agg(F.collect_list(F.struct("a", "b", "block", "span")).alias("all"))
+            .select(blocks.alias("blocks"), spans.alias("spans")).where("size(blocks) > 0 and size(spans) > 0")
+            .select("blocks", sides("blocks.block", "spans.span.start", "spans.span.end").alias("open"))
+            .select(F.explode(F.arrays_zip("blocks", "open.left", "open.right")).alias("o"))
+            .where("o.left or o.right").groupBy("o.blocks.a", "o.blocks.b")
+            .agg(F.max("o.left").alias("on_left"), F.max("o.right").alias("on_right")))
+    asked = F.filter(F.array(F.when(F.col("on_left"), True), F.when(F.col("on_right"), False)), lambda x: x.isNotNull())
+    edges = stored(join_narrow(shared.where(block), stored(ends, "ends"), ["a", "b"])
+                   .select("a", "b", *key, "start", F.explode(asked).alias("left"))
+                   .groupBy(*key).agg(F.collect_list(F.struct("a", "b", "start", "left")).alias("edges")), "edges")
+    words = (join_narrow(rows, edges, key, parts="edges").select(*key, "edges", beside("text", "edges.start", "edges.left").alias("words"))
+             .select(*key, F.explode(F.arrays_zip("edges", "words")).alias("e"))
+             .select(F.xxhash64("e.edges.a", "e.edges.left").alias("a"), "e.edges.b", *key, "e.edges.start", "e.edges.left", "e.words"))
+    gone = stored(again.where("span is not null").select(*key, "span").union(extend_blocks(words, path))
+                  .groupBy(*key).agg(F.collect_set("span").alias("spans")).select(*key, merged("spans").alias("spans")), "gone")
+    return (join_narrow(rows, gone, key, parts="spans").select("doc_id", cut("text", "spans").alias("cut"))
             .select("doc_id", "cut.*"))
