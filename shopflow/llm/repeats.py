@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.lookup import join_narrow
@@ -27,7 +27,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
-    """Lines and chosen blocks of a text: first words, ends (exclusive) and two digests of each.
+    """Lines and chosen blocks of a text: first words, ends (exclusive), two digests, and which are blocks.
 
     A-Z and a-z, and any white space, count as equal. Lines of fewer than ``least`` words,
     and empty ones, are no units.
@@ -39,20 +39,7 @@ def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
     blocks = _blocks(run_hashes(hashes, BLOCK))
     starts = np.concatenate((ends - sizes[sizes >= max(1, least)], blocks))
     ends = np.concatenate((ends, blocks + BLOCK))
-    return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33
-
-
-def open_sides(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each block, whether the spans leave a word free within reach on its left, and on its right.
-
-    ``blocks`` are first words. What lies after the last span counts as free.
-    """
-    change = np.zeros(int(max(ends.max(), blocks.max() + BLOCK)) + REACH + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
-    free = np.concatenate(([0], np.cumsum(np.cumsum(change) == 0)))
-    after = blocks + BLOCK
-    return free[blocks] > free[np.maximum(blocks - REACH + 1, 0)], free[after + REACH - 1] > free[after]
+    return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33, np.arange(len(starts)) >= len(starts) - len(blocks)
 
 
 def words_beside(text: str, blocks: list[int], left: list[bool]) -> list[np.ndarray]:
@@ -92,37 +79,36 @@ def _later(place: Column, first: Column, start: Column, end: Column, first_end:
 
 
 def extend_blocks(beside: DataFrame, path: str) -> DataFrame:
-    """How far equal blocks go on alike: ``doc``, ``mark`` and the span beside the block.
+    """How far repeated blocks go on like earlier ones: ``doc``, ``mark`` and the ``span`` beside the block.
 
     ``beside`` has a row for each side of each occurrence: the block's digests ``a`` and
-    ``b``, its place ``doc``, ``mark`` and ``start``, ``left``, and ``words`` from the block
-    outwards. Each is compared with the earliest of its group. Those that part from it at
-    the same word in the same way form a new group, which is compared from there on, until
-    every group has one member. So each goes as far as it equals any earlier occurrence.
+    ``b``, its place ``doc``, ``mark`` and ``start``, ``left``, ``asks`` (whether an answer is
+    wanted) and ``words`` from the block outwards. Each is compared with the earliest of its
+    group. Those that part from it at the same word in the same way form a new group, which
+    is compared from there on, until no group has two members. So each goes as far as it
+    equals any earlier occurrence. Tables are written under ``path``.
     """
     spark, place, step = beside.sparkSession, F.struct("doc", "mark", "start"), 0
-    beside.withColumn("done", F.lit(0)).write.parquet(f"{path}/beside0")
-    while True:
-        members = spark.read.parquet(f"{path}/beside{step}")
-        firsts = (members.groupBy("a", "b").agg(F.min(F.struct(place.alias("place"), "words")).alias("first"), F.count("*").alias("n"))
-                  .where("n > 1").select("a", "b", F.col("first.place").alias("first"), F.col("first.words").alias("model")))
+    beside.withColumn("done", F.lit(0)).write.parquet(f"{path}/beside")
+    members = spark.read.parquet(f"{path}/beside")
+    while not members.isEmpty():
+        firsts = (members.groupBy("a", "b")
+                  .agg(F.min(F.struct(place.alias("place"), "words")).alias("first"), F.count("*").alias("n"), F.max("asks").alias("asked"))
+                  .where("n > 1 and asked").select("a", "b", F.col("first.place").alias("first"), F.col("first.words").alias("model")))
         parts = F.array_position(F.zip_with("words", "model", lambda x, y: ~x.eqNullSafe(y)), True)
-        same = F.when(F.col("parts") > 0, F.col("parts") - 1).otherwise(F.size("words")).cast("int")
-        # Words at which a text ends have nothing to go on with.
-        (members.join(firsts, ["a", "b"]).where(place > F.col("first")).withColumn("parts", parts).withColumn("same", same)
-         .withColumn("done", F.col("done") + F.col("same"))
-         .select(F.xxhash64("a", "same", F.get("words", F.col("same"))).alias("a"), "b", "doc", "mark", "start", "left",
-                 F.slice("words", F.col("same") + 1, REACH).alias("words"), "done", "first")
+        same = F.when(parts > 0, parts - 1).otherwise(F.size("words")).cast("int")
+        (members.join(firsts, ["a", "b"]).where(place > F.col("first")).withColumn("same", same)
+         .select(F.xxhash64("a", "same", F.get("words", F.col("same"))).alias("a"), "b", "doc", "mark", "start", "left", "asks",
+                 F.slice("words", F.col("same") + 1, REACH).alias("words"), (F.col("done") + F.col("same")).alias("done"), "first")
          .write.parquet(f"{path}/steps/step={step}"))
+        members = spark.read.parquet(f"{path}/steps/step={step}").where(F.size("words") > 0).drop("first")
         step += 1
-        left = spark.read.parquet(f"{path}/steps/step={step - 1}").where(F.size("words") > 0).drop("first")
-        if left.isEmpty():
-            break
-        left.write.parquet(f"{path}/beside{step}")
+    if not step:
+        return beside.select("doc", "mark", F.lit(None).cast("struct<start:int,end:int,first:long>").alias("span")).limit(0)
     edge, first = F.col("start") + BLOCK, F.col("first")
     span = F.when(F.col("left"), _later(place, first, F.col("start") - F.col("done"), F.col("start"), first["start"] + BLOCK)).otherwise(
         _later(place, first, edge, edge + F.col("done"), first["start"] + BLOCK + F.col("done")))
-    return spark.read.parquet(f"{path}/steps").select("doc", "mark", span.alias("span")).where("span is not null")
+    return spark.read.parquet(f"{path}/steps").where("asks").select("doc", "mark", span.alias("span")).where("span is not null")
 
 
 def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
@@ -140,13 +126,9 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>")
+    @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>, block array<boolean>")
     def units(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b"])
-
-    @F.pandas_udf("left array<boolean>, right array<boolean>")
-    def sides(blocks: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([open_sides(*row) for row in zip(blocks, starts, ends, strict=True)], columns=["left", "right"])
+        return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b", "block"])
 
     @F.pandas_udf("array<array<long>>")
     def beside(texts: pd.Series, blocks: pd.Series, left: pd.Series) -> pd.Series:
@@ -175,8 +157,8 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     key = ["doc", "mark"]
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
     found = stored(rows.select(*key, units("text").alias("u"))
-                   .select(*key, F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end")).alias("u"))
-                   .select("u.a", "u.b", *key, "u.start", "u.end"), "units")
+                   .select(*key, F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end", "u.block")).alias("u"))
+                   .select("u.a", "u.b", *key, "u.start", "u.end", "u.block"), "units")
     # One digest tells nearly all units that stand once; only the others are looked at in full.
     twice = stored(found.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a"), "twice")
     shared = stored(join_narrow(found, twice, ["a"], "left_semi"), "shared")
@@ -184,25 +166,32 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     firsts = stored(shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
     span = _later(place, F.col("first"), F.col("start"), F.col("end"), F.col("first.start") + F.col("end") - F.col("start"))
     block = F.col("end") - F.col("start") == BLOCK
-    again = stored(join_narrow(shared, firsts, ["a", "b"]).where(place > F.col("first"))
-                   .select("a", "b", *key, F.when(block, F.col("start")).alias("block"), span.alias("span")), "again")
-
-    blocks = F.filter("all", lambda s: s["block"].isNotNull())
-    spans = F.filter("all", lambda s: s["span"].isNotNull())
-    ends = (again.groupBy(*key).agg(F.collect_list(F.struct("a", "b", "block", "span")).alias("all"))
-            .select(blocks.alias("blocks"), spans.alias("spans")).where("size(blocks) > 0 and size(spans) > 0")
-            .select("blocks", sides("blocks.block", "spans.span.start", "spans.span.end").alias("open"))
-            .select(F.explode(F.arrays_zip("blocks", "open.left", "open.right")).alias("o"))
-            .where("o.left or o.right").groupBy("o.blocks.a", "o.blocks.b")
-            .agg(F.max("o.left").alias("on_left"), F.max("o.right").alias("on_right")))
-    asked = F.filter(F.array(F.when(F.col("on_left"), True), F.when(F.col("on_right"), False)), lambda x: x.isNotNull())
-    edges = stored(join_narrow(shared.where(block), stored(ends, "ends"), ["a", "b"])
-                   .select("a", "b", *key, "start", F.explode(asked).alias("left"))
-                   .groupBy(*key).agg(F.collect_list(F.struct("a", "b", "start", "left")).alias("edges")), "edges")
+    later = place > F.col("first")
+    # Blocks that go whole form stretches without a gap. Only those within reach of a stretch's end have words beside
+    # them to compare. On the left, where text goes round, the first of several equal blocks does so for all.
+    solid = later & F.col("block") & (F.coalesce(span["start"], F.lit(-1)) == F.col("start"))
+    text = Window.partitionBy(*key, "solid").orderBy("start")
+    stretch = Window.partitionBy(*key, "solid", "stretch")
+    equal = Window.partitionBy(*key, "solid", "a", "b").orderBy("start")
+    on_left = F.col("solid") & (F.col("start") - F.min("start").over(stretch) < REACH - 1) & F.coalesce(
+        F.col("start") - F.lag("start").over(equal) >= REACH, F.lit(True))
+    on_right = F.col("solid") & (F.max("start").over(stretch) - F.col("start") < REACH - 1)
+    places = stored(join_narrow(shared, firsts, ["a", "b"]).withColumn("solid", solid)
+                    .withColumn("gap", (F.col("start") - F.lag("start").over(text) > BLOCK).cast("int"))
+                    .withColumn("stretch", F.coalesce(F.sum("gap").over(text), F.lit(0)))
+                    .select("a", "b", *key, "start", "block", F.when(later, span).alias("span"),
+                            on_left.alias("on_left"), on_right.alias("on_right")), "places")
+    ends = stored(places.where("on_left or on_right").groupBy("a", "b")
+                  .agg(F.max("on_left").alias("ask_left"), F.max("on_right").alias("ask_right")), "ends")
+    asked = F.filter(F.array(*(F.when(F.col(f"ask_{side}"), F.struct(F.lit(side == "left").alias("left"), F.col(f"on_{side}").alias("asks")))
+                               for side in ("left", "right"))), lambda x: x.isNotNull())
+    edges = stored(join_narrow(places.where("block"), ends, ["a", "b"])
+                   .select("a", "b", *key, "start", F.explode(asked).alias("side")).select("a", "b", *key, "start", "side.*")
+                   .groupBy(*key).agg(F.collect_list(F.struct("a", "b", "start", "left", "asks")).alias("edges")), "edges")
     words = (join_narrow(rows, edges, key, parts="edges").select(*key, "edges", beside("text", "edges.start", "edges.left").alias("words"))
              .select(*key, F.explode(F.arrays_zip("edges", "words")).alias("e"))
-             .select(F.xxhash64("e.edges.a", "e.edges.left").alias("a"), "e.edges.b", *key, "e.edges.start", "e.edges.left", "e.words"))
-    gone = stored(again.where("span is not null").select(*key, "span").union(extend_blocks(words, path))
+             .select(F.xxhash64("e.edges.a", "e.edges.left").alias("a"), "e.edges.b", *key, "e.edges.start", "e.edges.left", "e.edges.asks", "e.words"))
+    gone = stored(places.where("span is not null").select(*key, "span").union(extend_blocks(words, path))
                   .groupBy(*key).agg(F.collect_set("span").alias("spans")).select(*key, merged("spans").alias("spans")), "gone")
     return (join_narrow(rows, gone, key, parts="spans").select("doc_id", cut("text", "spans").alias("cut"))
             .select("doc_id", "cut.*"))
