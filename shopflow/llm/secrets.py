@@ -27,6 +27,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 LIMITS = {"hex": 2.7, "mixed": 3.6}
 
+# Matches of a text are placed in blocks of so many.
+STEP = 128
+
 # Candidates that are no secrets: hashes of empty input (MD5, SHA-1, SHA-256), and
 # strings that spell out the alphabet or the digits.
 ALLOWED = (r"^(?:d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef95601890afd80709"
@@ -34,36 +37,70 @@ ALLOWED = (r"^(?:d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef956018
            r"|.*(?:abcdefghij|ABCDEFGHIJ|0123456789).*)$")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an integer array merged with all items before it.
+
+    ``merge`` must be associative, like a sum or a maximum. An array grows by being
+    copied, so the items are run through in blocks of ``STEP``, which are then joined:
+    the time stays in line with the number of items.
+    """
+    def scan(items: Column) -> Column:
+        def add(done: Column, item: Column) -> Column:
+            last = F.get(done, F.size(done) - 1)
+            return F.concat(done, F.array(F.when(last.isNull(), item).otherwise(merge(last, item))))
+        return F.aggregate(items, F.array().cast("array<int>"), add)
+
+    def join(blocks: Column) -> Column:
+        ends = scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return _let(ends, lambda e: F.flatten(F.transform(blocks, lambda block, k: F.when(k == 0, block).otherwise(
+            _let(F.get(e, k - 1), lambda before: F.transform(block, lambda x: merge(before, x)))))))
+
+    def blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(STEP))
+        return F.transform(starts, lambda at: scan(F.slice(items, at, STEP)))
+
+    return _let(values, lambda items: F.when(F.size(items) == 0, items).otherwise(_let(blocks(items), join)))
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """Start, end (code points, end exclusive) and text of every match, in order."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    step = F.struct(F.lit(0).alias("at"),
-                    F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,hit:string>>").alias("out"))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"),
-            F.lit(kind).alias("kind"), pair["hit"].alias("hit")))).alias("out"))
+    def placed(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda x, y: x + y)
+        return F.transform(F.arrays_zip(pairs.alias("pair"), ends.alias("end")), lambda p: F.struct(
+            (p["end"] - F.length(p["pair"]["hit"])).alias("start"), p["end"].alias("end"),
+            F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), p["pair"]["hit"].alias("hit")))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    return F.aggregate(pairs, step, add, lambda done: done["out"])
+    return _let(F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull()), placed)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _apart(spans: Column) -> Column:
+    """``spans``, sorted by start, without the random strings that overlap a known format."""
+    def known(name: str, none: int) -> Column:
+        return F.transform(spans, lambda s: F.when(s["kind"] != "random", s[name]).otherwise(F.lit(none)))
+
+    ended = running(known("end", 0), F.greatest)
+    begins = F.reverse(running(F.reverse(known("start", 2**31 - 1)), F.least))
+    rows = F.arrays_zip(spans.alias("span"), ended.alias("ended"), begins.alias("begins"))
+    free = F.filter(rows, lambda r: (r["span"]["kind"] != "random")
+                    | ((r["ended"] <= r["span"]["start"]) & (r["begins"] >= r["span"]["end"])))
+    return F.transform(free, lambda r: r["span"])
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
-    The sum of ``c * log2(c)`` over the characters of a window, ``c`` times each,
-    changes by one term when a character enters and by one when another leaves, so
-    it is carried along instead of counted anew. Shorter strings are taken whole; an
-    empty string gives 0. The characters must be ASCII.
+    The number of times that each character stands in the window is carried along: one
+    count changes when a character enters and one when another leaves, and with it one
+    term of the sum of ``c * log2(c)``. Shorter strings are taken whole; an empty string
+    gives 0. The characters must be ASCII, and ``window`` at most 255.
     """
     return _let(F.transform(F.split(string, ""), lambda c: F.ascii(c)),
                 lambda codes: F.when(F.length(string) > 0, _code_entropy(codes, window)).otherwise(F.lit(0.0)))
@@ -72,26 +109,31 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
 def _code_entropy(codes: Column, window: int) -> Column:
     size = F.least(F.size(codes), F.lit(window))
 
+    def change(code: Column, by: int, full: Column) -> Column:
+        return F.struct(code.alias("code"), F.lit(by).alias("by"), full.alias("full"))
+
+    def moves(code: Column, i: Column) -> Column:
+        """What leaves the window before ``i``, if it is full, and what enters at ``i``."""
+        enters = change(code, 1, i + 1 >= size)
+        return F.when(i < size, F.array(enters)).otherwise(F.array(change(F.get(codes, i - size), -1, F.lit(False)), enters))
+
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    def step(new: Column, i: Column) -> Column:
-        """What enters at ``i`` and what leaves, with their counts in the window before."""
-        old = F.get(codes, i - size)
-        before = F.slice(codes, F.greatest(i - size, F.lit(0)) + 1, F.least(i, size))
-        return F.struct(i.alias("i"), (new == old).alias("same"),
-                        F.size(F.filter(before, lambda c: c == new)).alias("came"),
-                        F.size(F.filter(before, lambda c: c == old)).alias("gone"))
-
-    def shift(done: Column, at: Column) -> Column:
-        total = F.when(at["same"], done["total"]).otherwise(
-            done["total"] + term(at["came"] + 1) - term(at["came"])
-            + term(at["gone"] - 1) - term(at["gone"]))
-        return F.struct(total.alias("total"), F.when(at["i"] + 1 >= size, F.least(done["least"], total))
-                        .otherwise(done["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    best = F.aggregate(F.transform(codes, step), start, shift, lambda done: done["least"])
+    def shift(done: Column, move: Column) -> Column:
+        """``counts`` is a text whose character at a code's place has that code's count as its own code."""
+        place = move["code"] + 1
+
+        def counted(count: Column) -> Column:
+            after = count + move["by"]
+            return _let(done["total"] + term(after) - term(count), lambda total: F.struct(
+                total.alias("total"), F.when(move["full"], F.least(done["least"], total)).otherwise(done["least"]).alias("least"),
+                F.overlay(done["counts"], F.char(after), place, F.lit(1)).alias("counts")))
+
+        return _let(F.ascii(F.substring(done["counts"], place, F.lit(1))), counted)
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"), F.lit("\0" * 128).alias("counts"))
+    best = F.aggregate(F.flatten(F.transform(codes, moves)), start, shift, lambda done: done["least"])
     return F.log2(size.cast("double")) - best / size
 
 
@@ -124,9 +166,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = docs.select(
         *kept, F.array_sort(F.concat(assign, access, _spans(text, HEX, "hex", 2))).alias("formats"),
         F.filter(_spans(text, CANDIDATE, "random", 3), lambda s: _random(s["hit"])).alias("_random"))
-    apart = F.filter("_random", lambda r: ~F.exists(
-        "formats", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return found.select(*kept, "formats", F.array_sort(F.concat("formats", apart)).alias("secrets"))
+    both = F.array_sort(F.concat("formats", "_random"))
+    return found.select(*kept, "formats", _let(both, _apart).alias("secrets"))
 
 
 def secret_digest(found: DataFrame) -> DataFrame:
