@@ -43,8 +43,11 @@ def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
 
 
 def words_beside(text: str, blocks: list[int], left: list[bool]) -> list[np.ndarray]:
-    """Hashes of the words within reach of each block, from the block outwards."""
-    hashes = hash_words(split_words(text))
+    """Hashes of the words within reach of each block, from the block outwards.
+
+    32 bits do: only words at the same place beside equal blocks are compared.
+    """
+    hashes = (hash_words(split_words(text)) >> 32).astype(np.int32)
     return [hashes[max(at - REACH + 1, 0):at][::-1] if before else hashes[at + BLOCK:at + BLOCK + REACH - 1]
             for at, before in zip(blocks, left, strict=True)]
 
@@ -130,7 +133,7 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     def units(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b", "block"])
 
-    @F.pandas_udf("array<array<long>>")
+    @F.pandas_udf("array<array<int>>")
     def beside(texts: pd.Series, blocks: pd.Series, left: pd.Series) -> pd.Series:
         return pd.Series([words_beside(*row) for row in zip(texts, blocks, left, strict=True)])
 
