@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import new_work_dir
+
 ALLOW, BLOCK = "allow", "block"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,13 +67,36 @@ def stated_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def group_tokens(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Tokens with enough support, and the ``item`` that stands for all that always occur together.
+
+    ``labelled`` has ``tokens`` (distinct). Tokens stand together in all urls when as many urls
+    hold them and the hashes of these urls' token sets have the same sum. The item is the
+    smallest of them. There are at most as many rows as tokens in a url on average, divided
+    by the support.
+    """
+    mark = F.xxhash64(F.array_sort("tokens")).cast("decimal(20,0)")
+    least = labelled.count() * min_support
+    found = (labelled.select(F.explode("tokens").alias("token"), mark.alias("mark"))
+             .groupBy("token").agg(F.count("*").alias("n"), F.sum("mark").alias("urls")).where(F.col("n") >= least))
+    items = found.groupBy("n", "urls").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return items.select(F.explode("tokens").alias("token"), "item")
+
+
+def as_items(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct ``tokens`` of ``sets`` with the ``items`` of ``groups`` that they hold; sets without one go."""
+    return (sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+            .join(groups, "token").groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9,
                most_tokens: int = 3) -> DataFrame:
     """Token combinations that go with a verdict: ``tokens``, ``verdict``, ``confidence``, ``support``.
 
     ``labelled`` has ``tokens`` (distinct) and ``verdict``. A combination is dropped when
     it is longer than ``most_tokens``. Support bounds the number of combinations, whatever
-    the number of urls.
+    the number of urls. Every subset of tokens that stand together in enough urls is a
+    combination: give tokens that always do so as one (see ``group_tokens``).
     """
     mark = "verdict:"
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(mark), "verdict"))).alias("items"))
@@ -99,6 +124,24 @@ def match_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     return met.groupBy("tokens").agg(best.alias("mined"))
 
 
+def mined_verdicts(labelled: DataFrame, sets: DataFrame, min_support: float = 0.002, **mining: float) -> DataFrame:
+    """Verdict ``mined`` of every distinct token set in ``sets`` that a rule mined from ``labelled`` fits.
+
+    Rules are mined and matched on items. A url has an item if it has one of its tokens,
+    since each of them alone goes with the verdict as well as all together.
+    """
+    path, spark = new_work_dir(labelled.sparkSession, "urls"), labelled.sparkSession
+    group_tokens(labelled, min_support).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    # Urls without a frequent token count towards the support too.
+    baskets = (labelled.join(as_items(labelled, groups), "tokens", "left")
+               .select(F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "verdict"))
+    rules = mine_rules(baskets, min_support=min_support, **mining)
+    held = as_items(sets, groups)
+    found = match_rules(held.select(F.col("items").alias("tokens")), rules).withColumnRenamed("tokens", "items")
+    return held.join(found, "items").select("tokens", "mined")
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], default: str = ALLOW, **mining: float) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
 
@@ -115,7 +158,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = ALLOW, **mini
     if labelled.isEmpty():
         mined = undecided.select("tokens", F.lit(None).cast("string").alias("mined")).limit(0)
     else:
-        mined = match_rules(undecided, mine_rules(labelled, **mining))
+        mined = mined_verdicts(labelled, undecided, **mining)
     # Decided urls need no lookup: a null key keeps them out of the join's groups.
     key = F.when(F.col("stated").isNull(), F.col("tokens"))
     return (parts.withColumn("key", key).join(mined.withColumnRenamed("tokens", "key"), "key", "left")
