@@ -6,8 +6,10 @@ the matrix with itself holds every overlap. It is taken only where links can be:
 1. Documents with equal n-gram sets become one row.
 2. Two linked sets of known size can differ in few n-grams. Each set is dealt into more
    parts than that, so at least one part of a linked pair is equal. Rows that share a
-   part form a family; size bounds give the number of parts.
-3. Each family is cut into blocks of rows by size. The product of two blocks is summed
+   part are candidates; size bounds give the number of parts.
+3. Candidates whose parity bits tell that they differ in too many n-grams are parted. Those
+   left over hang together in families, and no text is moved for the others.
+4. Each family is cut into blocks of rows by size. The product of two blocks is summed
    over slices of columns, and pairs below the threshold are discarded. A block returns
    which of its rows hang together, not all pairs.
 """
@@ -15,12 +17,12 @@ the matrix with itself holds every overlap. It is taken only where links can be:
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,6 +38,8 @@ _COLUMNS = 4096
 # equal, so all of these differ in one such pair of 10 ** 12.
 _PARTS = 64
 _LAYOUTS = 8
+# Parity bits of a set. They part sets of up to about twice as many n-grams.
+_BITS = 1024
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -85,6 +89,38 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.array([], dtype=np.int64)
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """The bits on which an odd number of a set's n-grams fall.
+
+    An n-gram that only one of two sets has changes one bit, so the sets differ in at
+    least as many n-grams as bits.
+    """
+    bit = (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS.bit_length() + 1)
+    return np.packbits((np.bincount(bit.astype(np.int64), minlength=_BITS) & 1).astype(bool)).tobytes()
+
+
+def _stars(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs (first, other) that join all rows which links connect, one for each other row."""
+    out, left = [], np.ones(len(linked), dtype=bool)
+    for first in range(len(linked)):
+        if left[first]:
+            left[first] = False
+            reached = linked[first] & left
+            while reached.any():
+                left &= ~reached
+                out += [(first, int(j)) for j in np.flatnonzero(reached)]
+                reached = linked[reached].any(axis=0) & left
+    return out
+
+
+def close_groups(sizes: np.ndarray, bits: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """As ``linked_groups``, from sizes and parity bits alone: joins all sets that may be linked."""
+    signs = np.unpackbits(np.frombuffer(b"".join(bits), dtype=np.uint8).reshape(len(bits), -1), axis=1).astype(np.float32) * 2 - 1
+    differ = (_BITS - signs @ signs.T) / 2
+    near = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
+    return _stars(near & ((100 + percent) * differ <= (100 - percent) * np.add.outer(sizes, sizes)))
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs (first, other) that join all rows which links connect, one for each other row.
 
@@ -107,40 +143,52 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     for at in range(0, len(sets), 128):
         both = overlap[at:at + 128].astype(np.int64)
         linked[at:at + 128] = 100 * both >= percent * (sizes[at:at + 128, None] + sizes - both)
-    out, left = [], np.ones(len(sets), dtype=bool)
-    for first in range(len(sets)):
-        if left[first]:
-            left[first] = False
-            reached = linked[first] & left
-            while reached.any():
-                left &= ~reached
-                out += [(first, int(j)) for j in np.flatnonzero(reached)]
-                reached = linked[reached].any(axis=0) & left
-    return out
+    return _stars(linked)
 
 
-def _link_blocks(size: int, percent: int):
+def _each_tile(columns: list[str], link: Callable[[list[tuple]], list[tuple[int, int]]]):
+    """Pairs that ``link`` finds among the rows, as tuples of ``columns``, of each two blocks that meet."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def links(rows: list[tuple[int, str]]) -> pd.DataFrame:
-            sets = {node: grams for node, text in rows if set_id(grams := shingles(text, size)) == node}
-            nodes = list(sets)
-            found = linked_groups(list(sets.values()), percent) if len(nodes) > 1 else []
-            return pd.DataFrame([(nodes[i], nodes[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+        def links(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(link(rows), columns=["a", "b"], dtype="int64")
 
         tile, rows = None, []
         for batch in batches:
-            for key, node, text in zip(zip(batch["family"], batch["low"], batch["high"], strict=True),
-                                       batch["node"], batch["text"], strict=True):
+            for key, row in zip(zip(batch["family"], batch["low"], batch["high"], strict=True),
+                                zip(*(batch[c] for c in columns), strict=True), strict=True):
                 if key != tile:
                     if rows:
                         yield links(rows)
                     tile, rows = key, []
-                rows.append((node, text))
+                rows.append(row)
         if rows:
             yield links(rows)
     return run
 
 
+def _in_tiles(members: DataFrame, room: Column, percent: int, path: str) -> DataFrame:
+    """``members`` once for each two blocks, ``low`` and ``high``, of their ``family`` that meet there.
+
+    Blocks are cut by size, ``n``, once their rows' ``room`` fills them. Those whose sizes are too
+    far apart for a link never meet. The members are written to ``path``.
+    """
+    by_size = Window.partitionBy("family").orderBy("n", "node")
+    members.withColumn("block", F.floor(F.sum(room).over(by_size) / (2 * BLOCK_GRAMS))).write.parquet(path)
+    members = members.sparkSession.read.parquet(path)
+    blocks = members.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    other = blocks.select("family", F.col("block").alias("high"), F.col("least").alias("next"))
+    tiles = (blocks.join(other, "family").where((F.col("high") >= F.col("block")) & (100 * F.col("most") >= percent * F.col("next")))
+             .select("family", F.col("block").alias("low"), "high"))
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return members.join(sides, ["family", "block"]).drop("block")
+
+
+def _linked(rows: DataFrame, columns: list[str], link: Callable[[list[tuple]], list[tuple[int, int]]]) -> DataFrame:
+    tile = ["family", "low", "high"]
+    return (rows.select(*tile, *columns).repartition(*tile).sortWithinPartitions(*tile, "node")
+            .mapInPandas(_each_tile(columns, link), "a long, b long"))
+
+
 def set_id(grams: np.ndarray) -> int:
     """One 64-bit number for a set of n-grams."""
     return int(run_hashes(grams, len(grams))[0]) if len(grams) else 0
@@ -161,7 +209,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, keep: tup
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard")
 
-    @F.pandas_udf("n long, node long, keys array<long>")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    def close(rows: list[tuple]) -> list[tuple[int, int]]:
+        nodes, sizes, bits = zip(*rows, strict=True)
+        return [(nodes[i], nodes[j]) for i, j in close_groups(np.array(sizes), list(bits), percent)]
+
+    def equal_enough(rows: list[tuple]) -> list[tuple[int, int]]:
+        sets = {node: grams for node, text in rows if set_id(grams := shingles(text, size)) == node}
+        nodes = list(sets)
+        return [(nodes[i], nodes[j]) for i, j in linked_groups(list(sets.values()), percent)] if len(nodes) > 1 else []
+
+    @F.pandas_udf("n long, node long, keys array<long>, parity binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         # A task gives the keys of equal sets once, so large groups of copies stay small.
         seen: set[int] = set()
@@ -169,35 +230,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, keep: tup
             rows = []
             for grams in (shingles(t, size) for t in texts):
                 node = set_id(grams)
-                rows.append((len(grams), node, None if node in seen else part_keys(grams, percent)))
+                rows.append((len(grams), node, *((None, None) if node in seen else (part_keys(grams, percent), parity(grams)))))
                 seen.add(node)
-            yield pd.DataFrame(rows, columns=["n", "node", "keys"])
+            yield pd.DataFrame(rows, columns=["n", "node", "keys", "parity"])
 
-    (docs.select("doc_id", *keep, describe("text").alias("s")).select("doc_id", *keep, "s.*").write.parquet(f"{path}/sets"))
-    rows = spark.read.parquet(f"{path}/sets")
+    rows = stored(docs.select("doc_id", *keep, describe("text").alias("s")).select("doc_id", *keep, "s.*"), "sets")
     classes = rows.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    # Each set is joined to the first with an equal part: one edge a set, and short paths.
-    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    near = (rows.select("node", F.explode("keys").alias("key")).select(first.alias("a"), F.col("node").alias("b"))
-            .where("a <> b"))
+    # Most parts stand in one set only. Of the others, many are shared by the same sets, which meet once.
+    key = Window.partitionBy("key")
+    shared = stored(rows.select("node", F.explode("keys").alias("key"))
+                    .select("node", "key", (F.min("node").over(key) < F.max("node").over(key)).alias("shared"))
+                    .where("shared").select("key", "node").distinct(), "shared")
+    alike = (shared.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count("*").alias("n"))
+             .groupBy("all", "n").agg(F.min("key").alias("key")).select("key"))
+    sets = rows.where("parity is not null").select("node", "n", "parity").dropDuplicates(["node"])
+    candidates = shared.join(alike, "key").join(sets.select("node", "n"), "node").withColumnRenamed("key", "family")
+    met = _in_tiles(candidates, F.lit(2 * BLOCK_GRAMS // BLOCK_ROWS), percent, f"{path}/candidates").select("family", "low", "high", "node")
+    near = _linked(met.join(sets, "node"), ["node", "n", "parity"], close)
     family = components(near).withColumnRenamed("component", "family")
 
-    by_size = Window.partitionBy("family").orderBy("n", "node")
-    room = F.col("n") + BLOCK_GRAMS // BLOCK_ROWS
-    members = (classes.join(family, "node")
-               .withColumn("block", F.floor(F.sum(room).over(by_size) / (2 * BLOCK_GRAMS))))
-    members.select(F.coalesce("doc_id", F.lit(-2**63)).alias("key"), "node", "family", "block", "n").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
-    blocks = members.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    other = blocks.select("family", F.col("block").alias("high"), F.col("least").alias("next"))
-    # Blocks whose sizes are too far apart for a link never meet.
-    tiles = (blocks.join(other, "family").where((F.col("high") >= F.col("block")) & (100 * F.col("most") >= percent * F.col("next")))
-             .select("family", F.col("block").alias("low"), "high"))
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    texts = join_narrow(docs.select(F.coalesce("doc_id", F.lit(-2**63)).alias("key"), "text"), members.drop("n"), ["key"])
-    links = (texts.join(sides, ["family", "block"]).select("family", "low", "high", "node", "text")
-             .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "node")
-             .mapInPandas(_link_blocks(size, percent), "a long, b long"))
+    no_id = F.coalesce("doc_id", F.lit(-2**63)).alias("key")
+    members = classes.join(family, "node").select(no_id, "node", "family", "n")
+    placed = stored(_in_tiles(members, F.col("n") + BLOCK_GRAMS // BLOCK_ROWS, percent, f"{path}/members").drop("n"), "placed")
+    links = _linked(join_narrow(docs.select(no_id, "text"), placed, ["key"]), ["node", "text"], equal_enough)
 
     group = F.coalesce("component", "node")
     named = classes.join(components(links), "node", "left").select("node", "doc_id", group.alias("group"))

@@ -49,6 +49,29 @@ def test_near_duplicates_match_comparing_all_pairs(spark, size, percent):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_no_text_is_moved_for_half_equal_documents(spark, tmp_path, monkeypatch):
+    """Documents that share a long passage share parts too, but their sizes and parity bits part them."""
+    rng, common = random.Random(5), [f"c{i}" for i in range(200)]
+    texts = [" ".join(common + words(rng, 100)) for _ in range(60)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    monkeypatch.setattr(jaccard, "new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    rows = jaccard.near_duplicates(docs_of(spark, texts)).collect()
+    assert spark.read.parquet(f"{tmp_path}/jaccard/shared").select("node").distinct().count() > 50
+    assert spark.read.parquet(f"{tmp_path}/jaccard/members").count() == 4
+    assert len({r["component_id"] for r in rows}) == 60
+
+
+@pytest.mark.parametrize("size", [12, 300, 3000])
+def test_parity_bits_never_part_linked_sets(size):
+    rng = np.random.default_rng(size)
+    grams = rng.integers(-2**63, 2**63 - 1, 2 * size)
+    for changed in range(0, size // 2, max(1, size // 40)):
+        sets = [np.unique(grams[:size]), np.unique(grams[changed:size + changed // 2])]
+        bits, sizes = [jaccard.parity(x) for x in sets], np.array([len(x) for x in sets])
+        if jaccard.linked_groups(sets, 80):
+            assert jaccard.close_groups(sizes, bits, 80) == [(0, 1)]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r["node"]: r["component"] for r in graphs.components(spark.createDataFrame(edges, "a long, b long")).collect()}
