@@ -268,8 +268,10 @@ def replay_export_totals(spark: SparkSession, files_dir: str, root: str | None =
     """
     root = root or new_work_dir(spark, "file-replay")
     stream = files.stream_order_lines(spark, files_dir, files_per_trigger=1)
-    dec = messages.decode_orders(stream, "value", keep=("file_name", "block_start"))
-    valid = messages.metric_columns(messages.valid_orders(dec))
+    dec = messages.decode_orders(stream, "value", keep=("block_start",))
+    # A batch is kept and sorted whole, so it carries only what the totals need.
+    dimensions = [c for c in metrics.DIMENSION_COLUMNS.values() if c]
+    valid = messages.metric_columns(messages.valid_orders(dec)).select("block_start", "event_ms", "num", "amount", "high_value", *dimensions)
     totals = AccumulatedTotals(root, ["dimension", "key"], ["units", "amount"], casts=TOTAL_CASTS)
     handler = EventTimeWindows(root, ["dimension", "key"], "1 minute", "3 seconds",
                                ["block_start", "line_seq"], lambda: F.col("block_start"),

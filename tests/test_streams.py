@@ -260,3 +260,11 @@ def test_a_run_stops_with_input_left_and_resumes(spark, small_dir, tmp_path):
     whole = expected_feed_totals(spark, small_dir)
     assert totals(most_batches=1)["default", "default"][0] < 0.6 * whole["default", "default"][0]
     assert totals() == whole and totals(most_batches=1) == whole
+
+
+def test_export_replay_keeps_only_what_totals_need(spark, tmp_path, monkeypatch):
+    (tmp_path / "files").mkdir()
+    carried = []
+    monkeypatch.setattr(streams, "run_available", lambda df, handler, checkpoint: carried.extend(df.columns))
+    assert streams.replay_export_totals(spark, str(tmp_path / "files"), str(tmp_path / "root")).count() == 0
+    assert sorted(carried) == ["amount", "block_start", "brand", "event_ms", "gender", "goods_type", "high_value", "num", "user_name"]
