@@ -6,11 +6,11 @@ their content alone: those with the smallest hash of ``REACH`` in a row. Equal p
 ``BLOCK + REACH - 1`` words or more therefore always share one, at most ``REACH - 1`` words
 from either end. From the outermost shared blocks the words are compared outwards with
 those of the earlier occurrences, so that such a passage goes from its first word to its last.
+Where all words beside a block within reach are those of an earlier occurrence, one hash tells so.
 """
 
 from __future__ import annotations
 
-import re
 from itertools import chain
 
 import numpy as np
@@ -23,23 +23,29 @@ from shopflow.llm.words import hash_words, run_hashes, span_hashes, split_words
 from shopflow.session import new_work_dir
 
 BLOCK, REACH = 25, 26
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def text_units(text: str | None, least: int = 1) -> tuple[np.ndarray, ...]:
     """Lines and chosen blocks of a text: first words, ends (exclusive), two digests, and which are blocks.
 
-    A-Z and a-z, and any white space, count as equal. Lines of fewer than ``least`` words,
-    and empty ones, are no units.
+    Last come the hashes of the words within reach before and after each block, and how many
+    come after it; lines have zeros there. A-Z and a-z, and any white space, count as equal.
+    Lines of fewer than ``least`` words, and empty ones, are no units.
     """
     lines = [split_words(line) for line in (text or "").split("\n")]
     hashes = hash_words(list(chain.from_iterable(lines)))
     sizes = np.array([len(line) for line in lines])
-    ends = np.cumsum(sizes)[sizes >= max(1, least)]
+    long = sizes >= max(1, least)
+    ends = np.cumsum(sizes)[long]
     blocks = _blocks(run_hashes(hashes, BLOCK))
-    starts = np.concatenate((ends - sizes[sizes >= max(1, least)], blocks))
+    starts = np.concatenate((ends - sizes[long], blocks))
     ends = np.concatenate((ends, blocks + BLOCK))
-    return starts, ends, span_hashes(hashes, starts, ends), hashes[starts] >> 33, np.arange(len(starts)) >= len(starts) - len(blocks)
+    edges = blocks + BLOCK
+    far = np.minimum(edges + REACH - 1, len(hashes))
+    found = span_hashes(hashes, np.concatenate((starts, np.maximum(blocks - REACH + 1, 0), edges)), np.concatenate((ends, blocks, far)))
+    beside = np.zeros((3, len(starts)), dtype=np.int64)
+    beside[:, len(starts) - len(blocks):] = *found[len(starts):].reshape(2, -1), far - edges
+    return starts, ends, found[:len(starts)], hashes[starts] >> 33, np.arange(len(starts)) >= len(starts) - len(blocks), *beside
 
 
 def words_beside(text: str, blocks: list[int], left: list[bool]) -> list[np.ndarray]:
@@ -56,19 +62,29 @@ def _blocks(hashes: np.ndarray) -> np.ndarray:
     """Positions of the smallest hash of every ``REACH`` in a row (of all, if fewer)."""
     if len(hashes) <= REACH:
         return np.array([int(hashes.argmin())]) if len(hashes) else np.array([], dtype=int)
-    rows = np.lib.stride_tricks.sliding_window_view(hashes, REACH)
-    return np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
+    least, at, size = hashes, np.arange(len(hashes)), 1
+    while size < REACH:
+        step = min(size, REACH - size)
+        right = least[step:] < least[:-step]
+        least, at = (np.where(right, x[step:], x[:-step]) for x in (least, at))
+        size += step
+    return at[np.append(True, at[1:] != at[:-1])]
 
 
-def _merge(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def _merge(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Overlapping spans as one, under the smallest document that holds the first occurrence."""
-    out: list[tuple[int, int, int]] = []
-    for start, end, first in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]), min(first, out[-1][2]))
-        else:
-            out.append((start, end, first))
-    return out
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
+    return starts[new], ends[np.append(new[1:], len(ends)) - 1], np.minimum.reduceat(firsts[order], new)
+
+
+def _word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words between ASCII white space, in code points."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    inside = np.concatenate(([False], (points != 0x20) & ((points < 0x09) | (points > 0x0D)), [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
 
 
 def _later(place: Column, first: Column, start: Column, end: Column, first_end: Column) -> Column:
@@ -81,6 +97,13 @@ def _later(place: Column, first: Column, start: Column, end: Column, first_end:
     return F.when((place > first) & (start < end), F.struct(start.alias("start"), end.alias("end"), first["doc"].alias("first")))
 
 
+def _beside(first: Column, size: Column) -> Column:
+    """The span of ``size`` words beside a block that also stand beside its ``first`` place, as in ``_later``."""
+    place, start, first_end = F.struct("doc", "mark", "start"), F.col("start"), first["start"] + BLOCK
+    return F.when(F.col("left"), _later(place, first, start - size, start, first_end)).otherwise(
+        _later(place, first, start + BLOCK, start + BLOCK + size, first_end + size))
+
+
 def extend_blocks(beside: DataFrame, path: str) -> DataFrame:
     """How far repeated blocks go on like earlier ones: ``doc``, ``mark`` and the ``span`` beside the block.
 
@@ -108,10 +131,7 @@ def extend_blocks(beside: DataFrame, path: str) -> DataFrame:
         step += 1
     if not step:
         return beside.select("doc", "mark", F.lit(None).cast("struct<start:int,end:int,first:long>").alias("span")).limit(0)
-    edge, first = F.col("start") + BLOCK, F.col("first")
-    span = F.when(F.col("left"), _later(place, first, F.col("start") - F.col("done"), F.col("start"), first["start"] + BLOCK)).otherwise(
-        _later(place, first, edge, edge + F.col("done"), first["start"] + BLOCK + F.col("done")))
-    return spark.read.parquet(f"{path}/steps").where("asks").select("doc", "mark", span.alias("span")).where("span is not null")
+    return spark.read.parquet(f"{path}/steps").where("asks").select("doc", "mark", _beside(F.col("first"), F.col("done")).alias("span")).where("span is not null")
 
 
 def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
@@ -129,39 +149,36 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>, block array<boolean>")
+    unit = ["start", "end", "a", "b", "block", "before", "after", "n_after"]
+
+    @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>, block array<boolean>,"
+                  "before array<long>, after array<long>, n_after array<int>")
     def units(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_units(t, least) for t in texts], columns=["start", "end", "a", "b", "block"])
+        return pd.DataFrame([text_units(t, least) for t in texts], columns=unit)
 
     @F.pandas_udf("array<array<int>>")
     def beside(texts: pd.Series, blocks: pd.Series, left: pd.Series) -> pd.Series:
         return pd.Series([words_beside(*row) for row in zip(texts, blocks, left, strict=True)])
 
-    @F.pandas_udf("array<struct<start:int,end:int,first:long>>")
-    def merged(spans: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("start", "end", "first"), m, strict=True))
-                           for m in _merge([(s["start"], s["end"], s["first"]) for s in found])] for found in spans])
+    @F.pandas_udf("start array<int>, end array<int>, first array<long>")
+    def merged(starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_merge(*spans) for spans in zip(starts, ends, firsts, strict=True)], columns=["start", "end", "first"])
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans, strict=True):
-            words = [m.span() for m in _WORD.finditer(text)]
-            gone = [(words[s["start"]][0], words[s["end"] - 1][1], s["first"]) for s in found]
-            kept, at = [], 0
-            for start, end, _ in gone:
-                kept.append(text[at:start])
-                at = end
-            rows.append(("".join([*kept, text[at:]]),
-                         [dict(zip(("start", "end", "first_doc_id"), m, strict=True)) for m in gone]))
+        for text, start, end, first in zip(texts, starts, ends, firsts, strict=True):
+            opens, closes = _word_places(text)
+            gone = list(zip(opens[start].tolist(), closes[end - 1].tolist(), first.tolist(), strict=True))
+            kept = [text[a:b] for a, b in zip([0, *(g[1] for g in gone)], [*(g[0] for g in gone), len(text)], strict=True)]
+            rows.append(("".join(kept), [dict(zip(("start", "end", "first_doc_id"), g, strict=True)) for g in gone]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     # Texts are found again by id and hash, so that different texts of one id stay apart.
     key = ["doc", "mark"]
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
     found = stored(rows.select(*key, units("text").alias("u"))
-                   .select(*key, F.explode(F.arrays_zip("u.a", "u.b", "u.start", "u.end", "u.block")).alias("u"))
-                   .select("u.a", "u.b", *key, "u.start", "u.end", "u.block"), "units")
+                   .select(*key, F.explode(F.arrays_zip(*(f"u.{x}" for x in unit))).alias("u")).select(*key, "u.*"), "units")
     # One digest tells nearly all units that stand once; only the others are looked at in full.
     twice = stored(found.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a"), "twice")
     shared = stored(join_narrow(found, twice, ["a"], "left_semi"), "shared")
@@ -182,19 +199,30 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     places = stored(join_narrow(shared, firsts, ["a", "b"]).withColumn("solid", solid)
                     .withColumn("gap", (F.col("start") - F.lag("start").over(text) > BLOCK).cast("int"))
                     .withColumn("stretch", F.coalesce(F.sum("gap").over(text), F.lit(0)))
-                    .select("a", "b", *key, "start", "block", F.when(later, span).alias("span"),
+                    .select("a", "b", *key, "start", "block", "before", "after", "n_after", F.when(later, span).alias("span"),
                             on_left.alias("on_left"), on_right.alias("on_right")), "places")
     ends = stored(places.where("on_left or on_right").groupBy("a", "b")
                   .agg(F.max("on_left").alias("ask_left"), F.max("on_right").alias("ask_right")), "ends")
-    asked = F.filter(F.array(*(F.when(F.col(f"ask_{side}"), F.struct(F.lit(side == "left").alias("left"), F.col(f"on_{side}").alias("asks")))
-                               for side in ("left", "right"))), lambda x: x.isNotNull())
-    edges = stored(join_narrow(places.where("block"), ends, ["a", "b"])
-                   .select("a", "b", *key, "start", F.explode(asked).alias("side")).select("a", "b", *key, "start", "side.*")
+    reach = {"left": (F.col("before"), F.least("start", F.lit(REACH - 1))), "right": (F.col("after"), F.col("n_after"))}
+    asked = F.filter(F.array(*(F.when(F.col(f"ask_{side}"), F.struct(F.lit(side == "left").alias("left"), F.col(f"on_{side}").alias("asks"),
+                                                                     beside_it.alias("beside"), size.alias("size")))
+                               for side, (beside_it, size) in reach.items())), lambda x: x.isNotNull())
+    sides = stored(join_narrow(places.where("block"), ends, ["a", "b"]).select("a", "b", *key, "start", F.explode(asked).alias("side"))
+                   .select(F.xxhash64("a", "side.left").alias("a"), "b", *key, "start", "side.*"), "sides")
+    # Of places alike in all words within reach, the first stands for the others in what follows. These go as far as
+    # that, and need no words; only in the text of the first itself, where spans may overlap, they are compared as well.
+    alike = stored(sides.groupBy("a", "b", "left", "beside").agg(F.min(F.struct(*key, "start", (~F.col("asks")).alias("silent"))).alias("first")), "alike")
+    others = stored(sides.where("asks").join(alike, ["a", "b", "left", "beside"]).where(place > F.struct("first.doc", "first.mark", "first.start"))
+                    .withColumn("own", (F.col("first.doc") == F.col("doc")) & (F.col("first.mark") == F.col("mark"))), "others")
+    edges = stored(alike.select("a", "b", "first.*", "left", (~F.col("first.silent")).alias("asks")).drop("silent")
+                   .union(others.where("own").select("a", "b", *key, "start", "left", "asks"))
                    .groupBy(*key).agg(F.collect_list(F.struct("a", "b", "start", "left", "asks")).alias("edges")), "edges")
     words = (join_narrow(rows, edges, key, parts="edges").select(*key, "edges", beside("text", "edges.start", "edges.left").alias("words"))
              .select(*key, F.explode(F.arrays_zip("edges", "words")).alias("e"))
-             .select(F.xxhash64("e.edges.a", "e.edges.left").alias("a"), "e.edges.b", *key, "e.edges.start", "e.edges.left", "e.edges.asks", "e.words"))
-    gone = stored(places.where("span is not null").select(*key, "span").union(extend_blocks(words, path))
-                  .groupBy(*key).agg(F.collect_set("span").alias("spans")).select(*key, merged("spans").alias("spans")), "gone")
-    return (join_narrow(rows, gone, key, parts="spans").select("doc_id", cut("text", "spans").alias("cut"))
+             .select("e.edges.a", "e.edges.b", *key, "e.edges.start", "e.edges.left", "e.edges.asks", "e.words"))
+    whole = others.where("not own").select(*key, _beside(F.struct("first.doc", "first.mark", "first.start"), F.col("size")).alias("span"))
+    gone = stored(places.select(*key, "span").union(whole).where("span is not null").union(extend_blocks(words, path))
+                  .groupBy(*key).agg(F.collect_set("span").alias("spans"))
+                  .select(*key, merged("spans.start", "spans.end", "spans.first").alias("spans")), "gone")
+    return (join_narrow(rows, gone, key, parts="spans.start").select("doc_id", cut("text", "spans.start", "spans.end", "spans.first").alias("cut"))
             .select("doc_id", "cut.*"))

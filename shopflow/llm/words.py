@@ -34,11 +34,19 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_words.__getitem__, words), dtype=np.int64, count=len(words))
 
 
+def _powers(size: int) -> np.ndarray:
+    """The first powers of the polynomial's base, and those of its inverse."""
+    powers = np.full((2, size), [[_BASE], [_INVERSE]], dtype=np.uint64)
+    powers[:, :1] = 1
+    return np.cumprod(powers, axis=1, dtype=np.uint64)
+
+
+_POWERS = _powers(1 << 14)
+
+
 def _sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of a polynomial in the words' hashes, and what undoes its power at each word."""
-    up, down = (np.full(len(hashes), x, dtype=np.uint64) for x in (_BASE, _INVERSE))
-    up[:1] = down[:1] = 1
-    up, down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    up, down = (_POWERS if len(hashes) <= _POWERS.shape[1] else _powers(len(hashes)))[:, :len(hashes)]
     return np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes.view(np.uint64) * up, dtype=np.uint64))), down
 
 
@@ -62,6 +70,6 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the runs from ``starts`` to ``ends`` (exclusive), none empty, as in ``run_hashes``."""
+    """Hashes of the runs from ``starts`` to ``ends`` (exclusive), as in ``run_hashes``; 0 for empty ones."""
     sums, down = _sums(hashes)
-    return _mixed((sums[ends] - sums[starts]) * down[starts])
+    return _mixed((sums[ends] - sums[starts]) * down.take(starts, mode="clip"))

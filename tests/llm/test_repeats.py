@@ -37,3 +37,21 @@ def test_every_long_repeated_passage_goes_whole(spark):
             if first.setdefault(tuple(words[i:i + LONG]), doc) != doc:
                 for start, end in spans[i:i + LONG]:
                     assert any(s["start"] <= start and end <= s["end"] for s in removed[doc]), (doc, i)
+
+
+def test_copies_are_compared_once(spark, monkeypatch):
+    """However many documents hold a passage in the same surroundings, one of them is compared word by word."""
+    compared = []
+
+    def counted(beside, path, extend=repeats.extend_blocks):
+        compared.append(beside.count())
+        return extend(beside, path)
+
+    monkeypatch.setattr(repeats, "extend_blocks", counted)
+    text = " ".join(f"w{i}" for i in range(120))
+    for copies in (3, 30):
+        docs = spark.createDataFrame([(i, f"own{i} {text}") for i in range(copies)], "doc_id long, text string")
+        rows = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs).collect()}
+        assert rows == {i: f"own{i} " for i in range(1, copies)}
+    # Only the block nearest to the start has words of its own beside it.
+    assert compared[1] - compared[0] <= 27 * 2
