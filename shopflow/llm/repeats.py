@@ -18,9 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.lookup import join_narrow
+from shopflow.llm.lookup import join_narrow, likely_in
 from shopflow.llm.words import hash_words, run_hashes, span_hashes, split_words
-from shopflow.session import new_work_dir
+from shopflow.session import new_work_dir, shuffles_freed
+from shopflow.streaming.state import remove
 
 BLOCK, REACH = 25, 26
 
@@ -134,21 +135,21 @@ def extend_blocks(beside: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/steps").where("asks").select("doc", "mark", _beside(F.col("first"), F.col("done")).alias("span")).where("span is not null")
 
 
-def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
-    """Documents that repeat earlier text, without what they repeat.
+def repeated_spans(rows: DataFrame, least: int) -> DataFrame:
+    """What each text repeats: ``doc``, ``mark`` and ``spans``, arrays of first words, ends and earliest documents.
 
-    ``docs`` has ``doc_id`` and ``text``. Occurrences rank by ``doc_id`` (null last), then
-    by place in the text; rows equal in id and text count as one. Returns ``doc_id``, ``text`` without the repeated spans,
-    and ``removed``: start, end (code points of the original text, end exclusive) and
-    ``first_doc_id``, where the text stays. Documents that repeat nothing, and null texts,
-    have no row. ``least`` is the number of words from which on a line counts.
+    ``rows`` has ``doc``, ``mark`` and ``text``; see :func:`remove_repeats`. Tables between steps go once they are used.
     """
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
+    spark, path, key = rows.sparkSession, new_work_dir(rows.sparkSession, "repeats"), ["doc", "mark"]
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    def drop(*names: str) -> None:
+        for name in names:
+            remove(spark, f"{path}/{name}")
+
     unit = ["start", "end", "a", "b", "block", "before", "after", "n_after"]
 
     @F.pandas_udf("start array<int>, end array<int>, a array<long>, b array<int>, block array<boolean>,"
@@ -164,24 +165,12 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     def merged(starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_merge(*spans) for spans in zip(starts, ends, firsts, strict=True)], columns=["start", "end", "first"])
 
-    @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, start, end, first in zip(texts, starts, ends, firsts, strict=True):
-            opens, closes = _word_places(text)
-            gone = list(zip(opens[start].tolist(), closes[end - 1].tolist(), first.tolist(), strict=True))
-            kept = [text[a:b] for a, b in zip([0, *(g[1] for g in gone)], [*(g[0] for g in gone), len(text)], strict=True)]
-            rows.append(("".join(kept), [dict(zip(("start", "end", "first_doc_id"), g, strict=True)) for g in gone]))
-        return pd.DataFrame(rows, columns=["text", "removed"])
-
-    # Texts are found again by id and hash, so that different texts of one id stay apart.
-    key = ["doc", "mark"]
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
     found = stored(rows.select(*key, units("text").alias("u"))
                    .select(*key, F.explode(F.arrays_zip(*(f"u.{x}" for x in unit))).alias("u")).select(*key, "u.*"), "units")
     # One digest tells nearly all units that stand once; only the others are looked at in full.
     twice = stored(found.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a"), "twice")
-    shared = stored(join_narrow(found, twice, ["a"], "left_semi"), "shared")
+    shared = stored(likely_in(found, twice, ["a"]), "shared")
+    drop("units", "twice")
     place = F.struct("doc", "mark", "start")
     firsts = stored(shared.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
     span = _later(place, F.col("first"), F.col("start"), F.col("end"), F.col("first.start") + F.col("end") - F.col("start"))
@@ -196,11 +185,16 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     on_left = F.col("solid") & (F.col("start") - F.min("start").over(stretch) < REACH - 1) & F.coalesce(
         F.col("start") - F.lag("start").over(equal) >= REACH, F.lit(True))
     on_right = F.col("solid") & (F.max("start").over(stretch) - F.col("start") < REACH - 1)
+    # The first block of a stretch stands for all of it.
+    whole_stretch = F.when(F.col("start") == F.min("start").over(stretch), F.struct(
+        "start", (F.max("start").over(stretch) + BLOCK).alias("end"), F.min("first.doc").over(stretch).alias("first")))
     places = stored(join_narrow(shared, firsts, ["a", "b"]).withColumn("solid", solid)
                     .withColumn("gap", (F.col("start") - F.lag("start").over(text) > BLOCK).cast("int"))
                     .withColumn("stretch", F.coalesce(F.sum("gap").over(text), F.lit(0)))
-                    .select("a", "b", *key, "start", "block", "before", "after", "n_after", F.when(later, span).alias("span"),
+                    .select("a", "b", *key, "start", "block", "before", "after", "n_after",
+                            F.when(F.col("solid"), whole_stretch).when(later, span).alias("span"),
                             on_left.alias("on_left"), on_right.alias("on_right")), "places")
+    drop("shared", "firsts")
     ends = stored(places.where("on_left or on_right").groupBy("a", "b")
                   .agg(F.max("on_left").alias("ask_left"), F.max("on_right").alias("ask_right")), "ends")
     reach = {"left": (F.col("before"), F.least("start", F.lit(REACH - 1))), "right": (F.col("after"), F.col("n_after"))}
@@ -214,6 +208,7 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     alike = stored(sides.groupBy("a", "b", "left", "beside").agg(F.min(F.struct(*key, "start", (~F.col("asks")).alias("silent"))).alias("first")), "alike")
     others = stored(sides.where("asks").join(alike, ["a", "b", "left", "beside"]).where(place > F.struct("first.doc", "first.mark", "first.start"))
                     .withColumn("own", (F.col("first.doc") == F.col("doc")) & (F.col("first.mark") == F.col("mark"))), "others")
+    drop("sides")
     edges = stored(alike.select("a", "b", "first.*", "left", (~F.col("first.silent")).alias("asks")).drop("silent")
                    .union(others.where("own").select("a", "b", *key, "start", "left", "asks"))
                    .groupBy(*key).agg(F.collect_list(F.struct("a", "b", "start", "left", "asks")).alias("edges")), "edges")
@@ -224,5 +219,33 @@ def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
     gone = stored(places.select(*key, "span").union(whole).where("span is not null").union(extend_blocks(words, path))
                   .groupBy(*key).agg(F.collect_set("span").alias("spans"))
                   .select(*key, merged("spans.start", "spans.end", "spans.first").alias("spans")), "gone")
+    drop("places", "ends", "alike", "others", "edges", "beside", "steps")
+    return gone
+
+
+def remove_repeats(docs: DataFrame, least: int = 1) -> DataFrame:
+    """Documents that repeat earlier text, without what they repeat.
+
+    ``docs`` has ``doc_id`` and ``text``. Occurrences rank by ``doc_id`` (null last), then
+    by place in the text; rows equal in id and text count as one. Returns ``doc_id``, ``text`` without the repeated spans,
+    and ``removed``: start, end (code points of the original text, end exclusive) and
+    ``first_doc_id``, where the text stays. Documents that repeat nothing, and null texts,
+    have no row. ``least`` is the number of words from which on a line counts.
+    """
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long>>")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, start, end, first in zip(texts, starts, ends, firsts, strict=True):
+            opens, closes = _word_places(text)
+            gone = list(zip(opens[start].tolist(), closes[end - 1].tolist(), first.tolist(), strict=True))
+            kept = [text[a:b] for a, b in zip([0, *(g[1] for g in gone)], [*(g[0] for g in gone), len(text)], strict=True)]
+            rows.append(("".join(kept), [dict(zip(("start", "end", "first_doc_id"), g, strict=True)) for g in gone]))
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    # Texts are found again by id and hash, so that different texts of one id stay apart.
+    key = ["doc", "mark"]
+    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("mark"))
+    with shuffles_freed(docs.sparkSession):
+        gone = repeated_spans(rows, least)
     return (join_narrow(rows, gone, key, parts="spans.start").select("doc_id", cut("text", "spans.start", "spans.end", "spans.first").alias("cut"))
             .select("doc_id", "cut.*"))

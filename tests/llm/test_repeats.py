@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
-from shopflow.llm import repeats
+from pyspark.sql import functions as F
+
+from shopflow.llm import lookup, repeats
 
 LONG = repeats.BLOCK + repeats.REACH - 1
 
@@ -55,3 +58,25 @@ def test_copies_are_compared_once(spark, monkeypatch):
         assert rows == {i: f"own{i} " for i in range(1, copies)}
     # Only the block nearest to the start has words of its own beside it.
     assert compared[1] - compared[0] <= 27 * 2
+
+
+def test_tables_between_steps_go(spark, monkeypatch, tmp_path):
+    """Only the spans stay on disk, and many of them give the same rows as few."""
+    docs = spark.createDataFrame(list(enumerate(texts_with_passages())), "doc_id long, text string")
+    few = sorted(repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(repeats, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    many = repeats.remove_repeats(docs)
+    assert os.listdir(tmp_path / "repeats") == ["gone"]
+    assert few and sorted(many.collect()) == few
+
+
+def test_rows_without_a_key_stay_where_they_are(spark, tmp_path):
+    """Where keys are too many for a copy in every task, few of the other rows are shuffled."""
+    spark.range(0, 30_000, 10).select("id", (F.col("id") % 7).cast("int").alias("part")).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    rows = spark.range(30_000).select("id", (F.col("id") % 7).cast("int").alias("part"))
+    left = lookup.likely_in(rows, keys, ["id", "part"])
+    assert left.where("id % 10 = 0").count() == 3_000
+    assert left.where("id % 10 > 0").count() < 27_000 / 8
+    assert lookup.likely_in(rows, keys.limit(0), ["id", "part"]).count() == 0
