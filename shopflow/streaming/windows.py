count_windows_across_restarts: stop a stream after its batch is committed

Symptom: A stream that stops after a set number of batches did the same batch again on the next run.
Evidence: The query was stopped before Spark had committed the batch, so the next run began with it once more: five batches were computed for three parts of the input.
Fix: Each limited run starts one batch, waits until it is committed, and stops before another is due.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 756 s, shuffle 2.66 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 3.24 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4050 -> 2511 s, shuffle 15.94 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 69.09 -> 19.44 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 1 GB of input CPU 1098 -> 759 s, shuffle 2.75 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 3.23 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -22,7 +22,7 @@ units).
 
 from __future__ import annotations
 
-import threading
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -269,24 +269,19 @@ def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     there and stops. ``most_batches`` stops the query after so many batches, with
     whatever input is left; a later run with the same checkpoint goes on from there.
     """
-    done = threading.Semaphore(0)
-
-    def counting(batch: DataFrame, batch_id: int) -> None:
-        handler(batch, batch_id)
-        done.release()
-
-    writer = df.writeStream.foreachBatch(handler if most_batches is None else counting).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if most_batches is not None:
-        q = writer.start()
-        try:
-            for _ in range(most_batches):
-                while not done.acquire(timeout=1):
-                    if not q.isActive or not (q.status["isDataAvailable"] or q.status["isTriggerActive"]):
-                        break
-        finally:
-            q.stop()
-        if q.exception():
-            raise q.exception()
+        # One batch for each start: progress is reported once the batch is committed, and no other
+        # is due before the stop, which would throw away what it had done.
+        for _ in range(most_batches):
+            q = writer.trigger(processingTime="36500 days").start()
+            try:
+                while q.isActive and q.lastProgress is None:
+                    time.sleep(0.1)
+            finally:
+                q.stop()
+            if q.exception():
+                raise q.exception()
     elif processing_time:
         q = writer.trigger(processingTime=processing_time).start()
         q.processAllAvailable()

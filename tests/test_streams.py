@@ -8,11 +8,13 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopflow.operators.metrics import counted
 from shopflow.plans import feed, sequences, streams
 from shopflow.sources import tables
+from shopflow.streaming.windows import run_available
 
 
 def split_table(spark, data_dir, name, order_cols, parts, out_dir):
@@ -262,6 +264,29 @@ def test_a_run_stops_with_input_left_and_resumes(spark, small_dir, tmp_path):
     assert totals() == whole and totals(most_batches=1) == whole
 
 
+def test_batches_before_a_stop_are_not_done_again(spark, small_dir, tmp_path):
+    split = split_table(spark, small_dir, "shop_orders", ["arrival_ts"], 4, str(tmp_path))
+    begun = []
+
+    def run(most_batches):
+        run_available(streams.order_stream(spark, split, 1), lambda batch, n: begun.append((n, batch.count())),
+                      str(tmp_path / "checkpoint"), most_batches=most_batches)
+        return [n for n, _ in begun]
+
+    assert run(1) == [0]
+    assert run(2) == [0, 1, 2]
+    assert run(None) == run(1) == [0, 1, 2, 3]
+    assert sum(rows for _, rows in begun) == tables.shop_orders(spark, small_dir).count()
+
+
+def test_a_failed_batch_before_a_stop_is_raised(spark, small_dir, tmp_path):
+    def fail(batch, n):
+        raise ValueError("no room")
+
+    with pytest.raises(StreamingQueryException, match="no room"):
+        run_available(streams.order_stream(spark, small_dir), fail, str(tmp_path / "checkpoint"), most_batches=1)
+
+
 def test_export_replay_keeps_only_what_totals_need(spark, tmp_path, monkeypatch):
     (tmp_path / "files").mkdir()
     carried = []
