slot_units_by_count_blocks: read each order time once, by a cast

Symptom: Slot units from order-time text spent nearly all of their CPU time on reading that text.
Evidence: One stage took 64 of about 70 CPU seconds on 1.6 million orders. Its plan matched a pattern seven times for each use of the parsed time, and used it again in the filter and in every part of the label.
Fix: One pattern match guards a cast to a timestamp. The slot label is made before the ordered scan, which then carries the short label in place of the text.
Effect: at 1 GB of input CPU 1386 -> 367 s, shuffle 0.28 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 128 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6138 -> 1051 s, shuffle 1.62 -> 1.31 GB, spill 0.02 -> 0.03 GB, read 2.33 -> 2.33 GB, longest task 253 -> 20 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 993 -> 281 s, shuffle 0.28 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 82 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -113,25 +113,26 @@ def label_slot_no(label: Column | str) -> Column:
     return F.regexp_extract(_col(label), r"^(\d+)\.(\d+)h$", 2).try_cast("int")
 
 
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def parse_order_time(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC time; null if it does not fit.
 
     Null, empty, slashed or otherwise different text and impossible dates
-    give null, never an error.
+    give null, never an error. The pattern is needed because the cast also
+    takes shorter and longer forms.
     """
     t = _col(text)
-    parts = [F.regexp_extract(t, ORDER_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    ok = t.rlike(ORDER_TIME_PATTERN)
-    return F.when(ok, F.try_make_timestamp(*parts, timezone=F.lit("UTC")))
+    return F.when(t.rlike(ORDER_TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def order_time_slot(text: Column | str) -> Column:
     """Slot label read from order-time text; null when the text does not parse."""
-    parsed = parse_order_time(text)
-    return F.when(parsed.isNotNull(), slot_label(F.unix_millis(parsed)))
+    no_time = slot_label(F.lit(None).cast("long"))
+    # The parsed time stands only inside the label, so that Spark computes it once per row; under a
+    # condition on it, it would be parsed again for every use.
+    return F.nullif(slot_label(F.unix_millis(parse_order_time(text))), no_time)
 
 
 def format_millis(ms: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss",

@@ -75,17 +75,18 @@ def slot_units_by_count(df: DataFrame, position: str, order: list[str], size: in
 
     A block is complete when the gender has at least ``block_no * size``
     rows, so the filter needs only each gender's row count: a one-row-per-
-    gender aggregate with partial sums. The ordered scan runs once.
+    gender aggregate with partial sums. The ordered scan runs once, and carries
+    the short slot label in place of the text it is read from.
     """
-    blocks = sequence.count_blocks(df, "gender", order, F.col(position), size, **kw)
+    labelled = df.withColumn("slot", clock.order_time_slot("order_time"))
+    blocks = sequence.count_blocks(labelled, "gender", order, F.col(position), size, **kw)
     per_gender = df.groupBy(F.col("gender").alias("_g")).agg(
         F.count(F.lit(1)).alias("_rows"))
     full = (F.col("block_no") * F.lit(size)) <= F.col("_rows")
     kept = blocks.join(per_gender, blocks["gender"].eqNullSafe(F.col("_g")), "inner") \
         .where(full)
-    label = clock.order_time_slot("order_time")
-    return (kept.where(label.isNotNull())
-            .groupBy(label.alias("slot"), F.col("gender"))
+    return (kept.where(F.col("slot").isNotNull())
+            .groupBy("slot", "gender")
             .agg(F.sum("num").cast("bigint").alias("units")))
 
 

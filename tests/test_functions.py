@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shopflow.functions import (format_millis, in_ten_thousands, json_number, line_total, money,
-                                money_text, pack_values, parse_order_time, slot_label)
+                                money_text, order_time_slot, pack_values, parse_order_time, slot_label)
 
 
 def _ms(y, mo, d, h=0, mi=0, s=0, milli=0):
@@ -50,6 +50,13 @@ def test_parse_order_time(spark):
     assert got == [_ms(2026, 3, 2, 0, 2, 9)] + [None] * 7
 
 
+def test_order_time_slots(spark):
+    texts = ["2026-03-02 00:09:59", "2026-03-02 23:50:00", "1969-12-31 23:10:00", "0000-02-29 01:00:00", "2026-02-29 01:00:00",
+             "2026-03-02", "2026-03-02 1:00:00", "2026-03-02 01:00:00Z", "2026-03-02 01:00:00.5", " 2026-03-02 01:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(order_time_slot("t")).collect()] == ["0.1h", "23.6h", "23.2h", "1.1h"] + [None] * 8
+
+
 def test_format_in_zones(spark):
     ms = _ms(2026, 3, 2, 23, 59, 59, 999)
     df = spark.createDataFrame([(ms,)], "ms long")

@@ -24,3 +24,8 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, query, sql, rows_per_bucket):
     data_dir = f"{data_root}/{folder}"
     assert assert_same(query(spark, data_dir, rows_per_bucket=rows_per_bucket), sql, data_dir) > 0
+
+
+def test_order_times_are_parsed_once(spark, small_dir):
+    plan = sequences.slot_units_by_count_blocks(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "RLIKE" in line]) == 1
