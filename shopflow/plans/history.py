hot_goods_last_hour: rank goods before writing them out hour by hour

Symptom: The query spilled to disk while it summed goods per hour.
Evidence: Each five-minute sum was copied into the twelve hours that hold it. On 1.6 million orders this made 18.4 million rows, which were grouped in memory, spilled and shuffled.
Fix: A running total per goods gives one row for each span of hours with the same total. Only the best of each span are written out by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 340 s, shuffle 4.77 -> 1.06 GB, spill 3.56 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 1120 -> 570 MB; at 6 GB of input CPU 3491 -> 1000 s, shuffle 21.31 -> 4.83 GB, spill 15.44 -> 0.01 GB, read 1.19 -> 1.19 GB, longest task 59 -> 27 s, peak JVM execution memory of a task 2215 -> 973 MB; with hot keys, at 1 GB of input CPU 993 -> 316 s, shuffle 4.77 -> 1.06 GB, spill 3.55 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 1120 -> 570 MB.

@@ -111,15 +111,27 @@ FROM o GROUP BY ROLLUP (day, address, goods_type)
 def hot_goods_last_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-selling goods of every hour, with a new hour every five minutes.
 
-    Orders are summed once per five minutes and goods; each sum then counts in the twelve
-    hours that hold it.
+    Orders are summed once per five minutes and goods. A sum counts in the twelve hours that hold
+    it, so it enters the goods' hourly totals at one start and leaves them at a later one. Between
+    two such changes the totals are the same for every start: one row stands for that span. Of the
+    goods with the same span only the best ``k`` can be among the best of an hour, and only those
+    are written out hour by hour.
     """
     step, size = clock.duration_ms("5 minutes"), clock.duration_ms("1 hour")
     parts = (counted(tables.shop_orders(spark, data_dir)).groupBy(clock.floor_to("event_ms", step).alias("at"), "goods")
              .agg(F.sum("num").alias("units"), F.sum("amount").alias("amount")))
-    starts = F.sequence(F.col("at") - (size - step), F.col("at"), F.lit(step))
-    hours = (parts.select(F.explode(starts).alias("start"), "goods", "units", "amount").groupBy("start", "goods")
-             .agg(F.sum("units").cast("bigint").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("amount")))
+    # "held" tells hours without the goods from hours with 0 units; "priced", a missing amount from 0.
+    change = {"held": F.lit(1), "priced": F.col("amount").isNotNull().cast("int"), "units": F.col("units"), "amount": F.col("amount")}
+    enters = F.struct((F.col("at") - (size - step)).alias("since"), *[c.alias(name) for name, c in change.items()])
+    leaves = F.struct((F.col("at") + step).alias("since"), *[(-c).alias(name) for name, c in change.items()])
+    so_far = Window.partitionBy("goods").orderBy("since")
+    spans = (parts.repartition("goods").select("goods", F.inline(F.array(enters, leaves)))
+             .select("goods", "since", F.lead("since").over(so_far).alias("until"), *[F.sum(name).over(so_far).alias(name) for name in change])
+             .where("held > 0 and until > since"))
+    best_of_span = Window.partitionBy("since", "until").orderBy(F.desc("units"), "goods")
+    hours = (spans.withColumn("rank", F.row_number().over(best_of_span)).where(F.col("rank") <= k)
+             .select(F.explode(F.sequence("since", F.col("until") - step, F.lit(step))).alias("start"), "goods", "units",
+                     F.when(F.col("priced") > 0, F.col("amount")).cast(MONEY_SUM).alias("amount")))
     best = Window.partitionBy("start").orderBy(F.desc("units"), "goods")
     return (hours.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(clock.to_timestamp_ms("start").alias("window_start"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.plans import feed, history, store, streams
 
 from .oracle import assert_same
 
+FIVE = 300_000  # five minutes in ms
+
 CASES = [
     (history.clean_order_history, history.CLEAN_ORDER_HISTORY_SQL),
     (history.daily_sales_cube, history.DAILY_SALES_CUBE_SQL),
@@ -22,6 +28,37 @@ def test_matches_sql(spark, data_root, folder, query, sql):
     assert assert_same(query(spark, data_dir), sql, data_dir) > 0
 
 
+def best_by_hour(orders, k):
+    """The best ``k`` goods of every hour, added up order by order."""
+    hours = defaultdict(dict)
+    for goods, ms, num, total in orders:
+        if None in (ms, num, total):
+            continue
+        amount = Decimal(str(total)).quantize(Decimal("0.01"), ROUND_HALF_UP) if total < 1e16 else None
+        for start in range(ms // FIVE * FIVE - 11 * FIVE, ms + 1, FIVE):
+            units, so_far = hours[start].get(goods, (0, None))
+            hours[start][goods] = units + num, so_far if amount is None else amount + (so_far or 0)
+    ranked = {start: sorted(sums.items(), key=lambda x: (-x[1][0], x[0] is not None, x[0] or "")) for start, sums in hours.items()}
+    return sorted((start, rank, goods, *sums) for start, best in ranked.items() for rank, (goods, sums) in enumerate(best[:k], 1))
+
+
+def test_best_sellers_of_odd_orders(spark, tmp_path):
+    # Made-up orders: equal units, copies, no goods, returns, totals that are missing or too large, gaps of exactly an hour.
+    orders = [("a", 0, 2, 1.5), ("a", 12 * FIVE, 3, 2.5), ("a", 12 * FIVE, 3, 2.5), ("a", 24 * FIVE - 1, 1, 0.1), ("b", FIVE, 2, 1e17),
+              ("b", 3 * FIVE, 0, 7.0), ("c", FIVE, 0, 1e17), (None, FIVE, 2, 4.0), (None, 40 * FIVE, 2, 4.0), ("d", 2 * FIVE, -4, 9.0),
+              ("d", 5 * FIVE, 6, 9.0), ("", 2 * FIVE, 2, 1.0), ("e", None, 9, 1.0), ("e", FIVE, None, 1.0), ("e", FIVE, 9, None), ("f", -1, 2, 0.0)]
+    rows = orders + [(f"g{i % 7}", i * i * 70_001 % (50 * FIVE), i % 5, i / 4) for i in range(300)]
+    spark.createDataFrame(rows, "goods string, order_time_series long, num int, total_price double").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    for k in (1, 3, 10):
+        got = history.hot_goods_last_hour(spark, str(tmp_path), k).select(F.unix_millis("window_start"), "rank", "goods", "units", "amount")
+        assert sorted(map(tuple, got.collect())) == best_by_hour(rows, k)
+
+
+def test_only_goods_that_can_rank_are_written_out_by_hour(spark, small_dir):
+    plan = history.hot_goods_last_hour(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "<= 10" in plan.split("explode(sequence")[1]
+
+
 def test_catalog_brands(spark):
     catalog = spark.createDataFrame([("Ace", "sport"), ("Bo", "home"), ("BO", "bags")], "brand string, goods_type string")
     orders = spark.createDataFrame([(1, " ACE ", None), (2, "Bo", None), (3, "bo", None), (4, None, "food"), (5, "Ace", "x")],
