count_windows_across_restarts: keep only four columns of a batch

Symptom: Reading a batch of the order stream took more CPU time than cutting it into blocks.
Evidence: A batch is cached whole because the ordered scan goes over it several times, and all 16 columns were read and cached for the four that blocks need. The three stages that did this took 15 seconds of task time on 1.6 million orders.
Fix: The stream selects gender, arrival time, quantity and amount before its batches are cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 756 s, shuffle 2.66 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 3.24 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4050 -> 2511 s, shuffle 15.94 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 69.09 -> 19.44 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 1 GB of input CPU 1098 -> 759 s, shuffle 2.75 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 3.23 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -248,6 +248,8 @@ def count_windows_per_gender_stream(spark: SparkSession, data_dir: str, root: st
                           tiebreak=sequence.copies_tiebreak, **kw)
     stream = order_stream(spark, data_dir, files_per_trigger).where(F.col("num").isNotNull()) \
         .withColumn("amount", F.col("total_price").try_cast("decimal(18,2)"))
+    # A batch is kept whole, so it carries only what the blocks need.
+    stream = stream.select("gender", "arrival_ts", "num", "amount")
     run_available(stream, handler, f"{root}/checkpoint", most_batches=most_batches)
     return handler.read(spark).select("gender", "block_no", "first_arrival", "last_arrival",
                                       "units", "amount")

@@ -181,6 +181,13 @@ def test_count_blocks_stream_equals_batch(spark, small_dir, tmp_path):
     assert s.count() > 0
 
 
+def test_count_blocks_keep_only_what_they_need(spark, small_dir, tmp_path, monkeypatch):
+    carried = []
+    monkeypatch.setattr(streams, "run_available", lambda df, *args, **kw: carried.extend(df.columns))
+    assert streams.count_windows_per_gender_stream(spark, small_dir, str(tmp_path)).count() == 0
+    assert sorted(carried) == ["amount", "arrival_ts", "gender", "num"]
+
+
 def test_release_and_event_time_rows(spark, small_dir):
     released = streams.micro_batch_release(spark, small_dir)
     src = tables.shop_orders(spark, small_dir)
